@@ -39,12 +39,15 @@ def file_cutoffs(
     arrival order, each accepted file's id and its latest completed order day."""
     lag = dt.timedelta(days=late_arriving_days)
     cutoffs: dict[int, dt.date] = {}
+    mark = high_water_mark
     latest = stored_latest
     for batch_id, file_latest in files:
-        mark = high_water_mark if latest is None else max(high_water_mark, latest)
         cutoffs[batch_id] = mark - lag
+        # The update after this file sees the stored lines and every file so far.
         if file_latest is not None:
             latest = file_latest if latest is None else max(latest, file_latest)
+        if latest is not None:
+            mark = max(mark, latest)
     return cutoffs
 
 
