@@ -141,3 +141,10 @@ SELECT {ORDER_COLUMNS_SQL} FROM raw_orders WHERE CAST(order_ts AS DATE) > {RUN_D
 LATEST_FACT_DAYS = """
 SELECT sales_date, orders, units_sold, gross_revenue FROM fct_daily_sales
 ORDER BY sales_date DESC NULLS FIRST LIMIT 10"""
+
+STORED_LINES = f"SELECT {ORDER_COLUMNS_SQL} FROM raw_orders"
+
+LINES_WITH_RESENT_LOAD = f"""
+SELECT {ORDER_COLUMNS_SQL} FROM raw_orders
+UNION ALL
+SELECT {ORDER_COLUMNS_SQL} FROM raw_orders WHERE updated_at >= TIMESTAMP '2026-04-16 00:00:00'"""

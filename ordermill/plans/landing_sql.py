@@ -201,3 +201,13 @@ RESTART_INGESTED_ROWS = (
     + APPENDED
     + "\nSELECT * FROM appended WHERE batch_id NOT IN (SELECT batch_id FROM load_log)"
 )
+
+# Landing files read back from CSV: ids and amounts parsed, times and text as written.
+FEED_READ_FROM_CSV = (
+    "WITH "
+    + PARSED_FEED
+    + """
+SELECT p.batch_id, p.line_no, p.order_id, p.order_line_id, f.order_ts, p.customer_id, p.product_id,
+       p.quantity, p.unit_price, p.currency, p.country, p.status, f.updated_at
+FROM parsed p JOIN order_feed f USING (batch_id, line_no)"""
+)

@@ -152,3 +152,29 @@ def _quote(text: str) -> str:
 
 
 __all__ = ["LOAD_LOG_SCHEMA", "ORDER_SCHEMA", "Warehouse", "ensure_checkpoint_dir", "read_parquet_or_none"]
+
+
+class ValueTooLong(RuntimeError):
+    """A text value does not fit its declared column length."""
+
+
+def bulk_append(warehouse: Warehouse, batch: DataFrame, table: str = "raw_orders") -> DataFrame:
+    """Append ``batch`` to ``table`` in one write job, creating the table with
+    the declared types if absent, and return the table read back.
+
+    Values are cast to the declared types, and text over a column's declared
+    length raises inside the write job, so a bad batch fails the job and no
+    file of it is committed: the table stays as it was. Existing rows are
+    never removed or merged."""
+    from ordermill.schema import ORDER_TYPES, TEXT_LIMITS
+
+    warehouse.create_if_absent(table, ORDER_SCHEMA)
+    cols = []
+    for f in ORDER_SCHEMA.fields:
+        c = F.col(f.name).cast(ORDER_TYPES[f.name])
+        if f.name in TEXT_LIMITS:
+            limit = TEXT_LIMITS[f.name]
+            c = F.when(F.char_length(c) > limit, F.raise_error(F.lit(f"value too long for {f.name} (limit {limit})")).cast("string")).otherwise(c)
+        cols.append(c.alias(f.name))
+    warehouse.append(table, batch.select(*cols))
+    return warehouse.read(table)
