@@ -28,6 +28,8 @@ from ordermill.sources.warehouse import LOAD_LOG_SCHEMA, Warehouse
 
 log = logging.getLogger(__name__)
 
+STAGING = "_staging"
+
 STAGED_SCHEMA = T.StructType([*ORDER_SCHEMA.fields, T.StructField("batch_id", T.LongType(), True)])
 
 REJECTION_REASONS = {
@@ -82,13 +84,16 @@ def ingest(
     warehouse: Warehouse,
     run_id: str | None = None,
     resume: bool = False,
+    quarantine: bool = False,
 ) -> DataFrame:
     """Load landed files into ``raw_orders`` and return the appended rows
     (batch_id and the eleven typed columns).
 
     With ``resume``, files already recorded in ``load_log`` are skipped and
     their counts are not logged again; rejected files are never recorded, so
-    they are tried again on every run."""
+    they are tried again on every run. With ``quarantine``, the rows of each
+    rejected file are written with the file's reason to ``quarantined_files``,
+    one folder per file, replaced when the file is rejected again."""
     run_id = run_id or f"run-{uuid.uuid4().hex[:12]}"
     pending = batches
     if resume:
@@ -98,13 +103,20 @@ def ingest(
     files = pending.select("batch_id", "landed_at", "header")
     todo = feed.join(files.select("batch_id"), "batch_id", "left_semi")
     parsed, clean, outcomes = checked_files(todo, files)
-    staging = f"{warehouse.root}/_staging/{run_id}"
+    staging = f"{warehouse.root}/{STAGING}/run_id={run_id}"
     # One pass: clean, check and stage the accepted rows of every file.
     outcomes = outcomes.checkpoint(eager=True)
-    accepted_rows(clean, outcomes).write.partitionBy("batch_id").mode("overwrite").parquet(f"{staging}/rows")
+    accepted_rows(clean, outcomes).write.partitionBy("batch_id").mode("overwrite").parquet(staging)
+    if quarantine:
+        reasons = F.create_map(*[x for k, v in REJECTION_REASONS.items() for x in (F.lit(k), F.lit(v))])
+        rejected = outcomes.where(F.col("outcome") != "loaded").select("batch_id", reasons[F.col("outcome")].alias("reason"))
+        held = todo.join(rejected, "batch_id")
+        held.write.partitionBy("batch_id").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(
+            warehouse.path("quarantined_files")
+        )
     report = outcomes.join(files.select("batch_id", "landed_at"), "batch_id").orderBy("landed_at", "batch_id").collect()
     results = [FileResult(r["batch_id"], r["landed_at"], r["source_rows"], r["validated_rows"], r["loaded_rows"], r["outcome"]) for r in report]
-    staged = spark.read.schema(STAGED_SCHEMA).parquet(f"{staging}/rows")
+    staged = spark.read.schema(STAGED_SCHEMA).parquet(staging)
     warehouse.create_if_absent("raw_orders", ORDER_SCHEMA)
     for res in results:
         if res.outcome == "loaded":
@@ -122,3 +134,17 @@ def ingest(
     loaded_ids = [r.batch_id for r in results if r.outcome == "loaded"]
     return staged.where(F.col("batch_id").isin(loaded_ids)).select("batch_id", *ORDER_COLUMNS)
 
+
+
+def appended_rows(warehouse: Warehouse) -> DataFrame:
+    """Every row appended by this warehouse's ingest runs, with its batch_id:
+    the staged rows of each (run, file) recorded in load_log. A file staged by
+    a run that stopped before committing it is not included."""
+    spark = warehouse.spark
+    schema = T.StructType([*STAGED_SCHEMA.fields, T.StructField("run_id", T.StringType(), True)])
+    staged = spark.read.schema(schema).parquet(f"{warehouse.root}/{STAGING}")
+    log_rows = warehouse.read("load_log")
+    if log_rows is None:
+        return staged.limit(0).select("batch_id", *ORDER_COLUMNS)
+    committed = log_rows.select("run_id", "batch_id").distinct()
+    return staged.join(committed, ["run_id", "batch_id"], "left_semi").select("batch_id", *ORDER_COLUMNS)

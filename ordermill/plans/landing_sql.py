@@ -211,3 +211,38 @@ SELECT p.batch_id, p.line_no, p.order_id, p.order_line_id, f.order_ts, p.custome
        p.quantity, p.unit_price, p.currency, p.country, p.status, f.updated_at
 FROM parsed p JOIN order_feed f USING (batch_id, line_no)"""
 )
+
+# Latest version of each line over every accepted file; the later file wins ties.
+LATEST_ACROSS_FILES = (
+    "WITH "
+    + APPENDED
+    + """
+SELECT order_id, order_line_id, order_ts, customer_id, product_id, quantity, unit_price, currency, country, status, updated_at
+FROM (
+  SELECT a.*, row_number() OVER (
+    PARTITION BY order_id, order_line_id, order_ts
+    ORDER BY updated_at DESC, customer_id DESC NULLS LAST, product_id DESC NULLS LAST, quantity DESC NULLS LAST,
+             unit_price DESC NULLS LAST, currency DESC NULLS LAST, country DESC NULLS LAST, status DESC NULLS LAST,
+             b.landed_at DESC, a.batch_id DESC) AS r
+  FROM appended a JOIN feed_batches b USING (batch_id)) WHERE r = 1"""
+)
+
+# Daily sales of accepted completed lines, each file judged against the
+# latest completed day of earlier files minus two days.
+DAILY_SALES_WITH_LAG = (
+    "WITH "
+    + APPENDED
+    + """,
+file_latest AS (
+  SELECT b.batch_id, b.landed_at, max(CASE WHEN a.status = 'completed' THEN CAST(a.order_ts AS DATE) END) AS d
+  FROM appended a JOIN feed_batches b USING (batch_id) GROUP BY 1, 2),
+cutoffs AS (
+  SELECT batch_id, max(d) OVER (ORDER BY landed_at, batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 2 DAY AS cutoff
+  FROM file_latest),
+counted AS (
+  SELECT a.* FROM appended a JOIN cutoffs c USING (batch_id)
+  WHERE a.status = 'completed' AND (c.cutoff IS NULL OR CAST(a.order_ts AS DATE) >= c.cutoff))
+SELECT CAST(order_ts AS DATE) AS sales_date, CAST(count(DISTINCT order_id) AS BIGINT) AS orders,
+       CAST(sum(quantity) AS BIGINT) AS units_sold, CAST(sum(quantity * unit_price) AS DECIMAL(38, 2)) AS gross_revenue
+FROM counted GROUP BY 1"""
+)

@@ -43,11 +43,13 @@ LOAD_LOG_SCHEMA = T.StructType(
 
 
 def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """Read a Parquet location, or None when the path does not exist."""
+    """Read a Parquet location, or None when the path does not exist or holds
+    no data files yet (an empty partitioned write leaves only a marker)."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as e:
-        if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
+        text = str(e)
+        if "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
             return None
         raise
 
