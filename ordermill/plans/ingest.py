@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from ordermill.operators.cleaning import clean_orders, removal_reasons
 from ordermill.operators.contract import file_outcomes, to_stored_types
-from ordermill.schema import ORDER_COLUMNS, ORDER_SCHEMA
+from ordermill.schema import ORDER_COLUMNS, ORDER_SCHEMA, PARSED_SCHEMA
 from ordermill.sources.feed import parse_feed
 from ordermill.sources.warehouse import LOAD_LOG_SCHEMA, Warehouse
 
@@ -30,7 +30,12 @@ log = logging.getLogger(__name__)
 
 STAGING = "_staging"
 
-STAGED_SCHEMA = T.StructType([*ORDER_SCHEMA.fields, T.StructField("batch_id", T.LongType(), True)])
+# Cleaned rows as staged: parsed types, one folder per file.
+STAGED_SCHEMA = T.StructType(
+    [T.StructField("line_no", T.IntegerType(), True), *PARSED_SCHEMA.fields, T.StructField("batch_id", T.LongType(), True)]
+)
+
+OUTCOME_DDL = "batch_id bigint, source_rows bigint, validated_rows bigint, loaded_rows bigint, outcome string"
 
 REJECTION_REASONS = {
     "missing_columns": "file_missing_columns",
@@ -102,28 +107,29 @@ def ingest(
             pending = batches.join(committed.select("batch_id").distinct(), "batch_id", "left_anti")
     files = pending.select("batch_id", "landed_at", "header")
     todo = feed.join(files.select("batch_id"), "batch_id", "left_semi")
-    parsed, clean, outcomes = checked_files(todo, files)
     staging = f"{warehouse.root}/{STAGING}/run_id={run_id}"
-    # One pass: clean, check and stage the accepted rows of every file.
-    outcomes = outcomes.checkpoint(eager=True)
-    accepted_rows(clean, outcomes).write.partitionBy("batch_id").mode("overwrite").parquet(staging)
+    # One pass over the new files: parse, clean and stage each file's rows.
+    clean_orders(parse_feed(todo)).write.partitionBy("batch_id").mode("overwrite").parquet(staging)
+    clean = spark.read.schema(STAGED_SCHEMA).parquet(staging)
+    report = file_outcomes(todo, files, clean).join(files.select("batch_id", "landed_at"), "batch_id").collect()
+    report = sorted(report, key=lambda r: (r["landed_at"], r["batch_id"]))
+    results = [FileResult(r["batch_id"], r["landed_at"], r["source_rows"], r["validated_rows"], r["loaded_rows"], r["outcome"]) for r in report]
+    outcomes = spark.createDataFrame(
+        [(r.batch_id, r.source_rows, r.validated_rows, r.loaded_rows, r.outcome) for r in results], OUTCOME_DDL
+    )
     if quarantine:
         reasons = F.create_map(*[x for k, v in REJECTION_REASONS.items() for x in (F.lit(k), F.lit(v))])
         rejected = outcomes.where(F.col("outcome") != "loaded").select("batch_id", reasons[F.col("outcome")].alias("reason"))
-        held = todo.join(rejected, "batch_id")
+        held = todo.join(F.broadcast(rejected), "batch_id")
         held.write.partitionBy("batch_id").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(
             warehouse.path("quarantined_files")
         )
-    report = outcomes.join(files.select("batch_id", "landed_at"), "batch_id").orderBy("landed_at", "batch_id").collect()
-    results = [FileResult(r["batch_id"], r["landed_at"], r["source_rows"], r["validated_rows"], r["loaded_rows"], r["outcome"]) for r in report]
-    staged = spark.read.schema(STAGED_SCHEMA).parquet(staging)
     warehouse.create_if_absent("raw_orders", ORDER_SCHEMA)
     for res in results:
         if res.outcome == "loaded":
-            warehouse.append("raw_orders", staged.where(F.col("batch_id") == res.batch_id).drop("batch_id"))
-            record = spark.createDataFrame(
-                [(res.batch_id, run_id, dt.datetime.now())], LOAD_LOG_SCHEMA
-            )
+            rows = to_stored_types(clean.where(F.col("batch_id") == res.batch_id)).select(*ORDER_COLUMNS)
+            warehouse.append("raw_orders", rows)
+            record = spark.createDataFrame([(res.batch_id, run_id, dt.datetime.now())], LOAD_LOG_SCHEMA)
             warehouse.append("load_log", record)
         log.info(
             "file %s: source %s, validated %s, loaded %s, %s",
@@ -132,8 +138,7 @@ def ingest(
     if results:
         warehouse.append("file_report", outcomes.withColumn("run_id", F.lit(run_id)))
     loaded_ids = [r.batch_id for r in results if r.outcome == "loaded"]
-    return staged.where(F.col("batch_id").isin(loaded_ids)).select("batch_id", *ORDER_COLUMNS)
-
+    return to_stored_types(clean.where(F.col("batch_id").isin(loaded_ids))).select("batch_id", *ORDER_COLUMNS)
 
 
 def appended_rows(warehouse: Warehouse) -> DataFrame:
@@ -145,6 +150,7 @@ def appended_rows(warehouse: Warehouse) -> DataFrame:
     staged = spark.read.schema(schema).parquet(f"{warehouse.root}/{STAGING}")
     log_rows = warehouse.read("load_log")
     if log_rows is None:
-        return staged.limit(0).select("batch_id", *ORDER_COLUMNS)
+        return to_stored_types(staged.limit(0)).select("batch_id", *ORDER_COLUMNS)
     committed = log_rows.select("run_id", "batch_id").distinct()
-    return staged.join(committed, ["run_id", "batch_id"], "left_semi").select("batch_id", *ORDER_COLUMNS)
+    kept = staged.join(committed, ["run_id", "batch_id"], "left_semi")
+    return to_stored_types(kept).select("batch_id", *ORDER_COLUMNS)

@@ -71,7 +71,9 @@ def _accepted(spark: SparkSession, tables_dir: str):
         .select("batch_id")
         .collect()
     )
-    return ingest_job.accepted_rows(clean, outcomes), [r["batch_id"] for r in order]
+    # The accepted rows feed several aggregates; materialise them once.
+    accepted = ingest_job.accepted_rows(clean, outcomes).checkpoint(eager=True)
+    return accepted, [r["batch_id"] for r in order]
 
 
 def replayed_fact(spark: SparkSession, tables_dir: str) -> DataFrame:

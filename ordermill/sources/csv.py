@@ -36,9 +36,22 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.options(**CSV_OPTIONS).mode(mode).csv(path)
 
 
+# Stands for a quoted empty field while reading, so that empty text is not
+# taken for NULL (an unquoted empty field).
+EMPTY_MARK = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema=ORDER_SCHEMA) -> DataFrame:
-    """Read files written by ``write_csv`` back in their declared types."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    """Read files written by ``write_csv`` back in their declared types; empty
+    text stays empty and empty fields are NULL."""
+    df = spark.read.options(**CSV_OPTIONS).option("emptyValue", EMPTY_MARK).schema(schema).csv(path)
+    cols = [
+        F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if f.dataType.typeName() == "string"
+        else F.col(f.name)
+        for f in schema.fields
+    ]
+    return df.select(*cols)
 
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -20,6 +20,7 @@ checkpointed state to write again. One writer at a time is assumed.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,6 +42,8 @@ LOAD_LOG_SCHEMA = T.StructType(
     ]
 )
 
+DECLARED_SCHEMAS = {"raw_orders": ORDER_SCHEMA, "load_log": LOAD_LOG_SCHEMA}
+
 
 def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """Read a Parquet location, or None when the path does not exist or holds
@@ -110,10 +113,15 @@ class Warehouse:
             self.spark.createDataFrame([], schema).write.mode("append").parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame) -> None:
-        """Append ``df`` in one write job; existing rows are never touched."""
-        current = self.read(name)
-        if current is not None:
-            df = df.select(*current.columns)
+        """Append ``df`` in one write job; existing rows are never touched.
+        Rows of a table with a declared schema are cast to it; others take
+        the column order of the stored rows."""
+        if name in DECLARED_SCHEMAS:
+            df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in DECLARED_SCHEMAS[name].fields])
+        else:
+            current = self.read(name)
+            if current is not None:
+                df = df.select(*current.columns)
         df.write.mode("append").parquet(self.path(name))
 
     def replace(self, name: str, df: DataFrame, rewrite_only: Column | None = None) -> DataFrame:
@@ -125,8 +133,11 @@ class Warehouse:
         other month folders stay as they are. That needs the table to own its
         folder already and every rewritten month to keep a row; otherwise the
         whole table is rewritten."""
-        state = df.checkpoint(eager=True)
         target = self.path(name)
+        # Cut the lineage first when the new state reads the table it replaces.
+        prefix = _path_part(target) + "/"
+        reads_target = any(_path_part(f).startswith(prefix) for f in df.inputFiles())
+        state = df.checkpoint(eager=True) if reads_target else df
         if "sales_date" in state.columns and name.startswith("fct"):
             laid_out = state.withColumn(FACT_PARTITION, F.date_format("sales_date", "yyyy-MM"))
             writer = laid_out.write.partitionBy(FACT_PARTITION)
@@ -149,6 +160,11 @@ class Warehouse:
         )
 
 
+def _path_part(uri: str) -> str:
+    """The path of a file URI or plain path, without scheme or authority."""
+    return urlparse(uri).path.rstrip("/") or "/"
+
+
 def _quote(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 
