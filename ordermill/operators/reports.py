@@ -67,3 +67,24 @@ def fact_drift(a: DataFrame, b: DataFrame) -> DataFrame:
     return both.where(one_side | ~same).select(
         "sales_date", *[f"a_{m}" for m in measures], *[f"b_{m}" for m in measures]
     )
+
+
+def daily_sales_by_currency(lines: DataFrame) -> DataFrame:
+    """Daily sales of completed lines split by currency, so revenue is never
+    added across currencies. A NULL currency is its own group."""
+    completed = lines.where(F.col("status") == "completed")
+    revenue = F.col("quantity").cast("decimal(10,0)") * F.col("unit_price").cast("decimal(12,2)")
+    return completed.groupBy(F.col("order_ts").cast("date").alias("sales_date"), "currency").agg(
+        F.count_distinct("order_id").cast("bigint").alias("orders"),
+        F.sum("quantity").cast("bigint").alias("units_sold"),
+        F.sum(revenue).cast(REVENUE_TYPE).alias("gross_revenue"),
+    )
+
+
+def late_arrival_profile(lines: DataFrame) -> DataFrame:
+    """Per landed file and number of days between a completed line's order day
+    and the file's landing day, the count of such lines. ``lines`` carries
+    batch_id and landed_at; negative days are lines dated after landing."""
+    completed = lines.where(F.col("status") == "completed")
+    days = F.datediff(F.col("landed_at").cast("date"), F.col("order_ts").cast("date"))
+    return completed.groupBy("batch_id", days.alias("days_late")).agg(F.count("*").cast("bigint").alias("lines"))

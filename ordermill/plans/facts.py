@@ -134,3 +134,8 @@ def approx_orders_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_daily_orders(_raw(spark, tables_dir))
 
 
+
+
+def sales_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily sales per currency over every stored completed line."""
+    return reports.daily_sales_by_currency(src_orders(_raw(spark, tables_dir)))

@@ -148,3 +148,9 @@ LINES_WITH_RESENT_LOAD = f"""
 SELECT {ORDER_COLUMNS_SQL} FROM raw_orders
 UNION ALL
 SELECT {ORDER_COLUMNS_SQL} FROM raw_orders WHERE updated_at >= TIMESTAMP '2026-04-16 00:00:00'"""
+
+SALES_BY_CURRENCY = """
+SELECT CAST(order_ts AS DATE) AS sales_date, substring(currency, 1, 3) AS currency,
+       CAST(count(DISTINCT order_id) AS BIGINT) AS orders, CAST(sum(quantity) AS BIGINT) AS units_sold,
+       CAST(sum(quantity * unit_price) AS DECIMAL(38, 2)) AS gross_revenue
+FROM raw_orders WHERE status = 'completed' GROUP BY 1, 2"""

@@ -16,6 +16,7 @@ from ordermill.operators import incremental, reports
 from ordermill.operators.models import src_orders
 from ordermill.plans import ingest as ingest_job
 from ordermill.plans import marts
+from ordermill.operators.sequential import history_file_by_file
 from ordermill.plans.replay import replay_incremental_runs
 from ordermill.plans.tables import read_table, run_date, seeded_warehouse
 from ordermill.schema import FACT_SCHEMA, ORDER_COLUMNS
@@ -103,3 +104,20 @@ def late_landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late.select("batch_id", "order_id", "order_line_id", "order_ts", "sales_date")
 
 
+
+
+def lateness_of_landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many days behind their order day the accepted completed lines land, per file."""
+    appended, _ = _accepted(spark, tables_dir)
+    landed = read_table(spark, tables_dir, "feed_batches").select("batch_id", "landed_at")
+    return reports.late_arrival_profile(appended.join(landed, "batch_id"))
+
+
+def history_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored customer history advanced with each accepted landed file's
+    latest attributes, file by file in arrival order, in one pass."""
+    appended, _ = _accepted(spark, tables_dir)
+    landed = read_table(spark, tables_dir, "feed_batches").select("batch_id", "landed_at")
+    rows = appended.join(landed, "batch_id")
+    history = read_table(spark, tables_dir, "customer_snapshot")
+    return history_file_by_file(history, rows, F.struct("landed_at", "batch_id"))

@@ -48,3 +48,12 @@ hwm AS (SELECT coalesce(max(sales_date), DATE '1900-01-01') AS d FROM fct_daily_
 SELECT batch_id, order_id, order_line_id, order_ts, CAST(order_ts AS DATE) AS sales_date FROM appended
 WHERE status = 'completed' AND CAST(order_ts AS DATE) < (SELECT d FROM hwm) - INTERVAL 2 DAY"""
 )
+
+LATENESS_OF_LANDED_LINES = (
+    "WITH "
+    + APPENDED
+    + """
+SELECT a.batch_id, CAST(date_diff('day', CAST(a.order_ts AS DATE), CAST(b.landed_at AS DATE)) AS INTEGER) AS days_late,
+       CAST(count(*) AS BIGINT) AS lines
+FROM appended a JOIN feed_batches b USING (batch_id) WHERE a.status = 'completed' GROUP BY 1, 2"""
+)

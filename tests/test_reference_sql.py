@@ -67,6 +67,8 @@ PAIRS = [
     (checks.fact_null_counts, checks_sql.FACT_NULL_COUNTS),
     (checks.fact_quality_report, checks_sql.FACT_QUALITY_REPORT),
     (checks.accepted_statuses, checks_sql.ACCEPTED_STATUSES),
+    (facts.sales_by_currency, facts_sql.SALES_BY_CURRENCY),
+    (runs.lateness_of_landed_lines, runs_sql.LATENESS_OF_LANDED_LINES),
 ]
 
 
