@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from ordermill.operators.cleaning import clean_orders, removal_reasons
 from ordermill.operators.contract import file_outcomes, to_stored_types
 from ordermill.schema import ORDER_COLUMNS, ORDER_SCHEMA, PARSED_SCHEMA
-from ordermill.sources.feed import parse_feed
+from ordermill.sources.feed import join_per_file, parse_feed
 from ordermill.sources.warehouse import LOAD_LOG_SCHEMA, Warehouse
 
 log = logging.getLogger(__name__)
@@ -63,22 +63,24 @@ def checked_files(feed: DataFrame, batches: DataFrame) -> tuple[DataFrame, DataF
     return parsed, clean, outcomes
 
 
-def accepted_rows(clean: DataFrame, outcomes: DataFrame) -> DataFrame:
+def accepted_rows(clean: DataFrame, outcomes: DataFrame, files: int | None = None) -> DataFrame:
     """Cleaned rows of files whose outcome is 'loaded', in the stored types,
-    with batch_id in front. The outcome table has one row per file."""
+    with batch_id in front. The outcome table has one row per file; ``files``
+    is the number of files when the caller knows it."""
     loaded = outcomes.where(F.col("outcome") == "loaded").select("batch_id")
-    return to_stored_types(clean.join(loaded, "batch_id", "left_semi")).select("batch_id", *ORDER_COLUMNS)
+    return to_stored_types(join_per_file(clean, loaded, "left_semi", files)).select("batch_id", *ORDER_COLUMNS)
 
 
 def rejected_rows(feed: DataFrame, batches: DataFrame) -> DataFrame:
     """Every landed row that is not appended, with the first reason: the
     file's rejection ('file_...') or the cleaning step that removed it."""
     parsed, clean, outcomes = checked_files(feed, batches)
+    files = batches.count()
     reasons = F.create_map(*[x for k, v in REJECTION_REASONS.items() for x in (F.lit(k), F.lit(v))])
     rejected_files = outcomes.where(F.col("outcome") != "loaded").select("batch_id", reasons[F.col("outcome")].alias("reason"))
-    whole_files = feed.select("batch_id", "line_no").join(rejected_files, "batch_id")
+    whole_files = join_per_file(feed.select("batch_id", "line_no"), rejected_files, "inner", files)
     loaded_files = outcomes.where(F.col("outcome") == "loaded").select("batch_id")
-    removed = removal_reasons(parsed.join(loaded_files, "batch_id", "left_semi"))
+    removed = removal_reasons(join_per_file(parsed, loaded_files, "left_semi", files))
     return whole_files.unionByName(removed)
 
 
@@ -106,12 +108,14 @@ def ingest(
         if committed is not None:
             pending = batches.join(committed.select("batch_id").distinct(), "batch_id", "left_anti")
     files = pending.select("batch_id", "landed_at", "header")
-    todo = feed.join(files.select("batch_id"), "batch_id", "left_semi")
+    pending_ids = [r["batch_id"] for r in files.select("batch_id").collect()]
+    # One id per pending file; the filter also prunes row groups by batch_id.
+    todo = feed.where(F.col("batch_id").isin(pending_ids))
     staging = f"{warehouse.root}/{STAGING}/run_id={run_id}"
     # One pass over the new files: parse, clean and stage each file's rows.
     clean_orders(parse_feed(todo)).write.partitionBy("batch_id").mode("overwrite").parquet(staging)
     clean = spark.read.schema(STAGED_SCHEMA).parquet(staging)
-    report = file_outcomes(todo, files, clean).join(files.select("batch_id", "landed_at"), "batch_id").collect()
+    report = join_per_file(file_outcomes(todo, files, clean), files.select("batch_id", "landed_at"), "inner", len(pending_ids)).collect()
     report = sorted(report, key=lambda r: (r["landed_at"], r["batch_id"]))
     results = [FileResult(r["batch_id"], r["landed_at"], r["source_rows"], r["validated_rows"], r["loaded_rows"], r["outcome"]) for r in report]
     outcomes = spark.createDataFrame(
@@ -120,7 +124,7 @@ def ingest(
     if quarantine:
         reasons = F.create_map(*[x for k, v in REJECTION_REASONS.items() for x in (F.lit(k), F.lit(v))])
         rejected = outcomes.where(F.col("outcome") != "loaded").select("batch_id", reasons[F.col("outcome")].alias("reason"))
-        held = todo.join(F.broadcast(rejected), "batch_id")
+        held = join_per_file(todo, rejected, "inner", len(results))
         held.write.partitionBy("batch_id").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(
             warehouse.path("quarantined_files")
         )
@@ -152,5 +156,5 @@ def appended_rows(warehouse: Warehouse) -> DataFrame:
     if log_rows is None:
         return to_stored_types(staged.limit(0)).select("batch_id", *ORDER_COLUMNS)
     committed = log_rows.select("run_id", "batch_id").distinct()
-    kept = staged.join(committed, ["run_id", "batch_id"], "left_semi")
+    kept = join_per_file(staged, committed, "left_semi", on=["run_id", "batch_id"])
     return to_stored_types(kept).select("batch_id", *ORDER_COLUMNS)

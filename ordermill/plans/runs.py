@@ -19,6 +19,7 @@ from ordermill.plans import marts
 from ordermill.operators.sequential import history_file_by_file
 from ordermill.plans.replay import replay_incremental_runs
 from ordermill.plans.tables import read_table, run_date, seeded_warehouse
+from ordermill.sources.feed import join_per_file
 from ordermill.schema import FACT_SCHEMA, ORDER_COLUMNS
 
 
@@ -73,7 +74,7 @@ def _accepted(spark: SparkSession, tables_dir: str):
         .collect()
     )
     # The accepted rows feed several aggregates; materialise them once.
-    accepted = ingest_job.accepted_rows(clean, outcomes).checkpoint(eager=True)
+    accepted = ingest_job.accepted_rows(clean, outcomes, batches.count()).checkpoint(eager=True)
     return accepted, [r["batch_id"] for r in order]
 
 
@@ -110,7 +111,7 @@ def lateness_of_landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many days behind their order day the accepted completed lines land, per file."""
     appended, _ = _accepted(spark, tables_dir)
     landed = read_table(spark, tables_dir, "feed_batches").select("batch_id", "landed_at")
-    return reports.late_arrival_profile(appended.join(landed, "batch_id"))
+    return reports.late_arrival_profile(join_per_file(appended, landed))
 
 
 def history_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,6 +119,6 @@ def history_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest attributes, file by file in arrival order, in one pass."""
     appended, _ = _accepted(spark, tables_dir)
     landed = read_table(spark, tables_dir, "feed_batches").select("batch_id", "landed_at")
-    rows = appended.join(landed, "batch_id")
+    rows = join_per_file(appended, landed)
     history = read_table(spark, tables_dir, "customer_snapshot")
     return history_file_by_file(history, rows, F.struct("landed_at", "batch_id"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from ordermill.functions.parsing import parse_number, parse_whole_number
+from ordermill.sources.feed import join_per_file
 from ordermill.schema import ID_COLUMNS, ORDER_COLUMNS, ORDER_SCHEMA
 
 # Zone-less times are written and read with all six fractional digits.
@@ -81,10 +82,11 @@ def read_order_csv(spark: SparkSession, path: str, batch_col: str = "batch_id")
     (``batch_id=<id>``) naming each file's batch."""
     lines = numbered_lines(spark, path)
     headers = lines.where(F.col("line_no") == 1).select("file", F.split("value", ",", -1).alias("_names"))
-    width = headers.agg(F.max(F.size("_names"))).first()[0] or len(ORDER_COLUMNS)
+    shape = headers.agg(F.max(F.size("_names")).alias("width"), F.count("*").alias("files")).first()
+    width = shape["width"] or len(ORDER_COLUMNS)
     generic = ", ".join(f"c{i} string" for i in range(width))
     fields = F.from_csv(F.col("value"), generic, {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
-    data = lines.where(F.col("line_no") > 1).join(headers, "file").withColumn("_f", fields)
+    data = join_per_file(lines.where(F.col("line_no") > 1), headers, "inner", shape["files"], on="file").withColumn("_f", fields)
     as_array = F.array(*[F.col(f"_f.c{i}") for i in range(width)])
     cols = []
     for c in ORDER_COLUMNS:

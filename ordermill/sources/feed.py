@@ -71,3 +71,19 @@ __all__ = [
     "missing_columns",
     "parse_feed",
 ]
+
+# Largest per-file table that is broadcast; one row per landed file is tiny.
+MAX_BROADCAST_FILES = 200_000
+
+
+def join_per_file(rows: DataFrame, per_file: DataFrame, how: str = "inner", files: int | None = None, on="batch_id") -> DataFrame:
+    """Join rows to a table with at most one row per landed file.
+
+    A landed file may hold a large share of all rows, so a shuffle join on
+    batch_id would send it whole to one task. The per-file side is therefore
+    broadcast when the manifest has at most ``MAX_BROADCAST_FILES`` files
+    (``files``, or one count of ``per_file``); beyond that the join shuffles
+    and adaptive execution splits skewed files."""
+    n = files if files is not None else per_file.count()
+    side = F.broadcast(per_file) if n <= MAX_BROADCAST_FILES else per_file
+    return rows.join(side, on, how)

@@ -18,6 +18,7 @@ from ordermill.operators.sequential import (
 )
 from ordermill.plans.ingest import accepted_rows, appended_rows, checked_files, ingest
 from ordermill.schema import FACT_SCHEMA, HISTORY_COLUMNS, ORDER_COLUMNS, ORDER_SCHEMA
+from ordermill.sources.feed import join_per_file
 from ordermill.sources.warehouse import Warehouse, read_parquet_or_none
 from ordermill.streaming.landing import landed_stream, run_until_done
 
@@ -30,10 +31,14 @@ def _files_of(batch: DataFrame, manifest: DataFrame) -> tuple[DataFrame, list[in
     return files, order
 
 
+def _ids(files: DataFrame) -> list[int]:
+    return [r["batch_id"] for r in files.select("batch_id").collect()]
+
+
 def _accepted(batch: DataFrame, files: DataFrame) -> DataFrame:
     _, clean, outcomes = checked_files(batch, files)
-    ranked = accepted_rows(clean, outcomes).join(files.select("batch_id", "landed_at"), "batch_id")
-    return ranked
+    n = len(_ids(files))
+    return join_per_file(accepted_rows(clean, outcomes, n), files.select("batch_id", "landed_at"), "inner", n)
 
 
 def streaming_ingest(
