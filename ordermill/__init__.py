@@ -6,5 +6,3 @@ type-2 customer history, and gates the results with data-quality checks.
 Every operator is a DataFrame -> DataFrame function; jobs in
 ``ordermill.plans`` compose them and handle reads and writes.
 """
-
-__all__ = ["schema"]

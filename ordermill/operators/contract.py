@@ -50,7 +50,7 @@ def row_contract(sample: DataFrame) -> DataFrame:
     )
 
 
-def unstorable(clean_row_cols=None):
+def unstorable():
     """True for a cleaned row that cannot be stored: fractional quantity, a
     quantity beyond the int column, or text over its declared length."""
     cond = ~whole_quantity() | (F.col("quantity") > INT_MAX)

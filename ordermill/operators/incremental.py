@@ -95,6 +95,15 @@ def backfill_days(enriched: DataFrame, fact: DataFrame, start: dt.date, end: dt.
     return kept.unionByName(recomputed)
 
 
+def months_between(first: dt.date, last: dt.date) -> list[dt.date]:
+    """First days of the months from ``first`` to ``last``, inclusive."""
+    out, m = [], first.replace(day=1)
+    while m <= last:
+        out.append(m)
+        m = (m + dt.timedelta(days=32)).replace(day=1)
+    return out
+
+
 def too_late_lines(lines: DataFrame, fact: DataFrame, late_arriving_days: int = 2) -> DataFrame:
     """Completed lines dated before the cutoff: only a full refresh counts them."""
     cutoff = cutoff_date(fact, late_arriving_days)

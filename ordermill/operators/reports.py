@@ -18,10 +18,6 @@ def latest_days(fact: DataFrame, n: int = 10) -> DataFrame:
     return fact.orderBy(F.col("sales_date").desc_nulls_first()).limit(n)
 
 
-def oldest_by(df: DataFrame, n: int, *cols: str) -> DataFrame:
-    return df.orderBy(*[F.col(c).asc_nulls_first() for c in cols]).limit(n)
-
-
 def future_dated_orders(lines: DataFrame, as_of: dt.date) -> DataFrame:
     """Lines whose calendar day of order_ts is after ``as_of``, any status."""
     return lines.where(on_or_after_day(as_of + dt.timedelta(days=1)))

@@ -89,30 +89,25 @@ def fully_refreshed_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def backfilled_fact(spark: SparkSession, tables_dir: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
-    """Recomputes a date range of the fact of a run warehouse, rewriting only
-    the months the range touches. The default range is the two weeks up to
-    the stored high-water mark."""
+    """Recomputes a date range of the fact of a run warehouse from every stored
+    line, rewriting only the month folders the range touches. The default
+    range is the two weeks up to the stored high-water mark."""
     stored = _fact(spark, tables_dir)
     if end is None:
         end = incremental.high_water_mark_value(stored)
     if start is None:
         start = end - dt.timedelta(days=13)
     wh = seeded_warehouse(spark, tables_dir)
+    # The run warehouse takes over the stored fact, laid out by month.
     wh.replace("fct_daily_sales", stored)
-    enriched = src_orders(_raw(spark, tables_dir))
-    new = incremental.backfill_days(enriched, stored, start, end)
-    touched = F.col("sales_date") >= F.lit(start.replace(day=1))
-    months = {start.replace(day=1)}
-    d = start
-    while d <= end:
-        months.add(d.replace(day=1))
-        d += dt.timedelta(days=1)
-    kept = {r["m"] for r in new.select(F.trunc("sales_date", "month").alias("m")).distinct().collect()}
-    months_stay_filled = months <= kept
-    last_month = max(months)
-    next_month = (last_month + dt.timedelta(days=32)).replace(day=1)
-    touched = touched & (F.col("sales_date") < F.lit(next_month))
-    return wh.replace("fct_daily_sales", new, rewrite_only=touched if months_stay_filled else None)
+    new = incremental.backfill_days(src_orders(_raw(spark, tables_dir)), wh.read("fct_daily_sales"), start, end)
+    first, last = start.replace(day=1), end.replace(day=1)
+    after_last = (last + dt.timedelta(days=32)).replace(day=1)
+    touched = (F.col("sales_date") >= F.lit(first)) & (F.col("sales_date") < F.lit(after_last))
+    # A month left with no row would keep its old folder; rewrite all then.
+    months_in_range = incremental.months_between(first, last)
+    filled = {r["m"] for r in new.where(touched).select(F.trunc("sales_date", "month").alias("m")).distinct().collect()}
+    return wh.replace("fct_daily_sales", new, rewrite_only=touched if set(months_in_range) <= filled else None)
 
 
 def latest_fact_days(spark: SparkSession, tables_dir: str) -> DataFrame:

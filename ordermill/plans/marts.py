@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ordermill.operators.history import customer_attributes, dim_customer, scd2_initial, scd2_merge
 from ordermill.operators.incremental import align_to_schema, cutoff_date, incremental_daily_sales
 from ordermill.operators.models import orders_enriched, src_orders
-from ordermill.operators.quality import enforce, quality_report
+from ordermill.operators.quality import REPORT_ORDER, enforce, quality_report
 from ordermill.operators.reports import latest_days
 from ordermill.plans.ingest import ingest
 from ordermill.schema import FACT_SCHEMA
@@ -78,14 +78,12 @@ def build_marts(
     warehouse.describe("dim_customer", DIM_CUSTOMER_DESCRIPTION, DIM_CUSTOMER_COLUMNS)
 
     report = warehouse.replace("quality_report", quality_report(fact, as_of, spark))
-    report = report.orderBy(F.array_position(F.array(*[F.lit(c) for c in _ORDER]), F.col("check")))
+    report = report.orderBy(F.array_position(F.array(*[F.lit(c) for c in REPORT_ORDER]), F.col("check")))
     if fail_on_check:
         enforce(report)
     return report
 
 
-_ORDER = ("exists", "non_empty", "distinct_count", "freshness", "non_negative", "null_count")
-
 
 def nightly_run(
     spark: SparkSession,

@@ -20,7 +20,7 @@ from ordermill.functions.parsing import (
     parse_timestamp,
     parse_whole_number,
 )
-from ordermill.schema import ID_COLUMNS, ORDER_COLUMNS, TEXT_COLUMNS, TIME_COLUMNS
+from ordermill.schema import ID_COLUMNS, ORDER_COLUMNS, TIME_COLUMNS
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
@@ -64,14 +64,6 @@ def bad_number_files(feed: DataFrame) -> DataFrame:
     return feed.where(bad).select("batch_id").distinct()
 
 
-__all__ = [
-    "TEXT_COLUMNS",
-    "bad_number_files",
-    "header_names",
-    "missing_columns",
-    "parse_feed",
-]
-
 # Largest per-file table that is broadcast; one row per landed file is tiny.
 MAX_BROADCAST_FILES = 200_000
 

@@ -19,6 +19,7 @@ checkpointed state to write again. One writer at a time is assumed.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 from urllib.parse import urlparse
 
@@ -149,15 +150,33 @@ class Warehouse:
             state.write.mode("overwrite").parquet(target)
         return self.read(name)
 
-    def describe(self, name: str, table_comment: str, column_comments: Mapping[str, str]) -> None:
-        """Register the table in the session catalog with its descriptions."""
+    @property
+    def database(self) -> str:
+        """Catalog database of this warehouse's table entries, named after its root."""
+        return "ordermill_" + hashlib.md5(self.root.encode("utf-8")).hexdigest()[:12]
+
+    def describe(self, name: str, table_comment: str, column_comments: Mapping[str, str]) -> str:
+        """Register the table, with its table and column descriptions, in this
+        warehouse's own catalog database, and return the qualified name. The
+        entry points at the table's folder; dropping it never removes files."""
         df = self.read(name)
         types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-        ddl = ", ".join(f"`{c}` {types[c]} COMMENT '{_quote(column_comments.get(c, ''))}'" for c in df.columns)
-        self.spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+        cols = [c for c in df.columns if c != FACT_PARTITION]
+        ddl = ", ".join(f"`{c}` {types[c]} COMMENT '{_quote(column_comments.get(c, ''))}'" for c in cols)
+        qualified = f"`{self.database}`.`{name}`"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
+        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        partitioning = ""
+        if FACT_PARTITION in (read_parquet_or_none(self.spark, self.path(name)) or df).columns:
+            ddl += f", `{FACT_PARTITION}` string"
+            partitioning = f" PARTITIONED BY (`{FACT_PARTITION}`)"
         self.spark.sql(
-            f"CREATE TABLE `{name}` ({ddl}) USING parquet LOCATION '{self.path(name)}' COMMENT '{_quote(table_comment)}'"
+            f"CREATE TABLE {qualified} ({ddl}) USING parquet{partitioning} LOCATION '{self.path(name)}' "
+            f"COMMENT '{_quote(table_comment)}'"
         )
+        if partitioning:
+            self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+        return qualified
 
 
 def _path_part(uri: str) -> str:
@@ -169,8 +188,6 @@ def _quote(text: str) -> str:
     return text.replace("\\", "\\\\").replace("'", "\\'")
 
 
-__all__ = ["LOAD_LOG_SCHEMA", "ORDER_SCHEMA", "Warehouse", "ensure_checkpoint_dir", "read_parquet_or_none"]
-
 
 class ValueTooLong(RuntimeError):
     """A text value does not fit its declared column length."""
