@@ -24,6 +24,19 @@ OUTCOMES = ("missing_columns", "bad_number", "contract", "not_storable", "loaded
 INT_MAX = 2147483647
 
 
+class MissingColumns(ValueError):
+    """A batch lacks required columns; the message names them."""
+
+
+def require_columns(df: DataFrame, names=ORDER_COLUMNS) -> DataFrame:
+    """The batch unchanged when it has every required column (extra columns
+    pass); otherwise raise naming each missing one."""
+    missing = [c for c in names if c not in df.columns]
+    if missing:
+        raise MissingColumns("missing expected columns: " + ", ".join(missing))
+    return df
+
+
 def oldest_rows(clean: DataFrame, n: int = 200, group: str = "batch_id") -> DataFrame:
     """Per file, the ``n`` cleaned rows with the earliest updated_at, ties by
     the line key ascending. Spark limits each group map-side before the

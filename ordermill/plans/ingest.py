@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from ordermill.operators.cleaning import clean_orders, removal_reasons
 from ordermill.operators.contract import file_outcomes, to_stored_types
 from ordermill.schema import ORDER_COLUMNS, ORDER_SCHEMA, PARSED_SCHEMA
-from ordermill.sources.feed import join_per_file, parse_feed
+from ordermill.sources.feed import join_per_file, missing_columns, parse_feed
 from ordermill.sources.warehouse import LOAD_LOG_SCHEMA, Warehouse
 
 log = logging.getLogger(__name__)
@@ -128,6 +128,9 @@ def ingest(
         held.write.partitionBy("batch_id").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(
             warehouse.path("quarantined_files")
         )
+    absent: dict[int, list[str]] = {}
+    for r in missing_columns(files).collect():
+        absent.setdefault(r["batch_id"], []).append(r["missing_column"])
     warehouse.create_if_absent("raw_orders", ORDER_SCHEMA)
     for res in results:
         if res.outcome == "loaded":
@@ -136,8 +139,9 @@ def ingest(
             record = spark.createDataFrame([(res.batch_id, run_id, dt.datetime.now())], LOAD_LOG_SCHEMA)
             warehouse.append("load_log", record)
         log.info(
-            "file %s: source %s, validated %s, loaded %s, %s",
+            "file %s: source %s, validated %s, loaded %s, %s%s",
             res.batch_id, res.source_rows, res.validated_rows, res.loaded_rows, res.outcome,
+            f" ({', '.join(absent.get(res.batch_id, []))})" if res.outcome == "missing_columns" else "",
         )
     if results:
         warehouse.append("file_report", outcomes.withColumn("run_id", F.lit(run_id)))

@@ -55,8 +55,12 @@ def build_marts(
     staged = src_orders(raw)
     staged.createOrReplaceTempView("src_orders")
 
-    enriched = warehouse.replace("orders_enriched", orders_enriched(staged))
+    warehouse.replace("orders_enriched", orders_enriched(staged))
     warehouse.describe("orders_enriched", ENRICHED_DESCRIPTION, ENRICHED_COLUMNS)
+    # The fact's delta is planned over the stored lines, not the rewritten
+    # table: the order-time cutoff then reaches those scans, where files of
+    # recent loads carry tight order-time statistics.
+    enriched = orders_enriched(staged)
 
     history = warehouse.read("customer_snapshot")
     source = customer_attributes(staged)

@@ -48,10 +48,12 @@ def synthetic_orders(
     days: int = 60,
     seed: int = 42,
     end: dt.datetime | None = None,
+    keep_id: bool = False,
 ) -> DataFrame:
     """``n_rows`` order lines with order_ts in [end - days, end) at whole
     seconds and updated_at = end. Countries are drawn uniformly from
-    ``country_currency`` (a short code list, read once) with their currency."""
+    ``country_currency`` (a short code list, read once) with their currency.
+    With ``keep_id`` the generator's row id is kept as ``id``."""
     if end is None:
         end = dt.datetime.now().replace(microsecond=0)
     pairs = sorted((r["country"], r["currency"]) for r in country_currency.select("country", "currency").collect())
@@ -65,6 +67,7 @@ def synthetic_orders(
     price = F.greatest(F.lit(1.0), F.bround(F.lit(40.0) + F.lit(15.0) * normal(seed, "unit_price"), 2))
     base = spark.range(n_rows)
     return base.select(
+        *([F.col("id")] if keep_id else []),
         uniform_int(seed, "order_id", 10_000_000, 99_999_998).alias("order_id"),
         uniform_int(seed, "order_line_id", 1, 4).alias("order_line_id"),
         F.timestamp_add("SECOND", offset, F.lit(start).cast("timestamp_ntz")).alias("order_ts"),

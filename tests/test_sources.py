@@ -127,3 +127,19 @@ def test_bulk_append_is_all_or_nothing(spark, scratch):
     except Exception:
         raised = True
     assert raised and wh.read("raw_orders").count() == 200
+
+
+def test_source_falls_back_to_generated_batch(spark, scratch):
+    from ordermill.operators.contract import MissingColumns, require_columns
+    from ordermill.sources.fallback import read_source
+
+    df = read_source(spark, f"{scratch}/absent", _codes(spark), rows=3000, end=END)
+    n = df.count()
+    assert 3000 < n < 3000 + 3000 * 0.01 + 3 * math.sqrt(3000 * 0.01)
+    assert require_columns(df) is df
+    try:
+        require_columns(df.drop("currency", "status"))
+        raised = ""
+    except MissingColumns as e:
+        raised = str(e)
+    assert raised == "missing expected columns: currency, status"
