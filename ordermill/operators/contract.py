@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.text import longer_than
 from ordermill.schema import LINE_KEY, ORDER_COLUMNS, TEXT_LIMITS
-from ordermill.sources.feed import bad_number_files, missing_columns
+from ordermill.sources.feed import bad_number, missing_columns
 
 OUTCOMES = ("missing_columns", "bad_number", "contract", "not_storable", "loaded")
 
@@ -94,9 +94,12 @@ def file_outcomes(feed: DataFrame, batches: DataFrame, clean: DataFrame, sample_
     validated_rows is NULL when cleaning cannot run (missing columns or a bad
     number); otherwise the count of cleaned rows, even if the file is
     rejected later."""
-    source = feed.groupBy("batch_id").agg(F.count("*").alias("source_rows"))
+    # Row counts and non-numeric amounts come from one scan of the feed.
+    source = feed.groupBy("batch_id").agg(
+        F.count("*").alias("source_rows"),
+        F.max(bad_number()).alias("_bad"),
+    )
     missing = missing_columns(batches).select("batch_id").distinct().withColumn("_missing", F.lit(True))
-    bad = bad_number_files(feed).withColumn("_bad", F.lit(True))
     checked = clean.groupBy("batch_id").agg(
         F.count("*").alias("_clean_rows"),
         F.max(unstorable()).alias("_unstorable"),
@@ -106,7 +109,6 @@ def file_outcomes(feed: DataFrame, batches: DataFrame, clean: DataFrame, sample_
         batches.select("batch_id")
         .join(source, "batch_id", "left")
         .join(missing, "batch_id", "left")
-        .join(bad, "batch_id", "left")
         .join(checked, "batch_id", "left")
         .join(broken, "batch_id", "left")
     )

@@ -55,13 +55,18 @@ def missing_columns(batches: DataFrame, required: Sequence[str] = ORDER_COLUMNS)
     )
 
 
+def bad_number(cols=("quantity", "unit_price")):
+    """True for a feed row with a non-empty amount text that is not a number."""
+    bad = F.lit(False)
+    for c in cols:
+        bad = bad | (F.col(c).isNotNull() & ~F.coalesce(is_number_text(c), F.lit(False)))
+    return bad
+
+
 def bad_number_files(feed: DataFrame) -> DataFrame:
     """batch_id of files holding a non-empty quantity or unit_price text that
     is not a number. One row per such file."""
-    bad = F.lit(False)
-    for c in ("quantity", "unit_price"):
-        bad = bad | (F.col(c).isNotNull() & ~F.coalesce(is_number_text(c), F.lit(False)))
-    return feed.where(bad).select("batch_id").distinct()
+    return feed.where(bad_number()).select("batch_id").distinct()
 
 
 # Largest per-file table that is broadcast; one row per landed file is tiny.
