@@ -123,3 +123,23 @@ def test_daily_sales_sums_exactly(spark):
     lines = _lines(spark, DIRTY).drop("batch_id", "line_no")
     row = daily_sales(lines.where("order_id = 1")).first()
     assert row.gross_revenue == decimal.Decimal("25.50") and row.units_sold == 3 and row.orders == 1
+
+
+def test_replay_over_stored_tables_equals_loop(spark, data_root):
+    import os
+
+    from ordermill.plans.ingest import accepted_rows, checked_files
+    from ordermill.plans.tables import read_table
+
+    folder = os.path.join(data_root, "sf0.001")
+    feed, batches = read_table(spark, folder, "order_feed"), read_table(spark, folder, "feed_batches")
+    _, clean, outcomes = checked_files(feed, batches)
+    appended = spark.createDataFrame(accepted_rows(clean, outcomes).collect(), accepted_rows(clean, outcomes).schema)
+    loaded = {r.batch_id for r in outcomes.where("outcome = 'loaded'").collect()}
+    order = [r.batch_id for r in batches.orderBy("landed_at", "batch_id").collect() if r.batch_id in loaded]
+    raw = read_table(spark, folder, "raw_orders")
+    fact = read_table(spark, folder, "fct_daily_sales")
+    got = replay_incremental_runs(raw, fact, appended, order)
+    files = [appended.where(F.col("batch_id") == b).select(*ORDER_COLUMNS) for b in order]
+    want = _brute_force_replay(spark, raw.select(*ORDER_COLUMNS), spark.createDataFrame(fact.collect(), FACT_SCHEMA), files)
+    assert fact_drift(got, want).count() == 0 and got.count() == want.count()
