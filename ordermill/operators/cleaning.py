@@ -73,15 +73,15 @@ def first_copies(parsed: DataFrame, group: Sequence[str] = ("batch_id",)) -> Dat
     return kept.groupBy(*group, *ORDER_COLUMNS).agg(F.min("line_no").alias("line_no")).select(*group, "line_no")
 
 
-def removal_reasons(parsed: DataFrame, group: Sequence[str] = ("batch_id",)) -> DataFrame:
+def removal_reasons(parsed: DataFrame, group: Sequence[str] = ("batch_id",), clean: DataFrame | None = None) -> DataFrame:
     """(group, line_no, reason) for every parsed row that cleaning removes,
     naming the first step that removes it: 'status', 'amount', 'duplicate',
     'missing_time' or 'superseded'. Rows that survive give no output.
 
     Every join is on (group, line_no), which identifies a feed row, so no
-    key skew reaches a join."""
+    key skew reaches a join. ``clean`` may pass the already cleaned rows."""
     keys = [*group, "line_no"]
-    survivors = clean_orders(parsed, group).select(*keys)
+    survivors = (clean if clean is not None else clean_orders(parsed, group)).select(*keys)
     firsts = first_copies(parsed, group).withColumn("_first", F.lit(True))
     removed = parsed.join(survivors, keys, "left_anti")
     reason = (

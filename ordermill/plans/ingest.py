@@ -76,11 +76,15 @@ def rejected_rows(feed: DataFrame, batches: DataFrame) -> DataFrame:
     file's rejection ('file_...') or the cleaning step that removed it."""
     parsed, clean, outcomes = checked_files(feed, batches)
     files = batches.count()
+    # One row per file, used twice below: materialise it once.
+    outcomes = outcomes.checkpoint(eager=True)
     reasons = F.create_map(*[x for k, v in REJECTION_REASONS.items() for x in (F.lit(k), F.lit(v))])
     rejected_files = outcomes.where(F.col("outcome") != "loaded").select("batch_id", reasons[F.col("outcome")].alias("reason"))
     whole_files = join_per_file(feed.select("batch_id", "line_no"), rejected_files, "inner", files)
     loaded_files = outcomes.where(F.col("outcome") == "loaded").select("batch_id")
-    removed = removal_reasons(join_per_file(parsed, loaded_files, "left_semi", files))
+    removed = removal_reasons(
+        join_per_file(parsed, loaded_files, "left_semi", files), clean=join_per_file(clean, loaded_files, "left_semi", files)
+    )
     return whole_files.unionByName(removed)
 
 
