@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordermill.functions.times import ntz
 from ordermill.operators.models import daily_sales, filter_completed
 from ordermill.schema import FACT_SCHEMA
 
@@ -40,11 +41,11 @@ def cutoff_date(fact: DataFrame, late_arriving_days: int = 2) -> dt.date:
 def on_or_after_day(day: dt.date, col: str = "order_ts"):
     """Calendar day of a zone-less time is >= ``day``, written as a plain
     comparison so that Parquet can use it."""
-    return F.col(col) >= F.lit(dt.datetime.combine(day, dt.time())).cast(T.TimestampNTZType())
+    return F.col(col) >= ntz(day)
 
 
 def before_day(day: dt.date, col: str = "order_ts"):
-    return F.col(col) < F.lit(dt.datetime.combine(day, dt.time())).cast(T.TimestampNTZType())
+    return F.col(col) < ntz(day)
 
 
 def lookback_filter(lines: DataFrame, fact: DataFrame, late_arriving_days: int = 2) -> DataFrame:

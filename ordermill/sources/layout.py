@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.times import ntz
+
 DAY_COLUMN = "updated_day"
 
 
@@ -31,7 +33,7 @@ def read_clustered(
     the range also selects the day folders to read."""
     df = spark.read.parquet(path)
     if start is not None:
-        df = df.where((F.col(DAY_COLUMN) >= F.lit(start.date())) & (F.col(sort_by) >= F.lit(start).cast("timestamp_ntz")))
+        df = df.where((F.col(DAY_COLUMN) >= F.lit(start.date())) & (F.col(sort_by) >= ntz(start)))
     if end is not None:
-        df = df.where((F.col(DAY_COLUMN) <= F.lit(end.date())) & (F.col(sort_by) < F.lit(end).cast("timestamp_ntz")))
+        df = df.where((F.col(DAY_COLUMN) <= F.lit(end.date())) & (F.col(sort_by) < ntz(end)))
     return df.drop(DAY_COLUMN)

@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.times import ntz
+
 TWO_53 = float(2**53)
 
 # Status mix of generated lines, as cumulative shares: completed 85%,
@@ -70,7 +72,7 @@ def synthetic_orders(
         *([F.col("id")] if keep_id else []),
         uniform_int(seed, "order_id", 10_000_000, 99_999_998).alias("order_id"),
         uniform_int(seed, "order_line_id", 1, 4).alias("order_line_id"),
-        F.timestamp_add("SECOND", offset, F.lit(start).cast("timestamp_ntz")).alias("order_ts"),
+        F.timestamp_add("SECOND", offset, ntz(start)).alias("order_ts"),
         uniform_int(seed, "customer_id", 1_000, 9_998).alias("customer_id"),
         uniform_int(seed, "product_id", 100, 998).alias("product_id"),
         uniform_int(seed, "quantity", 1, 7).cast("int").alias("quantity"),
@@ -78,7 +80,7 @@ def synthetic_orders(
         F.element_at(currencies, pick).alias("currency"),
         F.element_at(countries, pick).alias("country"),
         status.alias("status"),
-        F.lit(end).cast("timestamp_ntz").alias("updated_at"),
+        ntz(end).alias("updated_at"),
     )
 
 

@@ -44,3 +44,27 @@ def test_no_python_in_plans(spark, data_root, fn):
     text = plan_text(fn(spark, os.path.join(data_root, "sf0.001")))
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
         assert marker not in text
+
+
+def test_results_do_not_depend_on_time_zones(spark, data_root):
+    import time
+
+    import oracle
+    from ordermill.plans import facts_sql, runs_sql
+
+    folder = os.path.join(data_root, "sf0.001")
+    con = oracle.duckdb_over(folder)
+    old_env, old_session = os.environ.get("TZ"), spark.conf.get("spark.sql.session.timeZone")
+    os.environ["TZ"] = "Asia/Tokyo"
+    time.tzset()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        for fn, sql in [(facts.lines_in_lookback, facts_sql.LINES_IN_LOOKBACK), (runs.late_landed_lines, runs_sql.LATE_LANDED_LINES)]:
+            assert not oracle.diff(oracle.spark_rows(fn(spark, folder)), oracle.sql_rows(con, sql))
+    finally:
+        if old_env is None:
+            os.environ.pop("TZ", None)
+        else:
+            os.environ["TZ"] = old_env
+        time.tzset()
+        spark.conf.set("spark.sql.session.timeZone", old_session)
