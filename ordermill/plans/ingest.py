@@ -2,10 +2,12 @@
 
 All files of a run are checked and cleaned in one distributed pass keyed by
 batch_id, and the accepted rows are staged once, in a folder per file. Files
-are then committed one at a time in arrival order: each commit appends the
-file's staged rows to ``raw_orders`` in one write job and records the file in
-``load_log`` before the next file starts, so a run that stops part way can be
-resumed without loading a file twice. Only the manifest (one row per file)
+are then committed one at a time in arrival order: each commit writes the
+file's staged rows to its own folder of ``raw_orders`` in one write job and
+records the file in ``load_log`` before the next file starts, so a run that
+stops part way can be resumed without loading a file twice. A file written
+but not yet recorded is written again to the same folder on restart,
+replacing its earlier copy. Only the manifest (one row per file)
 reaches the driver.
 """
 
@@ -139,7 +141,9 @@ def ingest(
     for res in results:
         if res.outcome == "loaded":
             rows = to_stored_types(clean.where(F.col("batch_id") == res.batch_id)).select(*ORDER_COLUMNS)
-            warehouse.append("raw_orders", rows)
+            # The file's own folder, replaced if a lost commit record makes
+            # a restart load the file again.
+            warehouse.write_load("raw_orders", str(res.batch_id), rows)
             record = spark.createDataFrame([(res.batch_id, run_id, dt.datetime.now())], LOAD_LOG_SCHEMA)
             warehouse.append("load_log", record)
         log.info(

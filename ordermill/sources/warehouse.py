@@ -6,7 +6,10 @@ table:
 
 * Append tables (``raw_orders``, ``load_log``, ``quarantine``) are the seed
   plus every batch appended under ``root/<name>``. Each append is one Spark
-  write job, so it commits whole or not at all.
+  write job, so it commits whole or not at all. Order lines are kept in one
+  folder per load (``load_batch=<label>``): a landed file's folder is named
+  by its batch id and replaced when written again, so a file retried after a
+  lost commit record is never stored twice.
 * Replaced tables (the fact, the customer history and the marts) are
   rewritten under ``root/<name>``. The new state is checkpointed reliably
   first, which cuts its lineage, so a table can be replaced by a plan that
@@ -20,6 +23,7 @@ checkpointed state to write again. One writer at a time is assumed.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Mapping
 from urllib.parse import urlparse
 
@@ -35,6 +39,10 @@ APPEND_TABLES = ("raw_orders", "load_log", "quarantine", "file_report")
 # Folder-per-month layout of the daily fact.
 FACT_PARTITION = "sales_month"
 
+# Folder-per-load layout of the order lines.
+LOAD_FOLDER = "load_batch"
+FOLDER_TABLES = ("raw_orders",)
+
 LOAD_LOG_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType(), True),
@@ -84,8 +92,8 @@ class Warehouse:
 
     def _own(self, name: str) -> DataFrame | None:
         df = read_parquet_or_none(self.spark, self.path(name))
-        if df is not None and FACT_PARTITION in df.columns:
-            df = df.drop(FACT_PARTITION)
+        if df is not None:
+            df = df.drop(*[c for c in (FACT_PARTITION, LOAD_FOLDER) if c in df.columns])
         return df
 
     def _seed(self, name: str) -> DataFrame | None:
@@ -111,19 +119,31 @@ class Warehouse:
     def create_if_absent(self, name: str, schema: T.StructType) -> None:
         """Create an empty table of ``schema`` when neither it nor a seed exists."""
         if self.read(name) is None:
-            self.spark.createDataFrame([], schema).write.mode("append").parquet(self.path(name))
+            empty = self.spark.createDataFrame([], schema)
+            if name in FOLDER_TABLES:
+                self.write_load(name, "created", empty)
+            else:
+                empty.write.mode("append").parquet(self.path(name))
+
+    def _typed(self, name: str, df: DataFrame) -> DataFrame:
+        if name in DECLARED_SCHEMAS:
+            return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in DECLARED_SCHEMAS[name].fields])
+        current = self.read(name)
+        return df.select(*current.columns) if current is not None else df
+
+    def write_load(self, name: str, label: str, df: DataFrame) -> None:
+        """Write ``df`` as the table's folder for one load, in one write job,
+        replacing that folder if it was written before; other loads stay."""
+        self._typed(name, df).write.mode("overwrite").parquet(f"{self.path(name)}/{LOAD_FOLDER}={label}")
 
     def append(self, name: str, df: DataFrame) -> None:
         """Append ``df`` in one write job; existing rows are never touched.
         Rows of a table with a declared schema are cast to it; others take
         the column order of the stored rows."""
-        if name in DECLARED_SCHEMAS:
-            df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in DECLARED_SCHEMAS[name].fields])
+        if name in FOLDER_TABLES:
+            self.write_load(name, f"append-{uuid.uuid4().hex}", df)
         else:
-            current = self.read(name)
-            if current is not None:
-                df = df.select(*current.columns)
-        df.write.mode("append").parquet(self.path(name))
+            self._typed(name, df).write.mode("append").parquet(self.path(name))
 
     def replace(self, name: str, df: DataFrame, rewrite_only: Column | None = None) -> DataFrame:
         """Make ``df`` the table's content and return it as read back.

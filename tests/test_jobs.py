@@ -64,3 +64,19 @@ def test_failed_check_fails_the_run_after_writing(spark, scratch):
     report = wh.read("quality_report").where(~F.col("passed"))
     assert [r.check for r in report.collect()] == ["freshness"]
     assert wh.exists("dim_customer")
+
+
+def test_restart_after_lost_commit_record_stores_file_once(spark, scratch):
+    from ordermill.operators.cleaning import clean_orders
+    from ordermill.operators.contract import to_stored_types
+    from ordermill.schema import ORDER_COLUMNS
+    from ordermill.sources.feed import parse_feed
+
+    feed, manifest = feed_frame(spark, FILES[:2])
+    wh = Warehouse(spark, f"{scratch}/wh")
+    # A run that wrote file 2's rows and stopped before recording the commit.
+    rows = to_stored_types(clean_orders(parse_feed(feed.where("batch_id = 2")))).select(*ORDER_COLUMNS)
+    wh.write_load("raw_orders", "2", rows)
+    ingest(spark, feed, manifest, wh, resume=True)
+    assert wh.read("raw_orders").count() == 5 + rows.count()
+    assert sorted(r.batch_id for r in wh.read("load_log").collect()) == [1, 2]
