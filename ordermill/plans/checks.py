@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import quality
 from ordermill.operators.models import is_completed, line_amount, src_orders
-from ordermill.plans.tables import read_table, run_date
+from ordermill.plans.tables import read_table, run_date, table_path
 from ordermill.sources.warehouse import read_parquet_or_none
-from ordermill.plans.tables import table_path
 
 
 def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:

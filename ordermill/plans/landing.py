@@ -8,12 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.operators.cleaning import clean_orders as clean_feed_rows
-from ordermill.operators.cleaning import drop_null_timestamps as drop_unparsed_times
-from ordermill.operators.cleaning import filter_allowed_status as keep_allowed_status
-from ordermill.operators.cleaning import filter_positive as keep_positive
-from ordermill.operators.contract import file_outcomes, oldest_rows as earliest_rows, row_contract as contract_violations
-from ordermill.operators.contract import varchar_lengths
+from ordermill.operators import cleaning, contract
 from ordermill.plans import ingest as ingest_job
 from ordermill.plans.tables import read_table
 from ordermill.sources.feed import missing_columns, parse_feed
@@ -29,7 +24,7 @@ def _batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cleaned_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each landed file's rows cleaned on their own."""
-    return clean_feed_rows(parse_feed(_feed(spark, tables_dir)))
+    return cleaning.clean_orders(parse_feed(_feed(spark, tables_dir)))
 
 
 def files_missing_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,7 +32,7 @@ def files_missing_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_allowed_status(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return keep_allowed_status(_feed(spark, tables_dir)).select("batch_id", "line_no", "status")
+    return cleaning.filter_allowed_status(_feed(spark, tables_dir)).select("batch_id", "line_no", "status")
 
 
 def feed_parsed_times(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,32 +41,32 @@ def feed_parsed_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_positive_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = parse_feed(_feed(spark, tables_dir))
-    return keep_positive(parsed).select("batch_id", "line_no", "quantity", "unit_price")
+    return cleaning.filter_positive(parsed).select("batch_id", "line_no", "quantity", "unit_price")
 
 
 def feed_parsed_time_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     parsed = parse_feed(_feed(spark, tables_dir))
-    return drop_unparsed_times(parsed).select("batch_id", "line_no", "order_ts", "updated_at")
+    return cleaning.drop_null_timestamps(parsed).select("batch_id", "line_no", "order_ts", "updated_at")
 
 
 def sampled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file, the 200 cleaned rows the row contract inspects."""
-    return earliest_rows(cleaned_feed(spark, tables_dir), 200)
+    return contract.oldest_rows(cleaned_feed(spark, tables_dir), 200)
 
 
 def sampled_contract_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return contract_violations(sampled_rows(spark, tables_dir))
+    return contract.row_contract(sampled_rows(spark, tables_dir))
 
 
 def cleaned_text_too_long(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return varchar_lengths(cleaned_feed(spark, tables_dir))
+    return contract.varchar_lengths(cleaned_feed(spark, tables_dir))
 
 
 def file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: rows read, rows surviving cleaning, rows loaded and the outcome."""
     feed = _feed(spark, tables_dir)
     batches = _batches(spark, tables_dir)
-    return file_outcomes(feed, batches, clean_feed_rows(parse_feed(feed)))
+    return contract.file_outcomes(feed, batches, cleaning.clean_orders(parse_feed(feed)))
 
 
 def held_back_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
