@@ -1,5 +1,8 @@
 import datetime as dt
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from batches import DIRTY, LATE, feed_frame
 from ordermill.functions.versions import version_id
 from ordermill.operators.cleaning import clean_orders
@@ -81,7 +84,9 @@ def _brute_force_pairs(rows):
 
 
 def test_overlap_counts_match_brute_force(spark):
-    d = lambda n: T(2024, 1, n)
+    def d(n):
+        return T(2024, 1, n)
+
     rows = [
         (1, d(1), d(5)), (1, d(3), None), (1, d(3), None), (1, d(5), d(6)),
         (2, d(1), d(2)), (2, d(2), d(3)), (2, d(3), None),
@@ -101,3 +106,22 @@ def test_current_customers_takes_newest_open_version(spark):
     rows = [(1, T(2024, 1, 1), None), (1, T(2024, 1, 2), None), (2, T(2024, 1, 1), T(2024, 1, 2))]
     got = [(r.customer_id, r.valid_from) for r in current_customers(_history(spark, rows)).collect()]
     assert got == [(1, T(2024, 1, 2))]
+
+
+version = st.tuples(
+    st.sampled_from([1, 2, 3]),
+    st.integers(min_value=1, max_value=6),
+    st.one_of(st.none(), st.integers(min_value=1, max_value=7)),
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(version, min_size=1, max_size=12))
+def test_overlap_sweep_matches_brute_force_on_random_histories(spark, drawn):
+    rows = [(c, T(2024, 1, f), None if t is None else T(2024, 1, t)) for c, f, t in drawn]
+    got = {r.customer_id: (r.open_versions, r.overlapping_pairs) for r in history_integrity(_history(spark, rows)).collect()}
+    pairs = _brute_force_pairs(rows)
+    opens = {}
+    for c, _, t in rows:
+        opens[c] = opens.get(c, 0) + (t is None)
+    assert got == {c: (opens[c], pairs.get(c, 0)) for c in opens if opens[c] > 1 or pairs.get(c, 0) > 0}
