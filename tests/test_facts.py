@@ -1,6 +1,9 @@
 import datetime as dt
 import decimal
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from pyspark.sql import functions as F
 
 from batches import DIRTY, LATE, feed_frame
@@ -143,3 +146,32 @@ def test_replay_over_stored_tables_equals_loop(spark, data_root):
     files = [appended.where(F.col("batch_id") == b).select(*ORDER_COLUMNS) for b in order]
     want = _brute_force_replay(spark, raw.select(*ORDER_COLUMNS), spark.createDataFrame(fact.collect(), FACT_SCHEMA), files)
     assert fact_drift(got, want).count() == 0 and got.count() == want.count()
+
+
+line = st.tuples(st.integers(1, 6), st.integers(1, 12), st.sampled_from(["completed", "completed", "pending"]), st.integers(1, 3))
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.lists(line, min_size=1, max_size=4), min_size=1, max_size=4), st.integers(0, 12))
+def test_replay_equals_loop_on_random_files(spark, files, stored_days):
+    def typed(rows, batch):
+        return [
+            (batch, oid, 1, dt.datetime(2024, 3, day, 10), 10, 100, qty, decimal.Decimal("2.50"), "USD", "US", status, dt.datetime(2024, 3, day, 11))
+            for oid, day, status, qty in rows
+        ]
+
+    schema = "batch_id bigint, " + ", ".join(
+        f"{c} {t}" for c, t in [
+            ("order_id", "bigint"), ("order_line_id", "bigint"), ("order_ts", "timestamp_ntz"), ("customer_id", "bigint"),
+            ("product_id", "bigint"), ("quantity", "int"), ("unit_price", "decimal(12,2)"), ("currency", "string"),
+            ("country", "string"), ("status", "string"), ("updated_at", "timestamp_ntz"),
+        ]
+    )
+    stored_lines = spark.createDataFrame(typed([(1, 2, "completed", 1), (2, 5, "completed", 2)], 0), schema).drop("batch_id")
+    stored_fact = full_refresh(stored_lines).where(F.col("sales_date") <= F.lit(D(2024, 3, 1) + dt.timedelta(days=stored_days)))
+    stored_fact = spark.createDataFrame(stored_fact.collect(), FACT_SCHEMA)
+    appended = spark.createDataFrame([r for i, f in enumerate(files) for r in typed(f, i + 1)], schema)
+    order = list(range(1, len(files) + 1))
+    got = replay_incremental_runs(stored_lines, stored_fact, appended, order)
+    want = _brute_force_replay(spark, stored_lines, stored_fact, [appended.where(F.col("batch_id") == b).drop("batch_id") for b in order])
+    assert _facts(got) == _facts(want)
