@@ -57,3 +57,66 @@ SELECT a.batch_id, CAST(date_diff('day', CAST(a.order_ts AS DATE), CAST(b.landed
        CAST(count(*) AS BIGINT) AS lines
 FROM appended a JOIN feed_batches b USING (batch_id) WHERE a.status = 'completed' GROUP BY 1, 2"""
 )
+
+# The fact after replaying each accepted file in arrival order. File k's
+# update uses the cutoff max(H, latest completed day of the stored lines and
+# files before k) - 2, with H the stored high-water mark (file 1 uses H - 2);
+# a line counts on its day when that day is on or after its own file's cutoff
+# (stored lines use file 1's), and recomputed days replace stored ones.
+REPLAYED = APPENDED + """,
+loaded_files AS (
+  SELECT a.batch_id, b.landed_at,
+         max(CASE WHEN a.status = 'completed' THEN CAST(a.order_ts AS DATE) END) AS latest
+  FROM appended a JOIN feed_batches b USING (batch_id) GROUP BY 1, 2),
+marks AS (
+  SELECT coalesce(max(sales_date), DATE '1900-01-01') AS hwm FROM fct_daily_sales),
+stored_latest AS (
+  SELECT max(CAST(order_ts AS DATE)) AS d FROM raw_orders WHERE status = 'completed'),
+ordered AS (
+  SELECT batch_id, row_number() OVER (ORDER BY landed_at, batch_id) AS k,
+         max(latest) OVER (ORDER BY landed_at, batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier
+  FROM loaded_files),
+cutoffs AS (
+  SELECT batch_id, k,
+         CASE WHEN k = 1 THEN (SELECT hwm FROM marks)
+              ELSE greatest((SELECT hwm FROM marks),
+                            coalesce(greatest(coalesce(earlier, (SELECT d FROM stored_latest)),
+                                              coalesce((SELECT d FROM stored_latest), earlier)),
+                                     (SELECT hwm FROM marks)))
+         END - INTERVAL 2 DAY AS cutoff
+  FROM ordered),
+counted AS (
+  SELECT r.order_id, r.order_ts, r.quantity, r.unit_price FROM raw_orders r
+  WHERE r.status = 'completed' AND EXISTS (SELECT 1 FROM cutoffs)
+    AND CAST(r.order_ts AS DATE) >= (SELECT cutoff FROM cutoffs WHERE k = 1)
+  UNION ALL
+  SELECT a.order_id, a.order_ts, a.quantity, a.unit_price FROM appended a JOIN cutoffs c USING (batch_id)
+  WHERE a.status = 'completed' AND CAST(a.order_ts AS DATE) >= c.cutoff),
+delta AS (""" + daily("counted") + """),
+replayed AS (
+  SELECT * FROM delta
+  UNION ALL
+  SELECT sales_date, orders, units_sold, gross_revenue FROM fct_daily_sales
+  WHERE sales_date IS NULL OR sales_date NOT IN (SELECT sales_date FROM delta)
+)"""
+
+REPLAYED_FACT = "WITH " + REPLAYED + "\nSELECT * FROM replayed"
+
+REPLAY_DRIFT = (
+    "WITH "
+    + REPLAYED
+    + """,
+all_lines AS (
+  SELECT order_id, order_ts, quantity, unit_price, status FROM raw_orders
+  UNION ALL SELECT order_id, order_ts, quantity, unit_price, status FROM appended),
+rebuilt AS ("""
+    + daily("all_lines WHERE status = 'completed'")
+    + """)
+SELECT coalesce(a.sales_date, b.sales_date) AS sales_date,
+       a.orders AS a_orders, a.units_sold AS a_units_sold, a.gross_revenue AS a_gross_revenue,
+       b.orders AS b_orders, b.units_sold AS b_units_sold, b.gross_revenue AS b_gross_revenue
+FROM replayed a FULL OUTER JOIN rebuilt b ON a.sales_date = b.sales_date
+WHERE a.sales_date IS NULL OR b.sales_date IS NULL
+   OR a.orders IS DISTINCT FROM b.orders OR a.units_sold IS DISTINCT FROM b.units_sold
+   OR a.gross_revenue IS DISTINCT FROM b.gross_revenue"""
+)

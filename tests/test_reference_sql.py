@@ -69,6 +69,8 @@ PAIRS = [
     (checks.accepted_statuses, checks_sql.ACCEPTED_STATUSES),
     (facts.sales_by_currency, facts_sql.SALES_BY_CURRENCY),
     (runs.lateness_of_landed_lines, runs_sql.LATENESS_OF_LANDED_LINES),
+    (runs.replayed_fact, runs_sql.REPLAYED_FACT),
+    (runs.replay_drift, runs_sql.REPLAY_DRIFT),
 ]
 
 
