@@ -57,10 +57,14 @@ class FileResult:
     outcome: str
 
 
-def checked_files(feed: DataFrame, batches: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(parsed rows, cleaned rows, per-file outcomes) for every file in ``batches``."""
+def checked_files(feed: DataFrame, batches: DataFrame, materialize: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(parsed rows, cleaned rows, per-file outcomes) for every file in
+    ``batches``. With ``materialize`` the cleaned rows are checkpointed once,
+    for callers that read them in several stages."""
     parsed = parse_feed(feed)
     clean = clean_orders(parsed)
+    if materialize:
+        clean = clean.checkpoint(eager=True)
     outcomes = file_outcomes(feed, batches, clean)
     return parsed, clean, outcomes
 
@@ -76,7 +80,7 @@ def accepted_rows(clean: DataFrame, outcomes: DataFrame, files: int | None = Non
 def rejected_rows(feed: DataFrame, batches: DataFrame) -> DataFrame:
     """Every landed row that is not appended, with the first reason: the
     file's rejection ('file_...') or the cleaning step that removed it."""
-    parsed, clean, outcomes = checked_files(feed, batches)
+    parsed, clean, outcomes = checked_files(feed, batches, materialize=True)
     files = batches.count()
     # One row per file, used twice below: materialise it once.
     outcomes = outcomes.checkpoint(eager=True)

@@ -65,7 +65,8 @@ def _accepted(spark: SparkSession, tables_dir: str):
     """Rows the ingest would append per accepted file, and the accepted files
     in arrival order."""
     feed, batches = _feed(spark, tables_dir)
-    _, clean, outcomes = ingest_job.checked_files(feed, batches)
+    _, clean, outcomes = ingest_job.checked_files(feed, batches, materialize=True)
+    outcomes = outcomes.checkpoint(eager=True)
     order = (
         outcomes.where(F.col("outcome") == "loaded")
         .join(batches.select("batch_id", "landed_at"), "batch_id")

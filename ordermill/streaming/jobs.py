@@ -36,7 +36,7 @@ def _ids(files: DataFrame) -> list[int]:
 
 
 def _accepted(batch: DataFrame, files: DataFrame) -> DataFrame:
-    _, clean, outcomes = checked_files(batch, files)
+    _, clean, outcomes = checked_files(batch, files, materialize=True)
     n = len(_ids(files))
     return join_per_file(accepted_rows(clean, outcomes, n), files.select("batch_id", "landed_at"), "inner", n)
 
