@@ -80,3 +80,22 @@ def test_restart_after_lost_commit_record_stores_file_once(spark, scratch):
     ingest(spark, feed, manifest, wh, resume=True)
     assert wh.read("raw_orders").count() == 5 + rows.count()
     assert sorted(r.batch_id for r in wh.read("load_log").collect()) == [1, 2]
+
+
+def test_fact_rewrite_leaves_untouched_months_alone(spark, scratch):
+    import decimal
+
+    from ordermill.schema import FACT_SCHEMA
+
+    wh = Warehouse(spark, f"{scratch}/wh")
+    rows = [(dt.date(2024, m, d), 1, 1, decimal.Decimal("1.00")) for m in (1, 2) for d in (1, 15)]
+    wh.replace("fct_daily_sales", spark.createDataFrame(rows, FACT_SCHEMA))
+    january = sorted(f for f in wh.read("fct_daily_sales").inputFiles() if "sales_month=2024-01" in f)
+    changed = wh.read("fct_daily_sales").withColumn(
+        "orders", F.when(F.col("sales_date") >= F.lit(dt.date(2024, 2, 1)), F.lit(9)).otherwise(F.col("orders"))
+    )
+    after = wh.replace("fct_daily_sales", changed, rewrite_only=F.col("sales_date") >= F.lit(dt.date(2024, 2, 1)))
+    assert sorted(f for f in after.inputFiles() if "sales_month=2024-01" in f) == january
+    assert sorted((r.sales_date, r.orders) for r in after.collect()) == [
+        (dt.date(2024, 1, 1), 1), (dt.date(2024, 1, 15), 1), (dt.date(2024, 2, 1), 9), (dt.date(2024, 2, 15), 9)
+    ]
