@@ -125,3 +125,35 @@ def test_overlap_sweep_matches_brute_force_on_random_histories(spark, drawn):
     for c, _, t in rows:
         opens[c] = opens.get(c, 0) + (t is None)
     assert got == {c: (opens[c], pairs.get(c, 0)) for c in opens if opens[c] > 1 or pairs.get(c, 0) > 0}
+
+
+stored_version = st.tuples(st.sampled_from([1, 2, 3]), st.integers(1, 5), st.one_of(st.none(), st.integers(6, 8)))
+source_row = st.tuples(st.sampled_from([1, 2, 3, 4]), st.integers(1, 9), st.sampled_from(["US", "DE"]))
+
+
+def _python_merge(history, source):
+    out = [h for h in history if h[2] is not None]
+    opens = [h for h in history if h[2] is None]
+    latest_open = {}
+    for c, f, _ in opens:
+        latest_open[c] = max(latest_open.get(c, f), f)
+    added, close_at = [], {}
+    for c, t, _ in source:
+        if c not in latest_open or t > latest_open[c]:
+            added.append((c, t, None))
+            if c in latest_open:
+                close_at[c] = t
+    out += [(c, f, close_at.get(c)) for c, f, _ in opens]
+    return sorted(out + added, key=str)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(stored_version, max_size=8), st.lists(source_row, max_size=4, unique_by=lambda r: r[0]))
+def test_merge_matches_python_rules(spark, stored, source):
+    history = _history(spark, [(c, T(2024, 1, f), None if t is None else T(2024, 1, t)) for c, f, t in stored])
+    src = spark.createDataFrame(
+        [(c, cty, "completed", T(2024, 1, t)) for c, t, cty in source], "customer_id bigint, country string, status string, updated_at timestamp_ntz"
+    )
+    got = sorted(((r.customer_id, r.valid_from.day, None if r.valid_to is None else r.valid_to.day) for r in scd2_merge(history, src).collect()), key=str)
+    want = _python_merge([(c, f, t) for c, f, t in stored], source)
+    assert got == want
