@@ -174,14 +174,15 @@ def tokenize(df: DataFrame, vocab_path: str, text: str = "text") -> DataFrame:
     return with_results(with_ids, {"decoded_text": decoded(F.col("token_ids"), vocab_path)})
 
 
-def token_digests(df: DataFrame, vocab_path: str) -> DataFrame:
-    """Per document: its number of tokens and digests of its ids and of the decoded text."""
+def token_digests(df: DataFrame, vocab_path: str, keep_ids: bool = False) -> DataFrame:
+    """Per document: its number of tokens, digests of its ids and of the decoded text and, if asked for, the ids."""
     done = tokenize(df.select("doc_id", "text"), vocab_path)
     return done.select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"),
+        *(["token_ids"] if keep_ids else []),
     )
 
 
