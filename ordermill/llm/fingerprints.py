@@ -32,9 +32,9 @@ RANGE_BITS = 12
 
 
 def paragraph_digests(text: Column) -> Column:
-    """Distinct digests of a text's paragraphs; long ones count by sentence. NULL has none."""
-    parts = F.split(F.coalesce(text, F.lit("")), r"\n+|(?<=[.!?])\x20+", -1)
-    return F.array_distinct(F.transform(F.filter(parts, lambda p: p != ""), lambda p: F.xxhash64(p)))
+    """Distinct digests of a text's paragraphs, which line breaks end. NULL has none."""
+    parts = F.filter(F.split(F.coalesce(text, F.lit("")), "\n", -1), lambda p: p != "")
+    return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
 
 
 def _check(key: Column) -> Column:
