@@ -146,31 +146,37 @@ def similar(weights: np.ndarray, spark: SparkSession, left: Column, right: Colum
 
 
 def connected(links: DataFrame) -> DataFrame:
-    """For every ``a`` or ``b`` in ``links``: ``id`` and the ``root`` that all it is connected to share.
+    """For every ``a`` or ``b`` in ``links``: its ``id`` and the ``root`` shared by all it is connected to.
 
-    Each pass merges every node into the lowest neighbour in a random order that changes with the
-    pass, which leaves a fraction of the nodes; all of it stays on the executors."""
-    ends = links.select(F.col("a").alias("id")).union(links.select("b")).distinct()
-    roots = ends.withColumn("root", F.col("id"))
-    edges, turn = links.select("a", "b").where("a <> b"), 0
+    Each pass merges every node into its neighbour with the most links, ties in an order that changes with the
+    pass. That folds a star at once and a chain by a fraction; all of it stays on the executors."""
+    edges, passes = links.select("a", "b").where("a <> b").distinct().checkpoint(), []
     while not edges.isEmpty():
-        turn += 1
         both = edges.union(edges.select("b", "a"))
-        ranked = lambda c: F.struct(F.xxhash64(F.lit(turn), c).alias("rank"), F.col(c).alias("id"))
-        parents = both.groupBy("a").agg(F.min(ranked("b")).alias("least")).select(F.col("a").alias("node"), F.least(ranked("a"), F.col("least"))["id"].alias("parent")).checkpoint()
-        renamed = lambda df, c: df.join(parents, df[c] == parents["node"], "left").withColumn(c, F.coalesce("parent", c)).drop("node", "parent")
-        roots = renamed(roots, "root").checkpoint()
-        edges = renamed(renamed(edges, "a"), "b").where("a <> b").distinct().checkpoint()
+        ranks = both.groupBy(F.col("a").alias("id")).agg((-F.count("*")).alias("links")).select("id", F.struct("links", F.xxhash64(F.lit(len(passes)), "id"), "id").alias("rank"))
+        near = both.join(ranks, F.col("b") == F.col("id")).groupBy("a").agg(F.min("rank").alias("best"))
+        parents = near.join(ranks, F.col("a") == F.col("id")).select("id", F.least("rank", "best")["id"].alias("parent")).checkpoint()
+        passes.append(parents)
+        edges = _moved(_moved(edges, "a", parents), "b", parents).where("a <> b").distinct().checkpoint()
+    roots = links.select(F.col("a").alias("id")).union(links.select("b")).distinct().withColumn("root", F.col("id"))
+    for parents in passes:
+        roots = _moved(roots, "root", parents)
     return roots
 
 
+def _moved(df: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+    """``df`` with the nodes in ``column`` replaced by their parents, if they have any."""
+    table = parents.select(F.col("id").alias("_node"), F.col("parent").alias("_parent"))
+    return df.join(table, F.col(column) == F.col("_node"), "left").withColumn(column, F.coalesce("_parent", column)).drop("_node", "_parent")
+
+
 def _candidates(members: DataFrame, turn: int) -> DataFrame:
     """Pairs of texts in a bucket that aren't connected yet: each with the first and the last in a random order."""
     rank = F.struct(F.xxhash64(F.lit(turn), "id").alias("rank"), "id", "root")
     leaders = members.groupBy("band", "hash").agg(F.min(rank).alias("first"), F.max(rank).alias("last")).where("first.id <> last.id")
     leaders = leaders.select("band", "hash", F.explode(F.array("first", "last")).alias("leader"))
     met = members.join(leaders, ["band", "hash"]).where("root <> leader.root")
-    return met.select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).distinct()
+    return met.groupBy(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).agg(F.first(F.struct("root", F.col("leader.root").alias("other"))).alias("roots"))
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -189,20 +195,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     buckets = buckets.join(shared, ["band", "hash"], "left_semi").checkpoint()
     # Only texts that share a band are needed again.
     texts = rows.join(buckets.select(F.col("id").alias(key)).distinct(), key, "left_semi").dropDuplicates([key])
-    links, roots, turn = None, None, 0
+    members, roots, turn = buckets.withColumn("root", F.col("id")), copies.select(F.col("rep").alias("id"), F.col("rep").alias("root")), 0
     while True:
         turn += 1
-        members = buckets.withColumn("root", F.col("id")) if roots is None else buckets.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-        pairs = _candidates(members, turn)
         left = texts.select(F.col(key).alias("a"), F.col(text).alias("left"))
         right = texts.select(F.col(key).alias("b"), F.col(text).alias("right"))
-        judged = pairs.join(left, "a").join(right, "b").withColumn("near", similar(weights, docs.sparkSession, F.col("left"), F.col("right")))
-        new = judged.where(F.col("near") >= similarity).select("a", "b").checkpoint()
+        judged = _candidates(members, turn).join(left, "a").join(right, "b").withColumn("near", similar(weights, docs.sparkSession, F.col("left"), F.col("right")))
+        new = judged.where(F.col("near") >= similarity).select(F.col("roots.root").alias("a"), F.col("roots.other").alias("b")).checkpoint()
         if new.isEmpty():
             break
-        links = new if links is None else links.union(new)
-        roots = connected(links)
-    named = copies.withColumn("root", F.col("rep")) if roots is None else copies.join(roots, copies["rep"] == roots["id"], "left").select("low", "high", "rep", F.coalesce("root", "rep").alias("root"))
+        # What was connected before is one node by now.
+        merged = connected(new).select("id", F.col("root").alias("parent")).checkpoint()
+        roots, members = _moved(roots, "root", merged), _moved(members, "root", merged).checkpoint()
+    named = copies.join(roots, copies["rep"] == roots["id"]).select("low", "high", "rep", "root")
     classes = named.groupBy("root").agg(F.min("rep").alias("class_id"))
     named = named.join(classes, "root").select("low", "high", "class_id")
     found = worded.join(named, ["low", "high"]).select("id", "class_id").union(sketched.where("low IS NULL").select("id", "id"))
