@@ -47,6 +47,10 @@ def oldest_rows(clean: DataFrame, n: int = 200, group: str = "batch_id") -> Data
     return clean.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= n).drop("_rank")
 
 
+# Prices from here on round to more than decimal(12,2) holds.
+PRICE_LIMIT = 9_999_999_999.995
+
+
 def whole_quantity(col: str = "quantity"):
     q = F.col(col)
     return q.isNull() | (q == F.floor(q))
@@ -65,8 +69,8 @@ def row_contract(sample: DataFrame) -> DataFrame:
 
 def unstorable():
     """True for a cleaned row that cannot be stored: fractional quantity, a
-    quantity beyond the int column, or text over its declared length."""
-    cond = ~whole_quantity() | (F.col("quantity") > INT_MAX)
+    quantity or price beyond its column, or text over its declared length."""
+    cond = ~whole_quantity() | (F.col("quantity") > INT_MAX) | (F.col("unit_price") >= PRICE_LIMIT)
     for c, limit in TEXT_LIMITS.items():
         cond = cond | longer_than(c, limit)
     return cond

@@ -34,8 +34,9 @@ def high_water_mark_value(fact: DataFrame, col: str = "sales_date") -> dt.date:
 
 
 def cutoff_date(fact: DataFrame, late_arriving_days: int = 2) -> dt.date:
-    """First day an incremental run recomputes."""
-    return high_water_mark_value(fact) - dt.timedelta(days=late_arriving_days)
+    """First day an incremental run recomputes; the first of all days if the fact has none."""
+    latest = fact.agg(F.max("sales_date").alias("d")).first()["d"]
+    return latest - dt.timedelta(days=late_arriving_days) if latest else dt.date.min
 
 
 def on_or_after_day(day: dt.date, col: str = "order_ts"):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ordermill.operators import quality
 from ordermill.operators.models import is_completed, line_amount, src_orders
 from ordermill.plans.tables import read_table, run_date, table_path
+from ordermill.schema import FACT_SCHEMA
 from ordermill.sources.warehouse import read_parquet_or_none
 
 
@@ -43,7 +44,7 @@ def unique_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_exists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    exists = read_parquet_or_none(spark, table_path(tables_dir, "fct_daily_sales")) is not None
+    exists = read_parquet_or_none(spark, table_path(tables_dir, "fct_daily_sales"), FACT_SCHEMA) is not None
     return quality.check_exists(spark, exists)
 
 
@@ -70,7 +71,7 @@ def fact_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_quality_report(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
     as_of = as_of or run_date(spark, tables_dir)
-    fact = read_parquet_or_none(spark, table_path(tables_dir, "fct_daily_sales"))
+    fact = read_parquet_or_none(spark, table_path(tables_dir, "fct_daily_sales"), FACT_SCHEMA)
     return quality.quality_report(fact, as_of, spark)
 
 

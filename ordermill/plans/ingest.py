@@ -113,9 +113,12 @@ def ingest(
     one folder per file, replaced when the file is rejected again."""
     run_id = run_id or f"run-{uuid.uuid4().hex[:12]}"
     pending = batches
-    if resume:
-        committed = warehouse.read("load_log")
-        if committed is not None:
+    committed = warehouse.read("load_log")
+    loads: dict[int, int] = {}
+    if committed is not None:
+        if not resume:
+            loads = {r["batch_id"]: r["count"] for r in committed.groupBy("batch_id").count().collect()}
+        else:
             pending = batches.join(committed.select("batch_id").distinct(), "batch_id", "left_anti")
     files = pending.select("batch_id", "landed_at", "header")
     pending_ids = [r["batch_id"] for r in files.select("batch_id").collect()]
@@ -145,9 +148,10 @@ def ingest(
     for res in results:
         if res.outcome == "loaded":
             rows = to_stored_types(clean.where(F.col("batch_id") == res.batch_id)).select(*ORDER_COLUMNS)
-            # The file's own folder, replaced if a lost commit record makes
-            # a restart load the file again.
-            warehouse.write_load("raw_orders", str(res.batch_id), rows)
+            # A folder for each recorded load of the file, replaced if a lost
+            # commit record makes a restart load the file again.
+            before = loads.get(res.batch_id, 0)
+            warehouse.write_load("raw_orders", f"{res.batch_id}-{before}" if before else str(res.batch_id), rows)
             record = spark.createDataFrame([(res.batch_id, run_id, dt.datetime.now())], LOAD_LOG_SCHEMA)
             warehouse.append("load_log", record)
         log.info(

@@ -28,6 +28,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
+    # A quote inside a field is doubled.
+    "escape": '"',
 }
 
 
@@ -45,7 +47,7 @@ EMPTY_MARK = "\u0000"
 def read_csv(spark: SparkSession, path: str, schema=ORDER_SCHEMA) -> DataFrame:
     """Read files written by ``write_csv`` back in their declared types; empty
     text stays empty and empty fields are NULL."""
-    df = spark.read.options(**CSV_OPTIONS).option("emptyValue", EMPTY_MARK).schema(schema).csv(path)
+    df = spark.read.options(**CSV_OPTIONS).option("emptyValue", EMPTY_MARK).option("multiLine", "true").schema(schema).csv(path)
     cols = [
         F.when(F.col(f.name) == EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if f.dataType.typeName() == "string"
@@ -85,7 +87,7 @@ def read_order_csv(spark: SparkSession, path: str, batch_col: str = "batch_id")
     shape = headers.agg(F.max(F.size("_names")).alias("width"), F.count("*").alias("files")).first()
     width = shape["width"] or len(ORDER_COLUMNS)
     generic = ", ".join(f"c{i} string" for i in range(width))
-    fields = F.from_csv(F.col("value"), generic, {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"})
+    fields = F.from_csv(F.col("value"), generic, {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'})
     data = join_per_file(lines.where(F.col("line_no") > 1), headers, "inner", shape["files"], on="file").withColumn("_f", fields)
     as_array = F.array(*[F.col(f"_f.c{i}") for i in range(width)])
     cols = []

@@ -59,7 +59,7 @@ def bad_number(cols=("quantity", "unit_price")):
     """True for a feed row with a non-empty amount text that is not a number."""
     bad = F.lit(False)
     for c in cols:
-        bad = bad | (F.col(c).isNotNull() & ~F.coalesce(is_number_text(c), F.lit(False)))
+        bad = bad | (F.col(c).isNotNull() & (F.col(c) != "") & ~F.coalesce(is_number_text(c), F.lit(False)))
     return bad
 
 

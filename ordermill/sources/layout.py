@@ -22,8 +22,9 @@ DAY_COLUMN = "updated_day"
 def clustered_write(df: DataFrame, path: str, sort_by: str = "updated_at", partitions: int | None = None) -> None:
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = df.repartitionByRange(n, sort_by).sortWithinPartitions(sort_by)
-    laid_out.withColumn(DAY_COLUMN, F.col(sort_by).cast("date")).write.partitionBy(DAY_COLUMN).mode("overwrite").parquet(path)
+    # Sorted by folder first, so that the write keeps the order instead of sorting by folder anew.
+    laid_out = df.withColumn(DAY_COLUMN, F.col(sort_by).cast("date")).repartitionByRange(n, sort_by)
+    laid_out.sortWithinPartitions(DAY_COLUMN, sort_by).write.partitionBy(DAY_COLUMN).mode("overwrite").parquet(path)
 
 
 def read_clustered(

@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermill.schema import ORDER_SCHEMA
+from ordermill.schema import FACT_SCHEMA, ORDER_SCHEMA
 
 APPEND_TABLES = ("raw_orders", "load_log", "quarantine", "file_report")
 
@@ -51,17 +51,23 @@ LOAD_LOG_SCHEMA = T.StructType(
     ]
 )
 
+# Replaced tables in folders per month, which may hold no file at all.
+PARTITIONED_SCHEMAS = {"fct_daily_sales": FACT_SCHEMA}
+
 DECLARED_SCHEMAS = {"raw_orders": ORDER_SCHEMA, "load_log": LOAD_LOG_SCHEMA}
 
 
-def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """Read a Parquet location, or None when the path does not exist or holds
-    no data files yet (an empty partitioned write leaves only a marker)."""
+def read_parquet_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """Read a Parquet location, or None when the path does not exist. An empty
+    partitioned write leaves no data file: that reads as no rows of ``schema``, or
+    as None without one."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as e:
         text = str(e)
-        if "PATH_NOT_FOUND" in text or "Path does not exist" in text or "UNABLE_TO_INFER_SCHEMA" in text:
+        if "UNABLE_TO_INFER_SCHEMA" in text:
+            return spark.createDataFrame([], schema) if schema else None
+        if "PATH_NOT_FOUND" in text or "Path does not exist" in text:
             return None
         raise
 
@@ -91,7 +97,7 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def _own(self, name: str) -> DataFrame | None:
-        df = read_parquet_or_none(self.spark, self.path(name))
+        df = read_parquet_or_none(self.spark, self.path(name), PARTITIONED_SCHEMAS.get(name))
         if df is not None:
             df = df.drop(*[c for c in (FACT_PARTITION, LOAD_FOLDER) if c in df.columns])
         return df
@@ -99,7 +105,7 @@ class Warehouse:
     def _seed(self, name: str) -> DataFrame | None:
         if name not in self.seeds:
             return None
-        return read_parquet_or_none(self.spark, self.seeds[name])
+        return read_parquet_or_none(self.spark, self.seeds[name], PARTITIONED_SCHEMAS.get(name))
 
     def exists(self, name: str) -> bool:
         return self.read(name) is not None
