@@ -78,7 +78,7 @@ def next_incremental_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.replace(
         "fct_daily_sales",
         incremental.incremental_daily_sales(enriched, stored),
-        rewrite_only=F.col("sales_date") >= F.lit(cutoff.replace(day=1)),
+        rewrite_only=F.col("sales_date") >= F.lit(cutoff.replace(day=1).isoformat()).cast("date"),
     )
 
 

@@ -74,7 +74,7 @@ def build_marts(
     fact = warehouse.replace(
         "fct_daily_sales",
         incremental_daily_sales(enriched, stored, late_arriving_days),
-        rewrite_only=None if full_refresh else F.col("sales_date") >= F.lit(month_start),
+        rewrite_only=None if full_refresh else F.col("sales_date") >= F.lit(month_start.isoformat()).cast("date"),
     )
     warehouse.describe("fct_daily_sales", FACT_DESCRIPTION, {})
 
