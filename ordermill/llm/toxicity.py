@@ -63,7 +63,7 @@ def lay_out(net: Network, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.
 
 
 def word_inputs(net: Network, rows: np.ndarray, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    lengths = np.diff(np.append(starts, len(data)))[:, None]
+    lengths = np.diff(np.append(starts, len(data)))[:, None].astype(np.float32)
     own = net["words"][rows] + np.add.reduceat(net["chars"][data], starts) / lengths
     own[0] = 0
     return own
