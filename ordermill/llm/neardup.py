@@ -7,8 +7,9 @@ that share a band are candidates, and each link is verified on the texts themsel
 
 Exact copies are one text from the start. In a bucket of texts with a band in common,
 only two leaders meet all others, so work grows with the bucket, not with its
-square. Rounds with other leaders follow, between texts that aren't connected
-yet, until a round finds no new link.
+square. In the first round each text meets just one leader of all its buckets, which
+connects most copies at the price of one comparison each. Rounds with other leaders follow,
+between texts that aren't connected yet, until a round finds no new link.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ BAND_SAMPLES = 4
 # Buckets that shingles are hashed to for counting the texts that have them.
 FREQUENCY_BUCKETS = 1 << 16
 
+# Up to so many pairs, the keys of the texts to compare are broadcast, so that no other text moves.
+BROADCAST_PAIRS = 500_000
+
 # Random numbers that samples are drawn with, per table.
 _RANDOM_BITS = 16
 
@@ -171,14 +175,25 @@ def _moved(df: DataFrame, column: str, parents: DataFrame) -> DataFrame:
 
 
 def _candidates(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs of texts in a bucket that aren't connected yet: each with the first and the last in a random order."""
+    """Pairs of texts in a bucket that aren't connected yet: each with the first and the last in a random order.
+    In the first turn, each text has only the first of all leaders of its buckets."""
     rank = F.struct(F.xxhash64(F.lit(turn), "id").alias("rank"), "id", "root")
     leaders = members.groupBy("band", "hash").agg(F.min(rank).alias("first"), F.max(rank).alias("last")).where("first.id <> last.id")
     leaders = leaders.select("band", "hash", F.explode(F.array("first", "last")).alias("leader"))
-    met = members.join(leaders, ["band", "hash"]).where("root <> leader.root")
+    met = members.join(leaders, ["band", "hash"]).where("root <> leader.root").select("id", "root", "leader")
+    if turn == 1:
+        met = met.groupBy("id", "root").agg(F.min("leader").alias("leader"))
     return met.groupBy(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).agg(F.first(F.struct("root", F.col("leader.root").alias("other"))).alias("roots"))
 
 
+def _texts_of(pairs: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """One row of ``rows`` for each key in ``pairs``."""
+    needed = pairs.select(F.explode(F.array("a", "b")).alias(key)).distinct()
+    if pairs.count() <= BROADCAST_PAIRS:
+        needed = F.broadcast(needed)
+    return rows.join(needed, key, "left_semi").dropDuplicates([key])
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """One row per distinct non-NULL key: ``key`` and ``class_id``, the lowest key among the texts that it is
     connected to by links of at least ``similarity``.
@@ -193,14 +208,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     buckets = copies.select(F.col("rep").alias("id"), F.posexplode("bands").alias("band", "hash"))
     shared = buckets.groupBy("band", "hash").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     buckets = buckets.join(shared, ["band", "hash"], "left_semi").checkpoint()
-    # Only texts that share a band are needed again.
-    texts = rows.join(buckets.select(F.col("id").alias(key)).distinct(), key, "left_semi").dropDuplicates([key])
     members, roots, turn = buckets.withColumn("root", F.col("id")), copies.select(F.col("rep").alias("id"), F.col("rep").alias("root")), 0
     while True:
         turn += 1
+        pairs = _candidates(members, turn).checkpoint()
+        texts = _texts_of(pairs, rows, key)
         left = texts.select(F.col(key).alias("a"), F.col(text).alias("left"))
         right = texts.select(F.col(key).alias("b"), F.col(text).alias("right"))
-        judged = _candidates(members, turn).join(left, "a").join(right, "b").withColumn("near", similar(weights, docs.sparkSession, F.col("left"), F.col("right")))
+        judged = pairs.join(left, "a").join(right, "b").withColumn("near", similar(weights, docs.sparkSession, F.col("left"), F.col("right")))
         new = judged.where(F.col("near") >= similarity).select(F.col("roots.root").alias("a"), F.col("roots.other").alias("b")).checkpoint()
         if new.isEmpty():
             break
