@@ -11,17 +11,19 @@ table:
   by its batch id and replaced when written again, so a file retried after a
   lost commit record is never stored twice.
 * Replaced tables (the fact, the customer history and the marts) are
-  rewritten under ``root/<name>``. The new state is checkpointed reliably
-  first, which cuts its lineage, so a table can be replaced by a plan that
-  reads it. The daily fact is laid out in month folders, and a run that only
-  changes recent days rewrites only the months it touches.
-
-Parquet folders have no transactions: a replace that dies part way leaves the
-checkpointed state to write again. One writer at a time is assumed.
+  rewritten under ``root/<name>``. A new state that reads the table it
+  replaces is first written whole to a folder of its own and recorded as
+  begun. Until the table itself is rewritten and that is recorded too, reads
+  come from that folder, so a replace that dies part way loses nothing. The
+  daily fact is laid out in month folders, and a run that only changes recent
+  days rewrites only the months it touches.
+
+One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import uuid
 from collections.abc import Mapping
@@ -51,6 +53,10 @@ LOAD_LOG_SCHEMA = T.StructType(
     ]
 )
 
+# New states of replaced tables, and the record of which are in place.
+REPLACING = "_replacing"
+REPLACING_SCHEMA = "folder string, begun_at timestamp, in_place boolean"
+
 # Replaced tables in folders per month, which may hold no file at all.
 PARTITIONED_SCHEMAS = {"fct_daily_sales": FACT_SCHEMA}
 
@@ -96,7 +102,22 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _unfinished(self, name: str) -> str | None:
+        """Folder of the latest new state that was begun but is not in place, if any."""
+        record = None if name in APPEND_TABLES else read_parquet_or_none(self.spark, f"{self.root}/{REPLACING}/{name}/record")
+        if record is None:
+            return None
+        last = record.agg(F.max(F.struct("begun_at", "in_place", "folder")).alias("last")).first()["last"]
+        return last["folder"] if last and not last["in_place"] else None
+
+    def _record(self, name: str, folder: str, begun_at: dt.datetime, in_place: bool) -> None:
+        row = self.spark.createDataFrame([(folder, begun_at, in_place)], REPLACING_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(f"{self.root}/{REPLACING}/{name}/record")
+
     def _own(self, name: str) -> DataFrame | None:
+        unfinished = self._unfinished(name)
+        if unfinished:
+            return self.spark.read.parquet(unfinished)
         df = read_parquet_or_none(self.spark, self.path(name), PARTITIONED_SCHEMAS.get(name))
         if df is not None:
             df = df.drop(*[c for c in (FACT_PARTITION, LOAD_FOLDER) if c in df.columns])
@@ -160,22 +181,33 @@ class Warehouse:
         other month folders stay as they are. That needs the table to own its
         folder already and every rewritten month to keep a row; otherwise the
         whole table is rewritten."""
-        target = self.path(name)
-        # Cut the lineage first when the new state reads the table it replaces.
-        prefix = _path_part(target) + "/"
-        reads_target = any(_path_part(f).startswith(prefix) for f in df.inputFiles())
-        state = df.checkpoint(eager=True) if reads_target else df
-        if "sales_date" in state.columns and name.startswith("fct"):
-            laid_out = state.withColumn(FACT_PARTITION, F.date_format("sales_date", "yyyy-MM"))
-            writer = laid_out.write.partitionBy(FACT_PARTITION)
-            if rewrite_only is not None and self._own(name) is not None:
-                touched = laid_out.where(rewrite_only)
-                writer = touched.write.partitionBy(FACT_PARTITION).option("partitionOverwriteMode", "dynamic")
-            writer.mode("overwrite").parquet(target)
+        # Month folders of a table whose last replace died may be incomplete.
+        unfinished = self._unfinished(name)
+        only = None if unfinished or self._own(name) is None else rewrite_only
+        prefix = _path_part(self.path(name)) + "/"
+        if unfinished or any(_path_part(f).startswith(prefix) for f in df.inputFiles()):
+            begun_at, folder = dt.datetime.now(), f"{self.root}/{REPLACING}/{name}/{uuid.uuid4().hex}"
+            df.write.parquet(folder)
+            self._record(name, folder, begun_at, in_place=False)
+            self._rewrite(name, self.spark.read.parquet(folder), only)
+            self._record(name, folder, begun_at, in_place=True)
         else:
-            state.write.mode("overwrite").parquet(target)
+            self._rewrite(name, df, only)
         return self.read(name)
 
+    def _rewrite(self, name: str, state: DataFrame, rewrite_only: Column | None) -> None:
+        """Overwrite the table's folder, or the months of rows that ``rewrite_only`` holds for."""
+        if "sales_date" in state.columns and name.startswith("fct"):
+            rows = state.withColumn(FACT_PARTITION, F.date_format("sales_date", "yyyy-MM"))
+            if rewrite_only is not None:
+                rows = rows.where(rewrite_only)
+            writer = rows.write.partitionBy(FACT_PARTITION)
+            if rewrite_only is not None:
+                writer = writer.option("partitionOverwriteMode", "dynamic")
+            writer.mode("overwrite").parquet(self.path(name))
+        else:
+            state.write.mode("overwrite").parquet(self.path(name))
+
     @property
     def database(self) -> str:
         """Catalog database of this warehouse's table entries, named after its root."""
