@@ -218,6 +218,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
         judged = pairs.join(left, "a").join(right, "b").withColumn("near", similar(weights, docs.sparkSession, F.col("left"), F.col("right")))
         new = judged.where(F.col("near") >= similarity).select(F.col("roots.root").alias("a"), F.col("roots.other").alias("b")).checkpoint()
         if new.isEmpty():
+            if turn == 1:  # other leaders may still have links
+                continue
             break
         # What was connected before is one node by now.
         merged = connected(new).select("id", F.col("root").alias("parent")).checkpoint()
