@@ -28,15 +28,17 @@ from ordermill.llm.text import read_documents, slices
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 
-# Texts of similarity 0.8 share at least one of 16 bands of 4 samples in 99.98% of cases.
-BANDS = 16
+# Texts of similarity 0.8 share at least one of 16 bands of 4 samples in 99.98% of cases. There are as many
+# bands of weighted samples as of plain ones, as texts count as similar by either measure.
+WEIGHTED_BANDS = 16
+BANDS = 2 * WEIGHTED_BANDS
 BAND_SAMPLES = 4
 
 # Buckets that shingles are hashed to for counting the texts that have them.
 FREQUENCY_BUCKETS = 1 << 16
 
-# Up to so many pairs, the keys of the texts to compare are broadcast, so that no other text moves.
-BROADCAST_PAIRS = 500_000
+# Up to so many keys of texts to compare are broadcast, so that no other text moves.
+BROADCAST_TEXTS = 1_000_000
 
 # Random numbers that samples are drawn with, per table.
 _RANDOM_BITS = 16
@@ -81,12 +83,12 @@ def _random_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def band_hashes(found: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Hashes of the bands of each text, ``texts x BANDS``; ``starts`` has where each text's shingles begin."""
+    """Hashes of the bands of each text, ``texts x BANDS``, the weighted ones first; ``starts`` has where each text's shingles begin."""
     rates, costs, offsets = _random_tables()
     logs = np.log(weights).astype(np.float32)
     low, mask = np.uint64(_RANDOM_BITS), np.uint64((1 << _RANDOM_BITS) - 1)
     bands = np.zeros((len(starts), BANDS), dtype=np.uint64)
-    for k in range(BANDS * BAND_SAMPLES):
+    for k in range(WEIGHTED_BANDS * BAND_SAMPLES):
         drawn = mixed(found + np.uint64((k + 1) * 0xD1342543DE82EF95 % (1 << 64)))
         rate, cost, offset = rates[drawn & mask], costs[(drawn >> low) & mask], offsets[(drawn >> (low + low)) & mask]
         step = np.floor(logs / rate + offset)
@@ -96,6 +98,8 @@ def band_hashes(found: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> n
         cheapest = np.minimum.reduceat((price.view(np.uint32).astype(np.uint64) << np.uint64(32)) | sample, starts)
         band = k // BAND_SAMPLES
         bands[:, band] = mixed(bands[:, band] + (cheapest & np.uint64(0xFFFFFFFF)) + np.uint64(k + 1))
+        plain = band + WEIGHTED_BANDS
+        bands[:, plain] = mixed(bands[:, plain] + np.minimum.reduceat(drawn, starts) + np.uint64(~k % (1 << 64)))
     return bands
 
 
@@ -129,22 +133,44 @@ def sketches(docs: DataFrame, weights: np.ndarray, key: str = "doc_id", text: st
     return docs.select(F.col(key).alias("id"), sketch(F.col(text)).alias("s")).select("id", "s.*")
 
 
+def occurrences(texts: list[str], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every shingle of every text: a hash that also tells how many of its kind came before in the text,
+    its weight, whether it is the first of its kind, and its text's index."""
+    found, text_of = shingles(texts, SHINGLE_WORDS)
+    order = np.lexsort((found, text_of))
+    found, text_of = found[order], text_of[order]
+    first = np.concatenate([[True], (found[1:] != found[:-1]) | (text_of[1:] != text_of[:-1])])[: len(found)]
+    at = np.arange(len(found))
+    before = (at - np.maximum.accumulate(np.where(first, at, 0))).astype(np.uint64)
+    return np.where(first, found, mixed(found + before)), weights[(found % np.uint64(FREQUENCY_BUCKETS)).astype(np.int64)], first, text_of
+
+
+def similarities(lefts: list[str], rights: list[str], weights: np.ndarray) -> np.ndarray:
+    """Of each pair of texts, the Jaccard similarity of their shingles: weighted or plain, whichever is higher."""
+    found, heavy, first, text_of = occurrences([t for pair in zip(lefts, rights) for t in pair], weights)
+    pair = text_of // 2
+    order = np.lexsort((found, pair))
+    both = order[np.flatnonzero((found[order][1:] == found[order][:-1]) & (pair[order][1:] == pair[order][:-1]))]
+
+    def jaccard(values: np.ndarray) -> np.ndarray:
+        common = np.bincount(pair[both], values[both], len(lefts))
+        return common / np.maximum(np.bincount(pair, values, len(lefts)) - common, 1e-9)
+
+    return np.maximum(jaccard(heavy), jaccard(first.astype(np.float64)))
+
+
 def similar(weights: np.ndarray, spark: SparkSession, left: Column, right: Column) -> Column:
-    """Weighted Jaccard similarity of the shingles of two texts."""
+    """Similarity of two texts, as ``similarities`` has it."""
     shared = spark.sparkContext.broadcast(weights)
 
     @F.arrow_udf("double")
     def similarity(pairs: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for lefts, rights in pairs:
-            results = []
-            for a, b in zip(lefts, rights):
-                found, heavy, text_of = weighted_shingles([a.as_py() or "", b.as_py() or ""], shared.value)
-                order = np.argsort(found, kind="stable")
-                found, heavy = found[order], heavy[order]
-                both = np.flatnonzero(found[1:] == found[:-1])
-                common = np.minimum(heavy[both], heavy[both + 1]).sum()
-                results.append(common / (heavy.sum() - common) if len(found) else 0.0)
-            yield pa.array(results, pa.float64())
+            results, done = [np.zeros(0)], 0
+            for texts in slices(lefts, TEXT_AT_ONCE):
+                results.append(similarities(texts, [t or "" for t in rights.slice(done, len(texts)).to_pylist()], shared.value))
+                done += len(texts)
+            yield pa.array(np.concatenate(results), pa.float64())
 
     return similarity(left, right)
 
@@ -174,26 +200,35 @@ def _moved(df: DataFrame, column: str, parents: DataFrame) -> DataFrame:
     return df.join(table, F.col(column) == F.col("_node"), "left").withColumn(column, F.coalesce("_parent", column)).drop("_node", "_parent")
 
 
-def _candidates(members: DataFrame, turn: int) -> DataFrame:
+def _led_pairs(members: DataFrame, turn: int) -> DataFrame:
     """Pairs of texts in a bucket that aren't connected yet: each with the first and the last in a random order.
     In the first turn, each text has only the first of all leaders of its buckets."""
     rank = F.struct(F.xxhash64(F.lit(turn), "id").alias("rank"), "id", "root")
-    leaders = members.groupBy("band", "hash").agg(F.min(rank).alias("first"), F.max(rank).alias("last")).where("first.id <> last.id")
-    leaders = leaders.select("band", "hash", F.explode(F.array("first", "last")).alias("leader"))
-    met = members.join(leaders, ["band", "hash"]).where("root <> leader.root").select("id", "root", "leader")
+    leaders = members.groupBy("hash").agg(F.min(rank).alias("first"), F.max(rank).alias("last")).where("first.id <> last.id")
+    leaders = leaders.select("hash", F.explode(F.array("first", "last")).alias("leader"))
+    met = members.join(leaders, "hash").where("root <> leader.root").select("id", "root", "leader")
     if turn == 1:
         met = met.groupBy("id", "root").agg(F.min("leader").alias("leader"))
     return met.groupBy(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).agg(F.first(F.struct("root", F.col("leader.root").alias("other"))).alias("roots"))
 
 
-def _texts_of(pairs: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """One row of ``rows`` for each key in ``pairs``."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias(key)).distinct()
-    if pairs.count() <= BROADCAST_PAIRS:
+def _texts_of(ids: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """One row of ``rows`` for each key in ``ids``."""
+    needed = ids.select(F.col("id").alias(key)).distinct().checkpoint()
+    if needed.count() <= BROADCAST_TEXTS:
         needed = F.broadcast(needed)
     return rows.join(needed, key, "left_semi").dropDuplicates([key])
 
 
+def _links_of_pairs(pairs: DataFrame, rows: DataFrame, weights: np.ndarray, key: str, text: str, similarity: float) -> DataFrame:
+    """Roots ``a`` and ``b`` of the pairs whose texts are similar."""
+    texts = _texts_of(pairs.select(F.explode(F.array("a", "b")).alias("id")), rows, key)
+    left = texts.select(F.col(key).alias("a"), F.col(text).alias("left"))
+    right = texts.select(F.col(key).alias("b"), F.col(text).alias("right"))
+    judged = pairs.join(left, "a").join(right, "b").withColumn("near", similar(weights, rows.sparkSession, F.col("left"), F.col("right")))
+    return judged.where(F.col("near") >= similarity).select(F.col("roots.root").alias("a"), F.col("roots.other").alias("b"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """One row per distinct non-NULL key: ``key`` and ``class_id``, the lowest key among the texts that it is
     connected to by links of at least ``similarity``.
@@ -205,18 +240,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     sketched = sketches(rows, weights, key, text).checkpoint()
     worded = sketched.where("low IS NOT NULL")
     copies = worded.groupBy("low", "high").agg(F.min("id").alias("rep"), F.first("bands").alias("bands")).checkpoint()
-    buckets = copies.select(F.col("rep").alias("id"), F.posexplode("bands").alias("band", "hash"))
-    shared = buckets.groupBy("band", "hash").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    buckets = buckets.join(shared, ["band", "hash"], "left_semi").checkpoint()
-    members, roots, turn = buckets.withColumn("root", F.col("id")), copies.select(F.col("rep").alias("id"), F.col("rep").alias("root")), 0
+    buckets = copies.select(F.col("rep").alias("id"), F.explode("bands").alias("hash"))
+    shared = buckets.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    members = buckets.join(shared, "hash", "left_semi").withColumn("root", F.col("id")).checkpoint()
+    roots = copies.select(F.col("rep").alias("id"), F.col("rep").alias("root"))
+    judging = (rows, weights, key, text, similarity)
+    turn = 0
     while True:
         turn += 1
-        pairs = _candidates(members, turn).checkpoint()
-        texts = _texts_of(pairs, rows, key)
-        left = texts.select(F.col(key).alias("a"), F.col(text).alias("left"))
-        right = texts.select(F.col(key).alias("b"), F.col(text).alias("right"))
-        judged = pairs.join(left, "a").join(right, "b").withColumn("near", similar(weights, docs.sparkSession, F.col("left"), F.col("right")))
-        new = judged.where(F.col("near") >= similarity).select(F.col("roots.root").alias("a"), F.col("roots.other").alias("b")).checkpoint()
+        new = _links_of_pairs(_led_pairs(members, turn).checkpoint(), *judging).checkpoint()
         if new.isEmpty():
             if turn == 1:  # other leaders may still have links
                 continue

@@ -126,6 +126,15 @@ def test_near_duplicates(spark, odd_docs, no_docs):
     assert neardup.near_duplicates(no_docs).count() == 0
 
 
+def test_an_edited_copy_of_a_common_text_is_near(spark):
+    # Made-up words. The text is common, so what the edit changes weighs much more than what stays.
+    words = [f"w{i}" for i in range(60)]
+    edited = " ".join([*words[:30], "edit", *words[31:]])
+    texts = [" ".join(words)] * 100 + [edited] + [" ".join(f"x{i}y{j}" for j in range(60)) for i in range(100)]
+    classes = by_id(neardup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")), "class_id")
+    assert classes[100] == 0 and len(set(classes.values())) == 101
+
+
 def test_connected(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)]
     roots = {r["id"]: r["root"] for r in neardup.connected(spark.createDataFrame(links, "a long, b long")).collect()}
