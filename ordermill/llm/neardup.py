@@ -5,11 +5,10 @@ texts have them. Samples drawn from them in a consistent way agree between two t
 often as their weighted Jaccard similarity says. Samples are joined into bands; texts
 that share a band are candidates, and each link is verified on the texts themselves.
 
-Exact copies are one text from the start. In a bucket of texts with a band in common,
-only two leaders meet all others, so work grows with the bucket, not with its
-square. In the first round each text meets just one leader of all its buckets, which
-connects most copies at the price of one comparison each. Rounds with other leaders follow,
-between texts that aren't connected yet, until a round finds no new link.
+Exact copies are one text from the start. At first, the texts of a bucket, which have a
+band in common, meet only its leaders, which connects most copies at the price of a
+comparison or two each. Then all texts of a bucket that aren't connected yet meet each
+other: small buckets as pairs, large ones in blocks that are compared as matrices.
 """
 
 from __future__ import annotations
@@ -34,6 +33,16 @@ WEIGHTED_BANDS = 16
 BANDS = 2 * WEIGHTED_BANDS
 BAND_SAMPLES = 4
 
+# Rounds in which texts meet leaders only; they save comparisons later.
+LEADER_ROUNDS = 2
+
+# Buckets of up to so many texts are compared in pairs, larger ones in blocks of about BLOCK_TEXTS.
+PAIRED_TEXTS = 32
+BLOCK_TEXTS = 1000
+
+# Shingles that are laid out as columns of a matrix at once.
+BLOCK_COLUMNS = 2048
+
 # Buckets that shingles are hashed to for counting the texts that have them.
 FREQUENCY_BUCKETS = 1 << 16
 
@@ -159,6 +168,51 @@ def similarities(lefts: list[str], rights: list[str], weights: np.ndarray) -> np
     return np.maximum(jaccard(heavy), jaccard(first.astype(np.float64)))
 
 
+def all_similarities(lefts: list[str], rights: list[str] | None, weights: np.ndarray) -> np.ndarray:
+    """``similarities`` of each left text with each right one, or with each left one if ``rights`` is None."""
+    found, heavy, first, text_of = occurrences([*lefts, *(rights or [])], weights)
+    n, texts = len(lefts), len(lefts) + len(rights or [])
+    right = slice(0, n) if rights is None else slice(n, texts)
+    _, at, column = np.unique(found, return_index=True, return_inverse=True)
+    on_left = np.bincount(column[text_of < n], minlength=len(at))
+    # Only shingles that two texts can share become columns.
+    shared = on_left > 1 if rights is None else (on_left > 0) & (np.bincount(column, minlength=len(at)) > on_left)
+    number, at = np.cumsum(shared) - 1, at[shared]
+    entries = np.flatnonzero(shared[column])
+    entries = entries[np.argsort(column[entries], kind="stable")]
+    places = number[column[entries]]
+    common = np.zeros((2, n, texts - right.start if rights is not None else n))
+    for start in range(0, len(at), BLOCK_COLUMNS):
+        own = slice(*np.searchsorted(places, [start, start + BLOCK_COLUMNS]))
+        here = at[start : start + BLOCK_COLUMNS]
+        cells = np.zeros((texts, len(here)), dtype=np.float32)
+        cells[text_of[entries[own]], places[own] - start] = 1
+        for k, values in enumerate((heavy, first)):
+            common[k] += (cells[:n] * values[here].astype(np.float32)) @ cells[right].T
+    best = np.zeros(common.shape[1:])
+    for both, values in zip(common, (heavy, first)):
+        sizes = np.bincount(text_of, values, texts)
+        best = np.maximum(best, both / np.maximum(sizes[:n, None] + sizes[None, right] - both, 1e-9))
+    return best
+
+
+def spanning(links: np.ndarray) -> np.ndarray:
+    """As few rows of ``links``, pairs of small numbers, as connect what all of them connect."""
+    parents, kept = list(range(links.max(initial=-1) + 1)), []
+
+    def top(node: int) -> int:
+        while parents[node] != node:
+            parents[node] = node = parents[parents[node]]
+        return node
+
+    for i, (a, b) in enumerate(links.tolist()):
+        a, b = top(a), top(b)
+        if a != b:
+            parents[a] = b
+            kept.append(i)
+    return links[kept]
+
+
 def similar(weights: np.ndarray, spark: SparkSession, left: Column, right: Column) -> Column:
     """Similarity of two texts, as ``similarities`` has it."""
     shared = spark.sparkContext.broadcast(weights)
@@ -212,6 +266,23 @@ def _led_pairs(members: DataFrame, turn: int) -> DataFrame:
     return met.groupBy(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b")).agg(F.first(F.struct("root", F.col("leader.root").alias("other"))).alias("roots"))
 
 
+def _open_buckets(members: DataFrame) -> DataFrame:
+    """Members of buckets that aren't connected as a whole, with the bucket's most common root ``main``,
+    how many texts have it, and how many have others."""
+    roots = members.groupBy("hash", "root").agg(F.count("*").alias("n"))
+    sizes = roots.groupBy("hash").agg(F.max(F.struct("n", "root")).alias("top"), F.sum("n").alias("n")).where("n > top.n")
+    return members.join(sizes.select("hash", F.col("top.root").alias("main"), F.col("top.n").alias("n_main"), (F.col("n") - F.col("top.n")).alias("n_others")), "hash")
+
+
+def _all_pairs(members: DataFrame) -> DataFrame:
+    """All pairs of texts in a bucket that aren't connected yet."""
+    left = members.where("root <> main").select("hash", "id", "root")
+    right = members.select("hash", F.col("id").alias("other_id"), F.col("root").alias("other"), (F.col("root") == F.col("main")).alias("is_main"))
+    met = left.join(right, "hash").where("root <> other AND (is_main OR id < other_id)")
+    ordered = F.when(F.col("id") < F.col("other_id"), F.struct("root", "other")).otherwise(F.struct(F.col("other").alias("root"), F.col("root").alias("other")))
+    return met.groupBy(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).agg(F.first(ordered).alias("roots"))
+
+
 def _texts_of(ids: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """One row of ``rows`` for each key in ``ids``."""
     needed = ids.select(F.col("id").alias(key)).distinct().checkpoint()
@@ -229,6 +300,36 @@ def _links_of_pairs(pairs: DataFrame, rows: DataFrame, weights: np.ndarray, key:
     return judged.where(F.col("near") >= similarity).select(F.col("roots.root").alias("a"), F.col("roots.other").alias("b"))
 
 
+def _links_of_blocks(members: DataFrame, rows: DataFrame, weights: np.ndarray, key: str, text: str, similarity: float) -> DataFrame:
+    """Roots ``a`` and ``b`` of texts that are similar, among all texts of a bucket that aren't connected yet.
+
+    Blocks hold texts of the main root or of others. Each block of others meets every block."""
+    shared = rows.sparkSession.sparkContext.broadcast(weights)
+    blocks = lambda n: F.ceil(F.col(n) / BLOCK_TEXTS)
+    is_main, dealt = F.col("root") == F.col("main"), F.xxhash64("id")
+    block = F.when(is_main, blocks("n_others") + F.pmod(dealt, blocks("n_main"))).otherwise(F.pmod(dealt, blocks("n_others")))
+    met = F.sequence(F.lit(0).cast("bigint"), F.when(is_main, blocks("n_others")).otherwise(blocks("n_others") + blocks("n_main")) - 1)
+    cells = members.withColumn("block", block).withColumn("met", F.explode(met))
+    cells = cells.select("hash", "id", "root", "block", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"))
+    texts = _texts_of(members, rows, key).select(F.col(key).alias("id"), F.col(text).alias("text"))
+
+    def compare(cell: pa.Table) -> pa.Table:
+        low, high = cell.column("low")[0].as_py(), cell.column("high")[0].as_py()
+        block, held = cell.column("block").to_numpy(), [t or "" for t in cell.column("text").to_pylist()]
+        roots = cell.column("root").combine_chunks().dictionary_encode()
+        number = roots.indices.to_numpy()
+        left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        links = np.zeros((0, 2), dtype=np.int64)
+        if len(left) and len(right):
+            near = all_similarities([held[i] for i in left], None if low == high else [held[i] for i in right], shared.value) >= similarity
+            a, b = np.nonzero(near & (number[left][:, None] != number[right]))
+            links = spanning(np.stack([number[left[a]], number[right[b]]], axis=1))
+        return pa.table({"a": roots.dictionary.take(pa.array(links[:, 0])), "b": roots.dictionary.take(pa.array(links[:, 1]))})
+
+    kind = rows.schema[key].dataType.simpleString()
+    return cells.join(texts, "id").groupBy("hash", "low", "high").applyInArrow(compare, f"a {kind}, b {kind}")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """One row per distinct non-NULL key: ``key`` and ``class_id``, the lowest key among the texts that it is
     connected to by links of at least ``similarity``.
@@ -245,17 +346,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     members = buckets.join(shared, "hash", "left_semi").withColumn("root", F.col("id")).checkpoint()
     roots = copies.select(F.col("rep").alias("id"), F.col("rep").alias("root"))
     judging = (rows, weights, key, text, similarity)
-    turn = 0
-    while True:
-        turn += 1
-        new = _links_of_pairs(_led_pairs(members, turn).checkpoint(), *judging).checkpoint()
-        if new.isEmpty():
-            if turn == 1:  # other leaders may still have links
-                continue
-            break
+    for turn in range(1, LEADER_ROUNDS + 2):
+        if turn <= LEADER_ROUNDS:
+            new = _links_of_pairs(_led_pairs(members, turn).checkpoint(), *judging)
+        else:
+            still_open = _open_buckets(members).checkpoint()
+            is_small = F.col("n_main") + F.col("n_others") <= PAIRED_TEXTS
+            new = _links_of_pairs(_all_pairs(still_open.where(is_small)).checkpoint(), *judging).union(_links_of_blocks(still_open.where(~is_small), *judging))
         # What was connected before is one node by now.
-        merged = connected(new).select("id", F.col("root").alias("parent")).checkpoint()
-        roots, members = _moved(roots, "root", merged), _moved(members, "root", merged).checkpoint()
+        merged = connected(new.checkpoint()).select("id", F.col("root").alias("parent")).checkpoint()
+        roots = _moved(roots, "root", merged)
+        if turn <= LEADER_ROUNDS:
+            members = _moved(members, "root", merged).checkpoint()
     named = copies.join(roots, copies["rep"] == roots["id"]).select("low", "high", "rep", "root")
     classes = named.groupBy("root").agg(F.min("rep").alias("class_id"))
     named = named.join(classes, "root").select("low", "high", "class_id")

@@ -135,6 +135,14 @@ def test_an_edited_copy_of_a_common_text_is_near(spark):
     assert classes[100] == 0 and len(set(classes.values())) == 101
 
 
+def test_every_pair_in_a_large_bucket_is_found(spark):
+    # Made-up texts that share a template. Only the two texts of a pair are similar enough.
+    template = [f"t{i}" for i in range(156)]
+    own = lambda i: [f"p{i // 2}q{j}" for j in range(7)] + [f"d{i}e{j}" for j in range(17)]
+    docs = spark.createDataFrame([(i, " ".join(template + own(i))) for i in range(600)], "doc_id long, text string")
+    assert by_id(neardup.near_duplicates(docs), "class_id") == {i: i // 2 * 2 for i in range(600)}
+
+
 def test_connected(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)]
     roots = {r["id"]: r["root"] for r in neardup.connected(spark.createDataFrame(links, "a long, b long")).collect()}
