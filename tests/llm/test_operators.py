@@ -83,6 +83,13 @@ def test_fingerprints_recover_differences(spark):
         assert sorted(r["d"]) == sorted(set(r["a"]) ^ set(r["b"]))
 
 
+def test_an_edit_within_a_line_leaves_its_other_sentences_alike(spark):
+    line = [f"This is sentence {i}." for i in range(20)]
+    texts = spark.createDataFrame([(" ".join(line), " ".join(line[:10]) + " All else is new.")], "a string, b string")
+    alike = fingerprints.likeness(*[fingerprints.paragraph_digests(F.col(c)) for c in "ab"])
+    assert texts.select(alike.alias("l")).first()["l"] == pytest.approx(10 / 21)
+
+
 def test_successor_wraps_around(spark):
     docs = spark.createDataFrame([(i * i, str(i)) for i in range(50)], "doc_id long, text string")
     assert by_id(fingerprints.with_successor(docs), "next_text") == {i * i: str((i + 1) % 50) for i in range(50)}
