@@ -33,10 +33,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them, to the nearest whole number."""
-    taken = mixing.mix(docs.select("doc_id", "source", "text")).where("taken > 0")
-    copies = taken.select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")).where("copies > 0")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    """Documents as often as the mix takes them, to the nearest whole number.
+
+    Rows are told apart by their place in the files that ``docs`` is read from, as keys can be NULL or repeat."""
+    docs, place = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")), ["_file", "_row"]
+    taken = mixing.mix(docs.select("doc_id", "source", "text", *place)).where("taken > 0")
+    copies = taken.select(*place, F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")).where("copies > 0")
+    return docs.join(copies, place).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop(*place, "copies", "copy")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ordermill.llm import bpe, fingerprints, language, mixing, neardup, pitman_yor, quality, secrets, toxicity, urls
 from ordermill.llm.columns import running_total
 
@@ -106,6 +107,14 @@ def test_mix(spark, odd_docs, no_docs):
     assert mixing.mix(odd_docs).count() == odd_docs.count() and mixing.mix(no_docs).count() == 0
 
 
+def test_the_pipeline_mixes_documents_without_a_key(spark, scratch):
+    # Made-up texts of one source, so the mix takes each of them once.
+    texts = [f"text{i} " * 50 for i in range(40)]
+    spark.createDataFrame([(i if i < 10 else None, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string").write.parquet(f"{scratch}/docs")
+    mixed = corpus_pipeline.mix_sources(spark, spark.read.parquet(f"{scratch}/docs"), scratch)
+    assert mixed.columns == ["doc_id", "text", "source"] and sorted(r["text"] for r in mixed.collect()) == sorted(texts)
+
+
 def test_highest_quotients(spark):
     claims = [(1, 53.0), (2, 24.0), (3, 23.0), (4, 0.0)]
     quotas = Counter()
