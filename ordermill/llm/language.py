@@ -98,18 +98,22 @@ def predict(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
     return best_language(text)
 
 
+def has_letter(text: Column) -> Column:
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def identify(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """``df`` with ``lang_pred`` and ``score`` (0 to 1).
 
     Texts that are NULL or hold no letter get ``und`` with score 0, as does every
     text when the model knows no language. Columns of ``df`` named like the two
     results are replaced; rows that repeat are each scored."""
-    has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+    lettered = has_letter(F.col(text))
     if not model.languages:
         return with_results(df, {"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     found = predict(df.sparkSession, model, F.col(text))
     return with_results(
-        df, {"lang_pred": F.when(has_letter, found["lang"]).otherwise(UNDETERMINED), "score": F.when(has_letter, found["score"]).otherwise(0.0)}
+        df, {"lang_pred": F.when(lettered, found["lang"]).otherwise(UNDETERMINED), "score": F.when(lettered, found["score"]).otherwise(0.0)}
     )
 
 
@@ -127,7 +131,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def determined(df: DataFrame, min_score: float = 0.5) -> DataFrame:
     """The rows of ``df`` whose text is in a language that can be told: those that are
-    undetermined, or split between languages, go. Columns stay as they are."""
+    undetermined, or split between languages, go. If no row names its language, none can be
+    learnt, and every text with a letter stays. Columns stay as they are."""
     model = train(df)
+    if not model.languages:
+        return df.where(has_letter(F.col("text")))
     judged = identify(df.select(F.struct("*").alias("row"), F.col("text")), model)
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")

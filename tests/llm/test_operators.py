@@ -33,6 +33,11 @@ def test_language(spark, odd_docs, no_docs):
     assert language.identify(odd_docs, language.train(no_docs)).where("lang_pred <> 'und'").count() == 0
 
 
+def test_texts_stay_if_no_language_can_be_learnt(odd_docs):
+    kept = language.determined(odd_docs.withColumn("lang", F.lit(None).cast("string")))
+    assert kept.columns == odd_docs.columns and {r["doc_id"] for r in kept.collect()} == {3, 4, 5, 6, 8}
+
+
 def test_chunked_encoding_equals_the_whole_and_decodes_again(odd_docs):
     from tokenizers import Tokenizer
 
