@@ -1,4 +1,4 @@
-"""Command line: ``python -m ordermill nightly TABLES_DIR WAREHOUSE [--as-of DATE]``.
+"""Command line: ``python -m ordermill nightly TABLES_DIR WAREHOUSE [--as-of DATE] [--full-refresh] [--late-days N]``.
 
 Runs the nightly run over the stored tables in TABLES_DIR (read only) into
 the warehouse folder WAREHOUSE, prints the ten most recent days of sales and
@@ -27,6 +27,8 @@ def main(argv: list[str] | None = None) -> int:
     nightly.add_argument("tables_dir")
     nightly.add_argument("warehouse")
     nightly.add_argument("--as-of", type=dt.date.fromisoformat, default=None)
+    nightly.add_argument("--full-refresh", action="store_true", help="rebuild the daily fact from every stored line")
+    nightly.add_argument("--late-days", type=int, default=2, help="days before the fact's latest day that are recomputed")
     args = parser.parse_args(argv)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
     spark = SparkSession.builder.appName("ordermill-nightly").getOrCreate()
@@ -37,7 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     feed = read_table(spark, args.tables_dir, "order_feed")
     batches = read_table(spark, args.tables_dir, "feed_batches")
     try:
-        nightly_run(spark, feed, batches, warehouse, as_of, fail_on_check=True).show()
+        nightly_run(spark, feed, batches, warehouse, as_of, late_arriving_days=args.late_days, full_refresh=args.full_refresh).show()
     except QualityCheckFailed as e:
         warehouse.read("quality_report").show()
         logging.error("%s", e)

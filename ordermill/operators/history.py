@@ -56,21 +56,34 @@ def scd2_merge(history: DataFrame, source: DataFrame) -> DataFrame:
     Replaying the same source changes nothing.
     """
     history = history.select(*HISTORY_COLUMNS)
-    closed = history.where(F.col("valid_to").isNotNull())
-    current = history.where(F.col("valid_to").isNull())
-    latest_open = current.groupBy("customer_id").agg(F.max("valid_from").alias("_open_from"))
-    src = source.select("customer_id", "country", "status", "updated_at")
-    judged = src.join(latest_open, "customer_id", "left")
-    newer = judged.where(F.col("_open_from").isNull() | (F.col("updated_at") > F.col("_open_from")))
-    closes = newer.where(F.col("_open_from").isNotNull()).select("customer_id", F.col("updated_at").alias("_close_at"))
-    reclosed = current.join(closes, "customer_id", "left").select(
-        *[
-            F.coalesce(F.col("_close_at"), F.col("valid_to")).alias("valid_to") if c == "valid_to" else F.col(c)
-            for c in HISTORY_COLUMNS
-        ]
-    )
-    added = open_versions(newer.select("customer_id", "country", "status", "updated_at"))
-    return closed.unionByName(reclosed).unionByName(added)
+    stored = history.where(F.col("valid_to").isNull()).withColumn("_is_new", F.lit(False))
+    rows = stored.unionByName(open_versions(source).withColumn("_is_new", F.lit(True)))
+    # A customer's open versions and its one source row meet in a window, so the source is computed once.
+    customer = Window.partitionBy("customer_id")
+    open_from = F.max(F.when(~F.col("_is_new"), F.col("valid_from"))).over(customer)
+    news_at = F.max(F.when(F.col("_is_new"), F.col("updated_at"))).over(customer)
+    judged = rows.withColumn("_newer", F.coalesce(news_at > open_from, open_from.isNull())).withColumn("_news_at", news_at)
+    kept = judged.where(~F.col("_is_new") | F.col("_newer"))
+    closing = ~F.col("_is_new") & F.col("_newer")
+    merged = kept.withColumn("valid_to", F.when(closing, F.col("_news_at"))).select(*HISTORY_COLUMNS)
+    return history.where(F.col("valid_to").isNotNull()).unionByName(merged)
+
+
+def rebuild_history(src: DataFrame) -> DataFrame:
+    """The whole history from all order lines of every status: a version per
+    customer and distinct updated_at, valid until the next one.
+
+    Of lines that share both, the greatest country, then status, counts. A
+    customer's versions are split by day, so one with very many is spread over
+    as many tasks; the day's last version ends where the next day with any begins."""
+    known = src.where(F.col("customer_id").isNotNull())
+    versions = keep_greatest(known, ["customer_id", "updated_at"], ["country", "status"])
+    day = F.col("updated_at").cast("date")
+    days = versions.groupBy("customer_id", day.alias("_day")).agg(F.min("updated_at").alias("_first"))
+    days = days.withColumn("_next_day", F.lead("_first").over(Window.partitionBy("customer_id").orderBy("_day"))).drop("_first")
+    following = F.lead("updated_at").over(Window.partitionBy("customer_id", "_day").orderBy("updated_at"))
+    dated = open_versions(versions).drop("valid_to").withColumn("_day", day).withColumn("_next", following)
+    return dated.join(days, ["customer_id", "_day"]).withColumn("valid_to", F.coalesce("_next", "_next_day")).select(*HISTORY_COLUMNS)
 
 
 def dim_customer(history: DataFrame) -> DataFrame:

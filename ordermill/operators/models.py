@@ -12,16 +12,22 @@ from ordermill.schema import LINE_AMOUNT_TYPE, ORDER_COLUMNS, ORDER_TYPES, REVEN
 LINE_AMOUNT_BOUND = 10**12
 
 
-def src_orders(raw: DataFrame) -> DataFrame:
+def src_orders(raw: DataFrame, *more: str) -> DataFrame:
     """The eleven columns in their declared types, text cut to its declared
-    length in characters. Repeats are kept."""
+    length in characters, and ``more`` columns as they are. Repeats are kept."""
     cols = []
     for c in ORDER_COLUMNS:
         col = F.col(c).cast(ORDER_TYPES[c])
         if c in TEXT_LIMITS:
             col = cut_to_length(col, TEXT_LIMITS[c])
         cols.append(col.alias(c))
-    return raw.select(*cols)
+    return raw.select(*cols, *more)
+
+
+def staging_expressions() -> list[str]:
+    """``src_orders`` as SQL expressions, for a view of stored lines."""
+    cut = lambda c: f"substring({c}, 1, {TEXT_LIMITS[c]})" if c in TEXT_LIMITS else c
+    return [f"CAST({cut(c)} AS {ORDER_TYPES[c].simpleString()}) AS {c}" for c in ORDER_COLUMNS]
 
 
 def is_completed(col: str = "status") -> Column:

@@ -34,6 +34,12 @@ def merged_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.replace("customer_snapshot", merged)
 
 
+def rebuilt_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replaces the customer history of a run warehouse with one built from every stored line, and returns it."""
+    lines = src_orders(read_table(spark, tables_dir, "raw_orders"))
+    return seeded_warehouse(spark, tables_dir).replace("customer_snapshot", history.rebuild_history(lines))
+
+
 def customer_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuilds the dim_customer table of a run warehouse, with descriptions."""
     wh = seeded_warehouse(spark, tables_dir)

@@ -64,3 +64,15 @@ opens AS (SELECT customer_id, count(*) FILTER (WHERE valid_to IS NULL) AS open_v
 SELECT o.customer_id, CAST(o.open_versions AS BIGINT) AS open_versions, CAST(coalesce(p.n, 0) AS BIGINT) AS overlapping_pairs
 FROM opens o LEFT JOIN pairs p USING (customer_id)
 WHERE o.open_versions > 1 OR coalesce(p.n, 0) > 0"""
+
+REBUILT_HISTORY = f"""
+WITH versions AS (
+  SELECT * FROM (
+    SELECT customer_id, substring(country, 1, 64) AS country, substring(status, 1, 16) AS status, updated_at,
+           row_number() OVER (PARTITION BY customer_id, updated_at
+                              ORDER BY substring(country, 1, 64) DESC NULLS LAST, substring(status, 1, 16) DESC NULLS LAST) AS nth
+    FROM raw_orders WHERE customer_id IS NOT NULL) WHERE nth = 1
+)
+SELECT customer_id, country, status, updated_at, {VERSION_ID} AS version_id, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY customer_id ORDER BY updated_at) AS valid_to
+FROM versions"""

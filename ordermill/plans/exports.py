@@ -6,8 +6,9 @@ folder and return what they read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordermill.plans.tables import read_table, run_root, table_path
 from ordermill.sources.csv import read_csv, write_csv
@@ -36,10 +37,9 @@ def lines_with_copies(spark: SparkSession, tables_dir: str, fraction: float = 0.
     return inject_duplicates(file_positions(raw), fraction, seed)
 
 
-def generated_lines(spark: SparkSession, tables_dir: str, days: int = 60, seed: int = 42) -> DataFrame:
-    """As many generated lines as there are stored lines, ending at the latest
-    stored version time, with the stored country and currency list."""
-    raw = read_table(spark, tables_dir, "raw_orders")
-    stats = raw.agg(F.count("*").alias("n"), F.max("updated_at").alias("end")).first()
-    end = stats["end"].replace(microsecond=0)
-    return synthetic_orders(spark, read_table(spark, tables_dir, "country_currency"), stats["n"], days, seed, end)
+def generated_lines(
+    spark: SparkSession, tables_dir: str, n_rows: int = 5000, days: int = 60, seed: int = 42, end: dt.datetime | None = None
+) -> DataFrame:
+    """Generated lines with the stored country and currency list; they end at the start of today unless ``end`` is given."""
+    end = end or dt.datetime.combine(dt.date.today(), dt.time())
+    return synthetic_orders(spark, read_table(spark, tables_dir, "country_currency"), n_rows, days, seed, end)

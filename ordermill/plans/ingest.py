@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from ordermill.operators.cleaning import clean_orders, removal_reasons
 from ordermill.operators.contract import file_outcomes, to_stored_types
 from ordermill.schema import ORDER_COLUMNS, ORDER_SCHEMA, PARSED_SCHEMA
+from ordermill.sources.fallback import landed_or_generated
 from ordermill.sources.feed import join_per_file, missing_columns, parse_feed
 from ordermill.sources.warehouse import LOAD_LOG_SCHEMA, Warehouse
 
@@ -178,3 +179,10 @@ def appended_rows(warehouse: Warehouse) -> DataFrame:
     committed = log_rows.select("run_id", "batch_id").distinct()
     kept = join_per_file(staged, committed, "left_semi", on=["run_id", "batch_id"])
     return to_stored_types(kept).select("batch_id", *ORDER_COLUMNS)
+
+
+def ingest_csv_folder(spark: SparkSession, path: str, warehouse: Warehouse, country_currency: DataFrame) -> DataFrame:
+    """Load the headered CSV files under ``path`` into ``raw_orders`` and return
+    the appended rows; a synthetic batch if the folder does not exist."""
+    feed, batches = landed_or_generated(spark, path, country_currency)
+    return ingest(spark, feed, batches, warehouse)

@@ -22,32 +22,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.incremental import FLOOR_DATE, align_to_schema, delete_insert, high_water_mark_value
+from ordermill.operators.incremental import align_to_schema, delete_insert
 from ordermill.operators.models import daily_sales, is_completed, sales_day
 from ordermill.schema import FACT_SCHEMA, ORDER_COLUMNS
+from ordermill.sources.feed import join_per_file
 
 STORED = -1  # batch id standing for the lines held before the first file
 
 
 def file_cutoffs(
-    high_water_mark: dt.date,
+    high_water_mark: dt.date | None,
     stored_latest: dt.date | None,
     files: Sequence[tuple[int, dt.date | None]],
     late_arriving_days: int = 2,
 ) -> dict[int, dt.date]:
     """Cutoff in effect when each file's update runs. ``files`` holds, in
-    arrival order, each accepted file's id and its latest completed order day."""
+    arrival order, each accepted file's id and its latest completed order day.
+    While the fact has no day, its cutoff is the first of all days."""
     lag = dt.timedelta(days=late_arriving_days)
     cutoffs: dict[int, dt.date] = {}
     mark = high_water_mark
     latest = stored_latest
     for batch_id, file_latest in files:
-        cutoffs[batch_id] = mark - lag
+        cutoffs[batch_id] = mark - lag if mark else dt.date.min
         # The update after this file sees the stored lines and every file so far.
         if file_latest is not None:
             latest = file_latest if latest is None else max(latest, file_latest)
         if latest is not None:
-            mark = max(mark, latest)
+            mark = max(mark, latest) if mark else latest
     return cutoffs
 
 
@@ -72,12 +74,12 @@ def replay_incremental_runs(
         for r in appended.groupBy("batch_id").agg(F.max(completed_day).alias("latest")).collect()
     }
     stored_latest = stored_lines.agg(F.max(completed_day).alias("latest")).first()["latest"]
-    hwm = high_water_mark_value(stored_fact) if stored_fact is not None else FLOOR_DATE
+    hwm = fact.agg(F.max("sales_date")).first()[0]
     cutoffs = file_cutoffs(hwm, stored_latest, [(b, latest_by_file.get(b)) for b in file_order], late_arriving_days)
     cutoffs[STORED] = cutoffs[file_order[0]]
     lines = stored_lines.select(F.lit(STORED).cast("bigint").alias("batch_id"), *ORDER_COLUMNS).unionByName(
         appended.select("batch_id", *ORDER_COLUMNS)
     )
-    cutoff_of = F.create_map(*[x for b, c in cutoffs.items() for x in (F.lit(b).cast("bigint"), F.lit(c))])
-    kept = lines.where(is_completed() & (sales_day() >= cutoff_of[F.col("batch_id")]))
+    table = stored_lines.sparkSession.createDataFrame(list(cutoffs.items()), "batch_id bigint, cutoff date")
+    kept = join_per_file(lines.where(is_completed()), table, files=len(cutoffs)).where(sales_day() >= F.col("cutoff"))
     return delete_insert(fact, daily_sales(kept))

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators import incremental, reports
+from ordermill.operators.history import customer_attributes
 from ordermill.operators.models import src_orders
 from ordermill.plans import ingest as ingest_job
 from ordermill.plans import marts
+from ordermill.plans.enriched import append_enriched
 from ordermill.operators.sequential import history_file_by_file
 from ordermill.plans.replay import replay_incremental_runs
 from ordermill.plans.tables import read_table, run_date, seeded_warehouse
@@ -55,12 +57,79 @@ def marts_report(spark: SparkSession, tables_dir: str, as_of: dt.date | None = N
 
 
 def nightly_latest_days(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
-    """The whole nightly run; returns the ten most recent fact days."""
+    """The whole nightly run; returns the ten most recent fact days. How the run
+    ended stands in its warehouse's ``run_status``."""
     as_of = as_of or run_date(spark, tables_dir)
     feed, batches = _feed(spark, tables_dir)
     return marts.nightly_run(spark, feed, batches, seeded_warehouse(spark, tables_dir), as_of, fail_on_check=False)
 
 
+def nightly_refreshed_fact(
+    spark: SparkSession, tables_dir: str, as_of: dt.date | None = None, full_refresh: bool = True, late_arriving_days: int = 2
+) -> DataFrame:
+    """The whole nightly run with the fact rebuilt from every stored line, or
+    from ``late_arriving_days`` before its latest day on; returns the new fact."""
+    as_of = as_of or run_date(spark, tables_dir)
+    feed, batches = _feed(spark, tables_dir)
+    warehouse = seeded_warehouse(spark, tables_dir)
+    return marts.nightly_fact(spark, feed, batches, warehouse, as_of, late_arriving_days, full_refresh, fail_on_check=False)
+
+
+def enriched_after_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingests every landed file after the stored lines were enriched, then
+    appends only the completed lines of the new loads."""
+    feed, batches = _feed(spark, tables_dir)
+    warehouse = seeded_warehouse(spark, tables_dir)
+    append_enriched(warehouse)
+    ingest_job.ingest(spark, feed, batches, warehouse)
+    return append_enriched(warehouse)
+
+
+def staging_view_after_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publishes the staged lines as a lasting view, ingests every landed file,
+    and reads the view by name from another session."""
+    feed, batches = _feed(spark, tables_dir)
+    warehouse = seeded_warehouse(spark, tables_dir)
+    view = marts.publish_staging(warehouse)
+    ingest_job.ingest(spark, feed, batches, warehouse)
+    return spark.newSession().table(view)
+
+
+def attributes_of_new_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest country and status per customer from the landed files' lines
+    alone: the source of the next history merge, if the last one saw all stored lines."""
+    appended, _ = _accepted(spark, tables_dir)
+    return customer_attributes(src_orders(appended))
+
+
+def refreshed_touched_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingests every landed file, then recomputes exactly the fact days that new
+    completed lines fall on, and rewrites only their months."""
+    feed, batches = _feed(spark, tables_dir)
+    warehouse = seeded_warehouse(spark, tables_dir)
+    warehouse.replace("fct_daily_sales", incremental.align_to_schema(warehouse.read("fct_daily_sales"), FACT_SCHEMA))
+    new = ingest_job.ingest(spark, feed, batches, warehouse)
+    return marts.refresh_touched_days(warehouse, src_orders(new))
+
+
+def released_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact, with the number of history rows, at three moments: after a run
+    that stopped before it published its tables, after a whole run, and after going back."""
+    warehouse = seeded_warehouse(spark, tables_dir)
+    marts.next_marts(spark, warehouse)
+
+    def moment(state: str) -> DataFrame:
+        fact, history = warehouse.read("fct_daily_sales"), warehouse.read("customer_snapshot")
+        return incremental.align_to_schema(fact, FACT_SCHEMA).select(F.lit(state).alias("state"), "*", F.lit(history.count()).cast("bigint").alias("history_rows"))
+
+    moments = [moment("stopped")]
+    warehouse.publish(marts.next_marts(spark, warehouse))
+    moments.append(moment("published"))
+    warehouse.restore()
+    moments.append(moment("restored"))
+    return moments[0].unionByName(moments[1]).unionByName(moments[2])
+
+
 def _accepted(spark: SparkSession, tables_dir: str):
     """Rows the ingest would append per accepted file, and the accepted files
     in arrival order."""

@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for whole runs."""
 
 from ordermill.plans.checks_sql import report_over
+from ordermill.plans.customers_sql import MERGED_HISTORY
 from ordermill.plans.facts_sql import daily
 from ordermill.plans.landing_sql import APPENDED
 
@@ -120,3 +121,40 @@ WHERE a.sales_date IS NULL OR b.sales_date IS NULL
    OR a.orders IS DISTINCT FROM b.orders OR a.units_sold IS DISTINCT FROM b.units_sold
    OR a.gross_revenue IS DISTINCT FROM b.gross_revenue"""
 )
+
+# Stored lines and those of every accepted landed file.
+ALL_LINES = APPENDED + """,
+all_lines AS (
+  SELECT order_id, order_line_id, order_ts, customer_id, product_id, quantity, unit_price, substring(currency, 1, 3) AS currency,
+         substring(country, 1, 64) AS country, substring(status, 1, 16) AS status, updated_at FROM raw_orders
+  UNION ALL SELECT * EXCLUDE (batch_id) FROM appended
+)"""
+
+STAGED_AFTER_INGEST = "WITH " + ALL_LINES + "\nSELECT * FROM all_lines"
+
+ENRICHED_AFTER_INGEST = "WITH " + ALL_LINES + "\nSELECT *, CAST(quantity * unit_price AS DECIMAL(14, 2)) AS line_amount FROM all_lines WHERE status = 'completed'"
+
+NIGHTLY_REFRESHED_FACT = "WITH " + APPENDED + """,
+resumed AS (
+  SELECT order_id, order_ts, quantity, unit_price, status FROM raw_orders
+  UNION ALL SELECT order_id, order_ts, quantity, unit_price, status FROM appended WHERE batch_id NOT IN (SELECT batch_id FROM load_log)
+)""" + daily("resumed WHERE status = 'completed'")
+
+REFRESHED_TOUCHED_DAYS = "WITH " + ALL_LINES + f""",
+touched AS (SELECT DISTINCT CAST(order_ts AS DATE) AS day FROM appended WHERE status = 'completed'),
+redone AS ({daily("all_lines WHERE status = 'completed' AND CAST(order_ts AS DATE) IN (SELECT day FROM touched)")})
+SELECT * FROM redone
+UNION ALL SELECT sales_date, orders, units_sold, gross_revenue FROM fct_daily_sales
+WHERE sales_date IS NULL OR sales_date NOT IN (SELECT day FROM touched)"""
+
+RELEASED_MARTS = "WITH " + next_fact("raw_orders") + f""",
+next_history AS ({MERGED_HISTORY}),
+old AS (SELECT sales_date, orders, units_sold, gross_revenue, (SELECT count(*) FROM customer_snapshot) AS history_rows FROM fct_daily_sales)
+SELECT 'stopped' AS state, * FROM old
+UNION ALL SELECT 'restored', * FROM old
+UNION ALL SELECT 'published', *, (SELECT count(*) FROM next_history) FROM next_fact"""
+
+ATTRIBUTES_OF_NEW_LINES = "WITH " + APPENDED + """
+SELECT customer_id, country, status, updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY updated_at DESC NULLS LAST, country DESC NULLS LAST, status DESC NULLS LAST) AS nth
+  FROM appended WHERE customer_id IS NOT NULL) WHERE nth = 1"""

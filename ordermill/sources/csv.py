@@ -100,3 +100,32 @@ def read_order_csv(spark: SparkSession, path: str, batch_col: str = "batch_id")
             raw = parse_number(raw)
         cols.append(raw.alias(c))
     return data.select(F.col(batch_col).cast("bigint").alias("batch_id"), "line_no", *cols)
+
+
+def read_landing_folder(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """A folder of headered CSV files as the landing feed and its manifest.
+
+    A batch is named by the last number in its file's name, or in that of the
+    folder that holds a file written by Spark. Columns bind by header name, others are
+    ignored, and a required column that a header lacks is NULL. An empty field is
+    NULL; all other text stays as written, line breaks within quotes too. Such
+    files can't be split, so each is read by one task. A file without a header line
+    is no batch. Files are taken to arrive when they were last changed."""
+    files = {"recursiveFileLookup": "true", "pathGlobFilter": "*"}
+    named = F.regexp_extract(F.regexp_replace("file", r"/part-[^/]*$", ""), r"([0-9]+)[^0-9/]*$", 1).cast("bigint")
+    at_start = F.when(F.col("_metadata.file_block_start") == 0, F.struct(F.monotonically_increasing_id().alias("nth"), F.col("value").alias("header")))
+    lines = spark.read.options(**files).text(path).select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("landed_at"), at_start.alias("line"))
+    batches = lines.groupBy("file").agg(F.min("line")["header"].alias("header"), F.max("landed_at").cast("timestamp_ntz").alias("landed_at"))
+    # One row per file. It is kept, as both the feed and its checks use it.
+    batches = batches.select(named.alias("batch_id"), F.col("file").alias("file_name"), "landed_at", F.rtrim("header", F.lit("\r")).alias("header"), "file").checkpoint()
+    shape = batches.agg(F.max(F.size(F.split("header", ",", -1))).alias("width"), F.count("*").alias("files")).first()
+
+    fields = [f"c{i}" for i in range(shape["width"] or 1)]
+    options = {**files, "header": "true", "multiLine": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    records = spark.read.options(**options).schema(", ".join(f"{f} string" for f in fields)).csv(path)
+    # Records of a file stand in one partition, in order, below the partition's own number.
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + 2
+    records = records.select(F.array(*[F.nullif(F.col(f), F.lit("")) for f in fields]).alias("values"), F.col("_metadata.file_path").alias("file"), place.cast("int").alias("line_no"))
+    bound = join_per_file(records, batches.select("file", "batch_id", F.split("header", ",", -1).alias("names")), "inner", shape["files"], on="file")
+    columns = [F.get("values", F.array_position("names", F.lit(c)).cast("int") - 1).alias(c) for c in ORDER_COLUMNS]
+    return bound.select("batch_id", "line_no", *columns), batches.drop("file")

@@ -43,6 +43,23 @@ def normal(seed: int, name: str, row_id="id") -> Column:
     return F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
 
 
+# Unit prices: mean, deviation and the lowest price.
+PRICES = (40.0, 15.0, 1.0)
+
+
+def unclipped_normal(mean: float, deviation: float, low: float) -> tuple[float, float]:
+    """Mean and deviation of the normal distribution that has the given ones
+    after all values below ``low`` are raised to it."""
+    mu, sigma = mean, deviation
+    for _ in range(50):
+        a = (low - mu) / sigma
+        below, density = (1 + math.erf(a / math.sqrt(2))) / 2, math.exp(-a * a / 2) / math.sqrt(2 * math.pi)
+        first = low * below + mu * (1 - below) + sigma * density
+        second = low**2 * below + (mu**2 + sigma**2) * (1 - below) + sigma * density * (mu + low)
+        mu, sigma = mu + mean - first, sigma * deviation / math.sqrt(second - first**2)
+    return mu, sigma
+
+
 def synthetic_orders(
     spark: SparkSession,
     country_currency: DataFrame,
@@ -66,7 +83,8 @@ def synthetic_orders(
     offset = F.floor(uniform(seed, "order_ts") * F.lit(days * 86400)).cast("int")
     u_status = uniform(seed, "status")
     status = F.when(u_status < STATUS_SHARES[0][1], STATUS_SHARES[0][0]).when(u_status < STATUS_SHARES[1][1], STATUS_SHARES[1][0]).otherwise(STATUS_SHARES[2][0])
-    price = F.greatest(F.lit(1.0), F.bround(F.lit(40.0) + F.lit(15.0) * normal(seed, "unit_price"), 2))
+    mu, sigma = unclipped_normal(*PRICES)
+    price = F.greatest(F.lit(PRICES[2]), F.bround(F.lit(mu) + F.lit(sigma) * normal(seed, "unit_price"), 2))
     base = spark.range(n_rows)
     return base.select(
         *([F.col("id")] if keep_id else []),

@@ -10,40 +10,42 @@ table:
   folder per load (``load_batch=<label>``): a landed file's folder is named
   by its batch id and replaced when written again, so a file retried after a
   lost commit record is never stored twice.
-* Replaced tables (the fact, the customer history and the marts) are
-  rewritten under ``root/<name>``. A new state that reads the table it
-  replaces is first written whole to a folder of its own and recorded as
-  begun. Until the table itself is rewritten and that is recorded too, reads
-  come from that folder, so a replace that dies part way loses nothing. The
-  daily fact is laid out in month folders, and a run that only changes recent
-  days rewrites only the months it touches.
+* Replaced tables (the fact, the customer history and the marts) have versions.
+  A new version is written to a folder of its own, which nothing reads yet.
+  Publishing adds one small record, the new state, that names the folders of
+  every table. A run that stops anywhere leaves the old state or the new one,
+  and several tables can be published together. The daily fact is laid out in
+  month folders; a run that only changes recent days writes only their months,
+  and the new state takes the other folders over.
+
+Versions that a warehouse object published itself are removed once neither
+the current nor the previous state names them. Those of earlier processes stay.
 
 One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 import uuid
-from collections.abc import Mapping
-from urllib.parse import urlparse
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordermill.operators.incremental import align_to_schema
 from ordermill.schema import FACT_SCHEMA, ORDER_SCHEMA
 
-APPEND_TABLES = ("raw_orders", "load_log", "quarantine", "file_report")
+APPEND_TABLES = ("raw_orders", "load_log", "quarantine", "file_report", "run_status", "enriched_lines", "enriched_loads")
 
 # Folder-per-month layout of the daily fact.
 FACT_PARTITION = "sales_month"
 
 # Folder-per-load layout of the order lines.
 LOAD_FOLDER = "load_batch"
-FOLDER_TABLES = ("raw_orders",)
+FOLDER_TABLES = ("raw_orders", "enriched_lines")
 
 LOAD_LOG_SCHEMA = T.StructType(
     [
@@ -53,9 +55,9 @@ LOAD_LOG_SCHEMA = T.StructType(
     ]
 )
 
-# New states of replaced tables, and the record of which are in place.
-REPLACING = "_replacing"
-REPLACING_SCHEMA = "folder string, begun_at timestamp, in_place boolean"
+# One record per state: the folders of each replaced table, below the root.
+STATES = "_states"
+STATES_SCHEMA = "number bigint, tables map<string, array<string>>"
 
 # Replaced tables in folders per month, which may hold no file at all.
 PARTITIONED_SCHEMAS = {"fct_daily_sales": FACT_SCHEMA}
@@ -90,6 +92,11 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return sc.getCheckpointDir()
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 class Warehouse:
     """Tables under ``root``, optionally seeded from read-only locations."""
 
@@ -97,31 +104,31 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seeds = dict(seeds or {})
+        self._published: set[str] = set()
         ensure_checkpoint_dir(spark, f"{self.root}/_checkpoints")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _unfinished(self, name: str) -> str | None:
-        """Folder of the latest new state that was begun but is not in place, if any."""
-        record = None if name in APPEND_TABLES else read_parquet_or_none(self.spark, f"{self.root}/{REPLACING}/{name}/record")
-        if record is None:
-            return None
-        last = record.agg(F.max(F.struct("begun_at", "in_place", "folder")).alias("last")).first()["last"]
-        return last["folder"] if last and not last["in_place"] else None
+    def _states(self) -> list[dict[str, list[str]]]:
+        """Folders of each replaced table in the last two states, latest first."""
+        states = read_parquet_or_none(self.spark, f"{self.root}/{STATES}")
+        if states is None:
+            return []
+        return [r["tables"] for r in states.orderBy(F.desc("number")).limit(2).collect()]
 
-    def _record(self, name: str, folder: str, begun_at: dt.datetime, in_place: bool) -> None:
-        row = self.spark.createDataFrame([(folder, begun_at, in_place)], REPLACING_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(f"{self.root}/{REPLACING}/{name}/record")
+    def read_version(self, name: str, folders: Sequence[str]) -> DataFrame:
+        """The rows of a written version, published or not."""
+        if not folders:
+            return self.spark.createDataFrame([], PARTITIONED_SCHEMAS[name])
+        return self.spark.read.parquet(*[f"{self.root}/{f}" for f in folders])
 
     def _own(self, name: str) -> DataFrame | None:
-        unfinished = self._unfinished(name)
-        if unfinished:
-            return self.spark.read.parquet(unfinished)
-        df = read_parquet_or_none(self.spark, self.path(name), PARTITIONED_SCHEMAS.get(name))
-        if df is not None:
-            df = df.drop(*[c for c in (FACT_PARTITION, LOAD_FOLDER) if c in df.columns])
-        return df
+        if name not in APPEND_TABLES:
+            folders = next(iter(self._states()), {}).get(name)
+            return None if folders is None else self.read_version(name, folders)
+        df = read_parquet_or_none(self.spark, self.path(name))
+        return df.drop(LOAD_FOLDER) if df is not None else None
 
     def _seed(self, name: str) -> DataFrame | None:
         if name not in self.seeds:
@@ -172,41 +179,71 @@ class Warehouse:
         else:
             self._typed(name, df).write.mode("append").parquet(self.path(name))
 
+    def loads(self, name: str) -> DataFrame:
+        """Rows appended to a table, with the ``load_batch`` that each came with; seed rows have none."""
+        return self.spark.read.parquet(self.path(name)).withColumn(LOAD_FOLDER, F.col(LOAD_FOLDER).cast("string"))
+
+    def sync_columns(self, name: str, schema: T.StructType) -> list[str]:
+        """Rewrite a stored table whose columns or types are not those of
+        ``schema``: new columns are NULL, others are dropped, types are cast, all
+        rows stay. Returns what was changed; nothing is written if nothing is."""
+        stored = self.read(name)
+        if stored is None:
+            return []
+        have, want = ({f.name: f.dataType.simpleString() for f in s.fields} for s in (stored.schema, schema))
+        changes = [f"added {c}" for c in want if c not in have] + [f"dropped {c}" for c in have if c not in want]
+        changes += [f"changed {c} from {have[c]} to {want[c]}" for c in want if c in have and have[c] != want[c]]
+        if changes:
+            self.replace(name, align_to_schema(stored, schema))
+        return changes
+
     def replace(self, name: str, df: DataFrame, rewrite_only: Column | None = None) -> DataFrame:
-        """Make ``df`` the table's content and return it as read back.
-
-        The daily fact (any frame with ``sales_date``) is written in month
-        folders. With ``rewrite_only``, a filter that holds for every row that
-        may have changed, only the months of matching rows are rewritten;
-        other month folders stay as they are. That needs the table to own its
-        folder already and every rewritten month to keep a row; otherwise the
-        whole table is rewritten."""
-        # Month folders of a table whose last replace died may be incomplete.
-        unfinished = self._unfinished(name)
-        only = None if unfinished or self._own(name) is None else rewrite_only
-        prefix = _path_part(self.path(name)) + "/"
-        if unfinished or any(_path_part(f).startswith(prefix) for f in df.inputFiles()):
-            begun_at, folder = dt.datetime.now(), f"{self.root}/{REPLACING}/{name}/{uuid.uuid4().hex}"
-            df.write.parquet(folder)
-            self._record(name, folder, begun_at, in_place=False)
-            self._rewrite(name, self.spark.read.parquet(folder), only)
-            self._record(name, folder, begun_at, in_place=True)
-        else:
-            self._rewrite(name, df, only)
+        """Make ``df`` the table's content and return it as read back."""
+        self.publish({name: self.write_version(name, df, rewrite_only)})
         return self.read(name)
 
-    def _rewrite(self, name: str, state: DataFrame, rewrite_only: Column | None) -> None:
-        """Overwrite the table's folder, or the months of rows that ``rewrite_only`` holds for."""
-        if "sales_date" in state.columns and name.startswith("fct"):
-            rows = state.withColumn(FACT_PARTITION, F.date_format("sales_date", "yyyy-MM"))
-            if rewrite_only is not None:
-                rows = rows.where(rewrite_only)
-            writer = rows.write.partitionBy(FACT_PARTITION)
-            if rewrite_only is not None:
-                writer = writer.option("partitionOverwriteMode", "dynamic")
-            writer.mode("overwrite").parquet(self.path(name))
-        else:
-            state.write.mode("overwrite").parquet(self.path(name))
+    def write_version(self, name: str, df: DataFrame, rewrite_only: Column | None = None) -> list[str]:
+        """Write ``df`` as a new version that nothing reads before it is
+        published; returns its folders.
+
+        With ``rewrite_only``, a filter that holds for all rows of every month
+        that may have changed, only those months of the daily fact are written;
+        folders of the other months are taken over from the current state."""
+        folder = f"{name}/{uuid.uuid4().hex}"
+        if name not in PARTITIONED_SCHEMAS:
+            df.write.parquet(f"{self.root}/{folder}")
+            return [folder]
+        current = next(iter(self._states()), {}).get(name)
+        kept: list[str] = []
+        if rewrite_only is not None and current is not None:
+            changed = self.read_version(name, current).where(rewrite_only).select(_month()).distinct().collect()
+            gone = {f"{FACT_PARTITION}={r[0]}" for r in changed}
+            kept, df = [f for f in current if f.rsplit("/", 1)[1] not in gone], df.where(rewrite_only)
+        df.withColumn(FACT_PARTITION, _month()).write.partitionBy(FACT_PARTITION).parquet(f"{self.root}/{folder}")
+        written = read_parquet_or_none(self.spark, f"{self.root}/{folder}", PARTITIONED_SCHEMAS[name]).inputFiles()
+        return kept + sorted({f"{folder}/{f.rsplit('/', 2)[1]}" for f in written})
+
+    def publish(self, versions: Mapping[str, Sequence[str]]) -> None:
+        """Make written versions the content of their tables, all at once."""
+        states = self._states()
+        self._add_state({**(states[0] if states else {}), **{name: list(folders) for name, folders in versions.items()}}, states)
+        self._published |= {f"{name}/{f.split('/')[1]}" for name, folders in versions.items() for f in folders}
+
+    def restore(self) -> None:
+        """Go back to the tables before the last publication. A table that did
+        not exist then is as it was: absent, or as its seed."""
+        states = self._states()
+        if states:
+            self._add_state(states[1] if len(states) > 1 else {}, states)
+
+    def _add_state(self, tables: dict[str, list[str]], before: list[dict[str, list[str]]]) -> None:
+        number = read_parquet_or_none(self.spark, f"{self.root}/{STATES}").agg(F.max("number")).first()[0] + 1 if before else 1
+        # One row in one file: it is there as a whole or not at all.
+        self.spark.createDataFrame([(number, tables)], STATES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/{STATES}")
+        named = {"/".join(f.split("/")[:2]) for state in (tables, *before[:1]) for folders in state.values() for f in folders}
+        for folder in self._published - named:
+            remove_folder(self.spark, f"{self.root}/{folder}")
+        self._published &= named
 
     @property
     def database(self) -> str:
@@ -214,32 +251,32 @@ class Warehouse:
         return "ordermill_" + hashlib.md5(self.root.encode("utf-8")).hexdigest()[:12]
 
     def describe(self, name: str, table_comment: str, column_comments: Mapping[str, str]) -> str:
-        """Register the table, with its table and column descriptions, in this
-        warehouse's own catalog database, and return the qualified name. The
-        entry points at the table's folder; dropping it never removes files."""
-        df = self.read(name)
-        types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-        cols = [c for c in df.columns if c != FACT_PARTITION]
-        ddl = ", ".join(f"`{c}` {types[c]} COMMENT '{_quote(column_comments.get(c, ''))}'" for c in cols)
-        qualified = f"`{self.database}`.`{name}`"
+        """Enter the table's current version, with its table and column
+        descriptions, in this warehouse's own catalog database, and return the
+        qualified name. The entry is a view of the version's folders."""
+        folders = next(iter(self._states()), {}).get(name)
+        sources = [f"{self.root}/{f}" for f in folders] if folders else [self.seeds[name]] if name in self.seeds else []
+        fields = self.read(name).schema.fields
+        columns = [f"`{f.name}`" if sources else f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in fields]
+        return self.publish_view(name, sources, columns, table_comment, column_comments)
+
+    def publish_view(self, view: str, sources: Sequence[str], columns: Sequence[str], comment: str, column_comments: Mapping[str, str]) -> str:
+        """Create or replace a lasting view of the rows in all ``sources``,
+        Parquet folders that are listed anew each time the view is read.
+        ``columns`` are names or SQL expressions ending in ``AS name``."""
+        names = [c.rsplit(" AS ", 1)[-1].strip("`") for c in columns]
+        described = ", ".join(f"`{n}` COMMENT '{_quote(column_comments.get(n, ''))}'" for n in names)
+        chosen = ", ".join(columns)
+        rows = " UNION ALL ".join(f"SELECT {chosen} FROM parquet.`{s}`" for s in sources) or f"SELECT {chosen} WHERE false"
+        qualified = f"`{self.database}`.`{view}`"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
-        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        partitioning = ""
-        if FACT_PARTITION in (read_parquet_or_none(self.spark, self.path(name)) or df).columns:
-            ddl += f", `{FACT_PARTITION}` string"
-            partitioning = f" PARTITIONED BY (`{FACT_PARTITION}`)"
-        self.spark.sql(
-            f"CREATE TABLE {qualified} ({ddl}) USING parquet{partitioning} LOCATION '{self.path(name)}' "
-            f"COMMENT '{_quote(table_comment)}'"
-        )
-        if partitioning:
-            self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {qualified} ({described}) COMMENT '{_quote(comment)}' AS {rows}")
         return qualified
 
 
-def _path_part(uri: str) -> str:
-    """The path of a file URI or plain path, without scheme or authority."""
-    return urlparse(uri).path.rstrip("/") or "/"
+def _month() -> Column:
+    """Month folder of a day; days without a date have a folder of their own."""
+    return F.coalesce(F.date_format("sales_date", "yyyy-MM"), F.lit("none")).alias(FACT_PARTITION)
 
 
 def _quote(text: str) -> str:

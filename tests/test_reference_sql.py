@@ -16,6 +16,8 @@ from ordermill.plans import (
     landing_sql,
     runs,
     runs_sql,
+    sales,
+    sales_sql,
 )
 
 PAIRS = [
@@ -71,6 +73,17 @@ PAIRS = [
     (runs.lateness_of_landed_lines, runs_sql.LATENESS_OF_LANDED_LINES),
     (runs.replayed_fact, runs_sql.REPLAYED_FACT),
     (runs.replay_drift, runs_sql.REPLAY_DRIFT),
+    (runs.nightly_refreshed_fact, runs_sql.NIGHTLY_REFRESHED_FACT),
+    (runs.enriched_after_ingest, runs_sql.ENRICHED_AFTER_INGEST),
+    (runs.staging_view_after_ingest, runs_sql.STAGED_AFTER_INGEST),
+    (runs.attributes_of_new_lines, runs_sql.ATTRIBUTES_OF_NEW_LINES),
+    (runs.refreshed_touched_days, runs_sql.REFRESHED_TOUCHED_DAYS),
+    (runs.released_marts, runs_sql.RELEASED_MARTS),
+    (customers.rebuilt_history, customers_sql.REBUILT_HISTORY),
+    (sales.sales_by_buyer_country, sales_sql.SALES_BY_BUYER_COUNTRY),
+    (sales.revenue_by_currency, sales_sql.REVENUE_BY_CURRENCY),
+    (sales.product_months, sales_sql.PRODUCT_MONTHS),
+    (sales.returning_customers, sales_sql.RETURNING_CUSTOMERS),
 ]
 
 

@@ -143,23 +143,3 @@ def test_source_falls_back_to_generated_batch(spark, scratch):
     except MissingColumns as e:
         raised = str(e)
     assert raised == "missing expected columns: currency, status"
-
-
-def test_a_replace_that_stops_part_way_loses_no_rows(spark, scratch, monkeypatch):
-    wh = Warehouse(spark, f"{scratch}/wh")
-    wh.replace("totals", spark.range(3))
-
-    def stop(self, name, state, rewrite_only):
-        # What an overwrite leaves that stops after clearing the table.
-        state.limit(0).write.mode("overwrite").parquet(self.path(name))
-        raise InterruptedError
-
-    with monkeypatch.context() as m:
-        m.setattr(Warehouse, "_rewrite", stop)
-        with contextlib.suppress(InterruptedError):
-            wh.replace("totals", wh.read("totals").union(spark.range(3, 5)))
-    restarted = Warehouse(spark, f"{scratch}/wh")
-    assert sorted(r.id for r in restarted.read("totals").collect()) == [0, 1, 2, 3, 4]
-    replaced = restarted.replace("totals", restarted.read("totals").where("id > 0"))
-    assert sorted(r.id for r in replaced.collect()) == [1, 2, 3, 4]
-    assert spark.read.parquet(restarted.path("totals")).count() == 4
