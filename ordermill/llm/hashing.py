@@ -8,7 +8,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 # Characters of text whose words are hashed at once.
-TEXT_AT_ONCE = 1_000_000
+TEXT_AT_ONCE = 500_000
 
 
 def mixed(values: np.ndarray) -> np.ndarray:

@@ -40,7 +40,10 @@ def trigram_buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     mixed = (codes[:-2] * np.uint32(0x9E3779B1)) ^ (codes[1:-1] * np.uint32(0x85EBCA6B)) ^ (codes[2:] * np.uint32(0xC2B2AE35))
     mixed ^= mixed >> np.uint32(15)
     mixed *= np.uint32(0x2C1B3C6D)
-    return (mixed >> np.uint32(32 - BUCKETS.bit_length() + 1)).astype(np.int64), starts
+    # The last two trigrams of a text reach into the next one.
+    own = np.ones(len(mixed), dtype=bool)
+    own[starts[1:] - 1] = own[starts[1:] - 2] = False
+    return (mixed[own] >> np.uint32(32 - BUCKETS.bit_length() + 1)).astype(np.int32), starts - 2 * np.arange(len(starts))
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,9 +1,12 @@
 """Toxicity: a bidirectional gated recurrent network over windows of words.
 
 A word enters as the sum of an embedding of its own (one for all rare words) and the mean embedding of
-its characters. Two recurrent layers read a window in both directions, attention pools their
+its characters, each taken with its neighbours, so that beginnings and endings tell too. Two recurrent layers read a window in both directions, attention pools their
 states, and a text scores as its most toxic window; windows overlap by half and cover the whole
-text. The network is small and is trained in numpy on a bounded sample of labelled windows.
+text. The network is small and is trained in numpy on a bounded sample of labelled texts.
+
+Labels belong to texts, and much of a toxic text may be clean. So after a first pass over windows from
+everywhere, the network learns from the window of each text that it finds most toxic.
 """
 
 from __future__ import annotations
@@ -15,7 +18,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm.columns import about
 from ordermill.llm.hashing import TEXT_AT_ONCE, hashed_words, joined_bytes
 from ordermill.llm.language import held_out
 from ordermill.llm.text import read_documents, slices, with_results, words
@@ -23,20 +25,22 @@ from ordermill.llm.text import read_documents, slices, with_results, words
 WINDOW = 32
 STRIDE = WINDOW // 2
 
-# Labelled texts and windows per label that the network is trained on.
+# Labelled texts and windows per label that the network is trained on, at most.
 TRAINING_TEXTS = 4_000
-TRAINING_WINDOWS = 10_000
+TRAINING_WINDOWS = 40_000
 
-# A word tells a toxic window if this share of them has it (four at least), so many times as often as clean ones.
-EVIDENT_SHARE = 0.005
-EVIDENT_RATIO = 15
+# Windows per label of the first pass, and passes over each text's most toxic window.
+FIRST_WINDOWS = 10_000
+PASSES = 6
 
 # Words in this share of the training windows (five at least) have an embedding of their own, rarer ones have one together.
 KNOWN_SHARE = 0.001
 
+# Buckets that characters with their neighbours are hashed to.
+GRAM_BITS = 13
+
 INPUTS = 16
 STATES = 8
-EPOCHS = 4
 BATCH = 128
 LEARNING_RATE = 0.01
 
@@ -48,18 +52,28 @@ def new_network(vocabulary: np.ndarray, seed: int = 7) -> Network:
     draw = np.random.default_rng(seed)
     normal = lambda *shape: (draw.normal(size=shape) / np.sqrt(shape[0])).astype(np.float32)
     sides = {f"{name}{side}": value for side in "fb" for name, value in (("W", normal(INPUTS, 3 * STATES)), ("U", normal(STATES, 3 * STATES)), ("c", np.zeros(3 * STATES, np.float32)))}
-    return {"vocabulary": vocabulary, "words": (0.1 * draw.normal(size=(len(vocabulary) + 2, INPUTS))).astype(np.float32), "chars": normal(256, INPUTS), **sides, "look": normal(2 * STATES), "out": normal(2 * STATES), "bias": np.zeros(1, np.float32)}
+    return {"vocabulary": vocabulary, "words": (0.1 * draw.normal(size=(len(vocabulary) + 2, INPUTS))).astype(np.float32), "chars": (0.1 * draw.normal(size=(1 << GRAM_BITS, INPUTS))).astype(np.float32), **sides, "look": normal(2 * STATES), "out": normal(2 * STATES), "bias": np.zeros(1, np.float32)}
+
+
+def character_grams(data: np.ndarray) -> np.ndarray:
+    """Bucket of each byte with the one before and the two after it, as far as its word goes; 0 between words."""
+    padded = np.concatenate([[32], data, [32, 32]]).astype(np.uint32)
+    before, own, after, last = (padded[i : i + len(data)] for i in range(4))
+    code = before | own << np.uint32(8) | after << np.uint32(16) | np.where(after == 32, np.uint32(32), last) << np.uint32(24)
+    code = (code ^ code >> np.uint32(15)) * np.uint32(0x2C1B3C6D)
+    code = (code ^ code >> np.uint32(12)) * np.uint32(0x297A2D39)
+    return np.where(own == 32, 0, code >> np.uint32(32 - GRAM_BITS)).astype(np.int32)
 
 
 def lay_out(net: Network, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Rows of the words' embeddings, bytes of all words, where each word's bytes start, and the bounds of texts' words.
+    """Rows of the words' embeddings, character buckets of all words, where each word's start, and the bounds of texts' words.
     Words are runs of letters, A-Z taken as a-z. Word 0 stands for no word, row 1 for all rare ones."""
     data, offsets = joined_bytes(texts, lower=True, letters=True)
     hashes, starts, bounds = hashed_words(data, offsets)
     known = net["vocabulary"]
     at = np.searchsorted(known, hashes)
     rows = np.where(np.append(known, np.uint64(0))[at] == hashes, at + 2, 1) if len(known) else np.ones(len(hashes), dtype=np.int64)
-    return np.concatenate([[0], rows]), np.concatenate([[32], data]).astype(np.uint8), np.concatenate([[0], starts + 1]), bounds
+    return np.concatenate([[0], rows]), np.concatenate([[0], character_grams(data)]), np.concatenate([[0], starts + 1]), bounds
 
 
 def word_inputs(net: Network, rows: np.ndarray, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -161,35 +175,22 @@ def gradients(net: Network, layout: tuple, numbers: np.ndarray, labels: np.ndarr
     grad["words"] = np.zeros_like(net["words"])
     np.add.at(grad["words"], rows, d_inputs)
     lengths = np.diff(np.append(starts, len(data)))
-    grad["chars"] = np.stack([np.bincount(data, np.repeat(d / lengths, lengths), 256) for d in d_inputs.T], axis=1).astype(np.float32)
+    grad["chars"] = np.stack([np.bincount(data, np.repeat(d / lengths, lengths), 1 << GRAM_BITS) for d in d_inputs.T], axis=1).astype(np.float32)
     return grad
 
 
-def evident(texts: list[str], labels: np.ndarray) -> np.ndarray:
-    """Windows of toxic texts that hold a word at least ``EVIDENT_RATIO`` times as common there as in
-    clean ones. The rest of a toxic text is mostly clean. Without any such word, all count."""
-    hashes, _, bounds = hashed_words(*joined_bytes(texts, lower=True, letters=True))
-    text_of = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    _, word = np.unique(hashes, return_inverse=True)
-    once = np.unique(np.stack([word, text_of]), axis=1)
-    toxic, clean = (np.bincount(once[0], labels[once[1]] == value, minlength=word.max(initial=0) + 1) for value in (1, 0))
-    rate = (toxic / max((labels == 1).sum(), 1)) / ((clean + 0.5) / max((labels == 0).sum(), 1))
-    told = np.zeros(len(texts), dtype=bool)
-    told[once[1][((rate >= EVIDENT_RATIO) & (toxic >= max(4, EVIDENT_SHARE * (labels == 1).sum())))[once[0]]]] = True
-    told &= labels == 1
-    return told if told.any() else labels == 1
-
-
-def fit(texts: list[str], labels: np.ndarray, seed: int = 7) -> Network:
-    """Train on windows labelled 1 if their text is toxic; of those, only evident ones count."""
-    hashes, times = np.unique(hashed_words(*joined_bytes(texts, lower=True, letters=True))[0], return_counts=True)
-    net, draw = new_network(hashes[times >= max(5, KNOWN_SHARE * len(texts))], seed), np.random.default_rng(seed)
+def fit(windows: list[str], labels: np.ndarray, texts: np.ndarray | None = None, seed: int = 7) -> Network:
+    """Train on windows that have their text's label; ``texts`` tells which windows are of one text."""
+    texts = np.arange(len(windows)) if texts is None else np.unique(texts, return_inverse=True)[1]
+    hashes, times = np.unique(hashed_words(*joined_bytes(windows, lower=True, letters=True))[0], return_counts=True)
+    net, draw = new_network(hashes[times >= max(5, KNOWN_SHARE * len(windows))], seed), np.random.default_rng(seed)
     moments = {name: [np.zeros_like(v), np.zeros_like(v)] for name, v in net.items() if name != "vocabulary"}
-    used = np.flatnonzero((labels == 0) | evident(texts, labels)) if len(texts) else np.empty(0, dtype=np.int64)
     step = 0
-    for _ in range(EPOCHS if len(used) else 0):
+
+    def learn(used: np.ndarray) -> None:
+        nonlocal step
         for part in np.array_split(draw.permutation(used), max(1, len(used) // BATCH)):
-            layout = lay_out(net, [texts[i] for i in part])
+            layout = lay_out(net, [windows[i] for i in part])
             numbers, text_of = window_words(layout[3])
             grad = gradients(net, layout, numbers, labels[part][text_of])
             step += 1
@@ -198,6 +199,14 @@ def fit(texts: list[str], labels: np.ndarray, seed: int = 7) -> Network:
                 mean += 0.1 * (g - mean)
                 square += 0.001 * (g * g - square)
                 net[name] -= LEARNING_RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-6)
+
+    if windows:
+        order = draw.permutation(len(windows))
+        learn(np.concatenate([order[labels[order] == value][:FIRST_WINDOWS] for value in (0, 1)]))
+        for _ in range(PASSES):
+            scores = np.concatenate([_score_texts(net, windows[i : i + 4096]) for i in range(0, len(windows), 4096)])
+            ranked = np.lexsort((scores, texts))
+            learn(ranked[np.append(texts[ranked][1:] != texts[ranked][:-1], True)])
     return net
 
 
@@ -210,17 +219,21 @@ def _score_texts(net: Network, texts: list[str]) -> np.ndarray:
 
 
 def training_windows(labelled: DataFrame) -> DataFrame:
-    """A bounded sample of windows, alike for both labels, from rows with ``text`` and ``toxic``."""
+    """Windows of rows with ``doc_id``, ``text`` and ``toxic``: for each label, those of as many texts, in an order
+    by hash, as ``TRAINING_WINDOWS`` windows hold."""
     tokens = words(F.col("text"))
-    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("tokens")), F.lit(STRIDE))
-    windows = labelled.select("toxic", tokens.alias("tokens")).where(F.size("tokens") > 0).select("toxic", F.explode(F.transform(starts, lambda i: F.array_join(F.slice("tokens", i, WINDOW), " "))).alias("window"))
-    return about(windows.where("toxic = 1"), TRAINING_WINDOWS, "window").unionByName(about(windows.where("toxic = 0"), TRAINING_WINDOWS, "window"))
+    starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("tokens") - STRIDE), F.lit(STRIDE))
+    windows = F.transform(starts, lambda i: F.array_join(F.slice("tokens", i, WINDOW), " "))
+    split = labelled.select("toxic", F.xxhash64("doc_id", "text").alias("owner"), tokens.alias("tokens")).where(F.size("tokens") > 0)
+    split = split.select("toxic", "owner", F.posexplode(windows).alias("nth", "window"))
+    chosen = [split.where(F.col("toxic") == value).orderBy("owner", "nth").limit(TRAINING_WINDOWS) for value in (0, 1)]
+    return chosen[0].unionByName(chosen[1])
 
 
 def train(labelled: DataFrame) -> Network:
-    """Train on rows with ``text`` and ``toxic`` (0 or 1); others are left out."""
-    rows = sorted(training_windows(labelled).collect(), key=lambda r: (r["window"], r["toxic"]))
-    return fit([r["window"] for r in rows], np.array([r["toxic"] for r in rows], dtype=np.float32))
+    """Train on rows with ``doc_id``, ``text`` and ``toxic`` (0 or 1); others are left out."""
+    rows = sorted(training_windows(labelled).collect())
+    return fit([r["window"] for r in rows], np.array([r["toxic"] for r in rows], dtype=np.float32), np.array([r["owner"] for r in rows], dtype=np.int64))
 
 
 def toxicity(spark: SparkSession, net: Network, text: Column) -> Column:
@@ -248,5 +261,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's toxicity, learnt from labels of four fifths of the documents."""
     docs = read_documents(spark, tables_dir).select("doc_id", "text", held_out(F.col("doc_id"), 5, 0).alias("held_out"))
     labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet").where("toxic IN (0, 1)").select("doc_id", "toxic").where(~held_out(F.col("doc_id"), 5, 0)).distinct()
-    chosen = about(labels.where("toxic = 1"), TRAINING_TEXTS, "doc_id").unionByName(about(labels.where("toxic = 0"), TRAINING_TEXTS, "doc_id"))
+    # The limit bounds what is broadcast; equal hashes can't exceed it.
+    by_hash = lambda value: labels.where(F.col("toxic") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS)
+    chosen = by_hash(0).unionByName(by_hash(1))
     return judge(docs, train(docs.join(F.broadcast(chosen), "doc_id"))).drop("text")
