@@ -22,14 +22,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.llm.text import read_documents, slices, with_results
+from ordermill.llm.text import read_documents, with_results
 
 # How byte-level vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Chunks have 2**CHUNK_BITS bytes on average; a task keeps so many encoded ones.
-CHUNK_BITS = 11
-KEPT_CHUNKS = 10_000
+# Chunks have 2**CHUNK_BITS bytes on average; a task keeps encoded ones of so many bytes in all.
+CHUNK_BITS = 9
+KEPT_BYTES = 4_000_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -85,18 +85,21 @@ def chunk_cuts(data: np.ndarray, bits: int = CHUNK_BITS) -> np.ndarray:
 
 
 def agreed_cuts(data: np.ndarray) -> np.ndarray:
-    """Positions where a token begins in any encoding that covers them: a space between
-    two visible ASCII characters."""
-    visible = (data > 0x20) & (data < 0x7F)
-    return np.flatnonzero((data[1:-1] == 0x20) & visible[:-2] & visible[2:]) + 1
+    """Positions where a token begins in any encoding that covers them: a space between two
+    characters that are surely visible, of any script."""
+    ascii_visible = (data > 0x20) & (data < 0x7F)
+    # No white space of any kind begins with these bytes.
+    begins = ascii_visible | (data >= 0xC3) & ((data < 0xE1) | (data > 0xE3))
+    return np.flatnonzero((data[1:-1] == 0x20) & (ascii_visible | (data >= 0x80))[:-2] & begins[2:]) + 1
 
 
 class ChunkEncoder:
     """Encodes texts chunk by chunk, remembering the chunks it has seen."""
 
-    def __init__(self, vocab: Vocabulary, bits: int = CHUNK_BITS, kept: int = KEPT_CHUNKS):
+    def __init__(self, vocab: Vocabulary, bits: int = CHUNK_BITS, kept: int = KEPT_BYTES):
         self.vocab, self.bits, self.kept = vocab, bits, kept
         self.known: dict[bytes, tuple[np.ndarray, np.ndarray]] = {}
+        self.held = 0
         self.reused = 0
 
     def chunk(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -104,10 +107,14 @@ class ChunkEncoder:
         found = self.known.get(text)
         if found is None:
             ids = self.vocab.encode(text)
-            found = ids, np.cumsum(self.vocab.lengths[ids])
-            if len(self.known) >= self.kept:
+            found = ids, np.cumsum(self.vocab.lengths[ids], dtype=np.int32)
+            size = len(text) + ids.nbytes + found[1].nbytes
+            if self.held + size > self.kept:
                 self.known.clear()
-            self.known[text] = found
+                self.held = 0
+            if size <= self.kept:
+                self.known[text] = found
+                self.held += size
         else:
             self.reused += 1
         return found
@@ -139,29 +146,24 @@ class ChunkEncoder:
 
 
 def encoded(text: Column, vocab_path: str) -> Column:
-    """The text's token ids as binary; empty for NULL and for an empty text."""
+    """A struct of the text's token ids as binary, empty for NULL and for an empty text, and of
+    the text that they decode to; bytes that form no character become U+FFFD."""
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("struct<ids: binary, text: string>")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = ChunkEncoder(vocabulary(vocab_path))
         for batch in batches:
-            yield pa.array([encoder.encode(t).astype("<u4").tobytes() if t else b"" for part in slices(batch) for t in part], pa.binary())
+            ids, texts = [], []
+            for scalar in batch:
+                text = scalar.as_py()
+                own = encoder.encode(text) if text else np.empty(0, dtype=np.uint32)
+                ids.append(own.astype("<u4").tobytes())
+                texts.append(encoder.vocab.decode(own))
+            yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(texts, pa.string())], ["ids", "text"])
 
     return encode_texts(text)
 
 
-def decoded(ids: Column, vocab_path: str) -> Column:
-    """The text that binary token ids stand for; bytes that form no character become U+FFFD."""
-
-    @F.arrow_udf("string")
-    def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocab = vocabulary(vocab_path)
-        for batch in batches:
-            yield pa.array([vocab.decode(np.frombuffer(ids.as_py() or b"", dtype="<u4")) for ids in batch], pa.string())
-
-    return decode_ids(ids)
-
-
 def default_vocabulary() -> str:
     """``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names, which every executor has."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -170,8 +172,8 @@ def default_vocabulary() -> str:
 def tokenize(df: DataFrame, vocab_path: str, text: str = "text") -> DataFrame:
     """``df`` with ``token_ids`` (binary) and ``decoded_text``, what they decode to. NULL counts
     as an empty text. Columns with these names are replaced; every row is encoded."""
-    with_ids = with_results(df, {"token_ids": encoded(F.col(text), vocab_path)})
-    return with_results(with_ids, {"decoded_text": decoded(F.col("token_ids"), vocab_path)})
+    done = with_results(df, {"token_ids": encoded(F.col(text), vocab_path)})
+    return with_results(done, {"token_ids": F.col("token_ids.ids"), "decoded_text": F.col("token_ids.text")})
 
 
 def token_digests(df: DataFrame, vocab_path: str, keep_ids: bool = False) -> DataFrame:

@@ -36,9 +36,11 @@ BAND_SAMPLES = 4
 # Rounds in which texts meet leaders only; they save comparisons later.
 LEADER_ROUNDS = 2
 
-# Buckets of up to so many texts are compared in pairs, larger ones in blocks of about BLOCK_TEXTS.
+# Buckets of up to so many texts are compared in pairs, larger ones in blocks of about BLOCK_TEXTS or
+# BLOCK_CHARS characters, whichever is less.
 PAIRED_TEXTS = 32
 BLOCK_TEXTS = 1000
+BLOCK_CHARS = 2_000_000
 
 # Shingles that are laid out as columns of a matrix at once.
 BLOCK_COLUMNS = 2048
@@ -113,7 +115,7 @@ def band_hashes(found: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> n
 
 
 def sketches(docs: DataFrame, weights: np.ndarray, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row: its ``key``, two hashes of its words (NULL if it has none) and its ``bands``."""
+    """Per row: its ``key``, its length, two hashes of its words (NULL if it has none) and its ``bands``."""
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     @F.arrow_udf("struct<low: bigint, high: bigint, bands: array<bigint>>")
@@ -139,7 +141,7 @@ def sketches(docs: DataFrame, weights: np.ndarray, key: str = "doc_id", text: st
             join = lambda parts: pa.concat_arrays(parts) if parts else pa.array([], pa.int64())
             yield pa.StructArray.from_arrays([join(lows), join(highs), lists], ["low", "high", "bands"])
 
-    return docs.select(F.col(key).alias("id"), sketch(F.col(text)).alias("s")).select("id", "s.*")
+    return docs.select(F.col(key).alias("id"), F.length(text).alias("chars"), sketch(F.col(text)).alias("s")).select("id", "chars", "s.*")
 
 
 def occurrences(texts: list[str], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -268,10 +270,11 @@ def _led_pairs(members: DataFrame, turn: int) -> DataFrame:
 
 def _open_buckets(members: DataFrame) -> DataFrame:
     """Members of buckets that aren't connected as a whole, with the bucket's most common root ``main``,
-    how many texts have it, and how many have others."""
-    roots = members.groupBy("hash", "root").agg(F.count("*").alias("n"))
-    sizes = roots.groupBy("hash").agg(F.max(F.struct("n", "root")).alias("top"), F.sum("n").alias("n")).where("n > top.n")
-    return members.join(sizes.select("hash", F.col("top.root").alias("main"), F.col("top.n").alias("n_main"), (F.col("n") - F.col("top.n")).alias("n_others")), "hash")
+    how many texts and characters have it, and how many have others."""
+    roots = members.groupBy("hash", "root").agg(F.count("*").alias("n"), F.sum("chars").alias("chars"))
+    sizes = roots.groupBy("hash").agg(F.max(F.struct("n", "root", "chars")).alias("top"), F.sum("n").alias("n"), F.sum("chars").alias("chars")).where("n > top.n")
+    main = [F.col("top.root").alias("main"), F.col("top.n").alias("n_main"), F.col("top.chars").alias("chars_main")]
+    return members.drop("chars").join(sizes.select("hash", *main, (F.col("n") - F.col("top.n")).alias("n_others"), (F.col("chars") - F.col("top.chars")).alias("chars_others")), "hash")
 
 
 def _all_pairs(members: DataFrame) -> DataFrame:
@@ -305,10 +308,10 @@ def _links_of_blocks(members: DataFrame, rows: DataFrame, weights: np.ndarray, k
 
     Blocks hold texts of the main root or of others. Each block of others meets every block."""
     shared = rows.sparkSession.sparkContext.broadcast(weights)
-    blocks = lambda n: F.ceil(F.col(n) / BLOCK_TEXTS)
+    blocks = lambda of: F.greatest(F.ceil(F.col(f"n_{of}") / BLOCK_TEXTS), F.ceil(F.col(f"chars_{of}") / BLOCK_CHARS))
     is_main, dealt = F.col("root") == F.col("main"), F.xxhash64("id")
-    block = F.when(is_main, blocks("n_others") + F.pmod(dealt, blocks("n_main"))).otherwise(F.pmod(dealt, blocks("n_others")))
-    met = F.sequence(F.lit(0).cast("bigint"), F.when(is_main, blocks("n_others")).otherwise(blocks("n_others") + blocks("n_main")) - 1)
+    block = F.when(is_main, blocks("others") + F.pmod(dealt, blocks("main"))).otherwise(F.pmod(dealt, blocks("others")))
+    met = F.sequence(F.lit(0).cast("bigint"), F.when(is_main, blocks("others")).otherwise(blocks("others") + blocks("main")) - 1)
     cells = members.withColumn("block", block).withColumn("met", F.explode(met))
     cells = cells.select("hash", "id", "root", "block", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"))
     texts = _texts_of(members, rows, key).select(F.col(key).alias("id"), F.col(text).alias("text"))
@@ -340,8 +343,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     weights = shingle_weights(rows, text)
     sketched = sketches(rows, weights, key, text).checkpoint()
     worded = sketched.where("low IS NOT NULL")
-    copies = worded.groupBy("low", "high").agg(F.min("id").alias("rep"), F.first("bands").alias("bands")).checkpoint()
-    buckets = copies.select(F.col("rep").alias("id"), F.explode("bands").alias("hash"))
+    copies = worded.groupBy("low", "high").agg(F.min("id").alias("rep"), F.first("bands").alias("bands"), F.first("chars").alias("chars")).checkpoint()
+    buckets = copies.select(F.col("rep").alias("id"), "chars", F.explode("bands").alias("hash"))
     shared = buckets.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").drop("n")
     members = buckets.join(shared, "hash", "left_semi").withColumn("root", F.col("id")).checkpoint()
     roots = copies.select(F.col("rep").alias("id"), F.col("rep").alias("root"))
