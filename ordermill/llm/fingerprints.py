@@ -2,33 +2,32 @@
 
 Each paragraph's digest is added to three cells of a sketch. Where one version's sketch is
 subtracted from another's, what they share cancels out, and peeling recovers the digests
-that differ. A sample of the digests tells how large the
-sketches should be; if peeling gets stuck, both are made anew with four times the cells.
-All of it is SQL functions over a row's own values.
+that differ. A sketch has as many parts as its text needs. If two of different size are compared, or
+peeling gets stuck, both are made anew in a larger size. All of it is SQL functions over a row's own values.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.columns import let
-from ordermill.llm.text import read_documents
+from ordermill.llm.text import with_results
 
-# A sketch has parts with three rows of WIDTH cells; a part gives back about so many digests with ease.
+# A part has three rows of WIDTH cells, and about so many of a text's digests at most.
 WIDTH = 16
-CELLS = 3 * WIDTH
-PART_DIGESTS = 24
+PART_DIGESTS = 8
 _BITS = WIDTH.bit_length() - 1
 
-# Lowest digests by which the first size is chosen, times that a sketch then grows fourfold
-# before the digests are compared as they are, and rounds of peeling.
-SAMPLED = 16
-RETRIES = 4
+# A sketch of level n has SPLIT**n parts.
+SPLIT = 4
+_SPLIT_BITS = SPLIT.bit_length() - 1
+
+# Levels by which sketches grow until they can be peeled. With so many parts, no two digests share one.
+GROWTH = 18
 ROUNDS = 8
 
-# Ranges of document ids, as a power of two, that are laid side by side to find each document's successor.
-RANGE_BITS = 12
+KEYS, CELLS = "array<bigint>", "array<struct<cell: int, n: int, key: bigint, check: int>>"
 
 
 def paragraph_digests(text: Column) -> Column:
@@ -37,134 +36,119 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(F.filter(parts, lambda p: p != ""), lambda p: F.xxhash64(p)))
 
 
-def _check(key: Column) -> Column:
-    return F.hash(key)
+def _entries(keys: Column, sign: Column | int = 1) -> Column:
+    """The three cells that each key goes to, told by four of its bits for each row."""
 
+    def cell(k: Column, row: int) -> Column:
+        place = F.shiftright(k, 40 + _BITS * row).bitwiseAND(F.lit(WIDTH - 1).cast("bigint")).cast("int") + row * WIDTH
+        return F.struct(place.alias("cell"), F.lit(sign).cast("int").alias("n"), k.alias("key"), F.hash(k).alias("check"))
 
-def _belongs(key: Column, cell: Column) -> Column:
-    """Whether a digest belongs to a cell. It has one in each of the three rows, told by four of
-    its bits for each; its lowest bits tell the part of the sketch."""
-    return key.bitwiseAND(cell["mask"]) == cell["bits"]
+    return F.flatten(F.transform(keys, lambda k: F.array(*[cell(k, row) for row in range(3)])))
 
 
-def _empty_part() -> Column:
-    """Cells of a part without digests: a sum of signs, two sums by exclusive or, and where they are."""
-    zero = [F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("key"), F.lit(0).alias("check")]
-    shifts = [40 + _BITS * row for row in range(3)]
-    place = lambda shift, i: [F.lit((WIDTH - 1) << shift).cast("bigint").alias("mask"), F.lit(i << shift).cast("bigint").alias("bits")]
-    return F.array(*[F.struct(*zero, *place(shift, i)) for shift in shifts for i in range(WIDTH)])
+def _summed(entries: Column) -> Column:
+    """Entries of the same cell as one: a sum of signs and two sums by exclusive or. Empty cells are left out."""
 
+    def both(a: Column, b: Column) -> Column:
+        return F.struct(a["cell"].alias("cell"), (a["n"] + b["n"]).alias("n"), a["key"].bitwiseXOR(b["key"]).alias("key"), a["check"].bitwiseXOR(b["check"]).alias("check"))
 
-def _with_sums(cell: Column, n: Column, key: Column, check: Column) -> Column:
-    return F.struct(n.alias("n"), key.alias("key"), check.alias("check"), cell["mask"].alias("mask"), cell["bits"].alias("bits"))
+    def add(state: Column, entry: Column) -> Column:
+        joined = F.struct(state["done"].alias("done"), both(state["last"], entry).alias("last"))
+        return F.when(state["last"]["cell"] == entry["cell"], joined).otherwise(F.struct(F.concat(state["done"], F.array(state["last"])).alias("done"), entry.alias("last")))
 
+    nothing = F.struct(F.lit(-1).alias("cell"), F.lit(0).alias("n"), F.lit(0).cast("bigint").alias("key"), F.lit(0).alias("check"))
+    start = F.struct(F.array().cast(CELLS).alias("done"), nothing.alias("last"))
+    cells = F.aggregate(F.sort_array(entries), start, add, lambda s: F.concat(s["done"], F.array(s["last"])))
+    return F.filter(cells, lambda c: (c["n"] != 0) | (c["key"] != 0) | (c["check"] != 0))
 
-def _added(cells: Column, keys: Column, sign: int) -> Column:
-    """Cells of a part after adding ``sign`` times each of ``keys``."""
-    one = lambda c, k: _with_sums(c, c["n"] + sign, c["key"].bitwiseXOR(k), c["check"].bitwiseXOR(_check(k)))
-    return F.transform(cells, lambda cell: F.aggregate(F.filter(keys, lambda k: _belongs(k, cell)), cell, one))
 
+def level(digests: Column) -> Column:
+    """The sketch size that so many digests need."""
+    return F.greatest(F.lit(0), F.ceil(F.log2(F.greatest(F.size(digests), F.lit(1)) / PART_DIGESTS) / _SPLIT_BITS)).cast("int")
 
-def sketch(digests: Column, parts: Column) -> Column:
-    """An array of parts, each with ``CELLS`` cells, to which digests are dealt."""
-    own = lambda part: F.filter(digests, lambda k: F.pmod(k, parts) == part)
-    return F.transform(F.sequence(F.lit(0), parts - 1), lambda part: let(own(part), lambda keys: _added(_empty_part(), keys, 1)))
 
+def sketch(digests: Column, size: Column) -> Column:
+    """An array of parts, each with its cells. Digests are dealt to the parts by their lowest bits, two at a time."""
 
-def subtracted(left: Column, right: Column) -> Column:
-    cell = lambda a, b: _with_sums(a, a["n"] - b["n"], a["key"].bitwiseXOR(b["key"]), a["check"].bitwiseXOR(b["check"]))
-    return F.zip_with(left, right, lambda a, b: F.zip_with(a, b, cell))
+    def split(groups: Column, step: Column) -> Column:
+        own = lambda keys, i: F.filter(keys, lambda k: F.call_function("shiftright", k, step * _SPLIT_BITS).bitwiseAND(F.lit(SPLIT - 1).cast("bigint")) == i)
+        return F.flatten(F.transform(groups, lambda keys: F.array(*[own(keys, i) for i in range(SPLIT)])))
+
+    steps = F.when(size > 0, F.sequence(F.lit(0), size - 1)).otherwise(F.array().cast("array<int>"))
+    return F.transform(F.aggregate(steps, F.array(digests), split), lambda keys: _summed(_entries(keys)))
 
 
 def peeled(part: Column) -> Column:
     """The digests in which a part of a difference consists, or NULL if they can't be told."""
-    pure = lambda cells: F.filter(cells, lambda c: (F.abs(c["n"]) == 1) & (_check(c["key"]) == c["check"]))
-    keys = lambda found, n: F.array_distinct(F.transform(F.filter(found, lambda c: c["n"] == n), lambda c: c["key"]))
 
     def step(state: Column, _: Column) -> Column:
-        taken = lambda both: F.struct(_added(_added(state["cells"], both["more"], -1), both["less"], 1).alias("cells"), F.concat(state["found"], both["more"], both["less"]).alias("found"))
-        split = lambda found: F.when(F.size(found) > 0, let(F.struct(keys(found, 1).alias("more"), keys(found, -1).alias("less")), taken)).otherwise(state)
-        return let(pure(state["cells"]), split)
+        pure = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (F.hash(c["key"]) == c["check"]))
+        known = F.array_distinct(F.transform(pure, lambda c: F.struct(c["key"].alias("key"), c["n"].alias("n"))))
+        opposite = lambda found: F.flatten(F.transform(found, lambda f: _with_sign(_entries(F.array(f["key"])), -f["n"])))
+        taken = lambda found: F.struct(_summed(F.concat(state["cells"], opposite(found))).alias("cells"), F.concat(state["found"], F.transform(found, lambda f: f["key"])).alias("found"))
+        return let(known, lambda found: F.when(F.size(found) > 0, taken(found)).otherwise(state))
+
+    start = F.struct(part.alias("cells"), F.array().cast(KEYS).alias("found"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda s: F.when(F.size(s["cells"]) == 0, s["found"]))
 
-    start = F.struct(part.alias("cells"), F.array().cast("array<bigint>").alias("found"))
-    is_empty = lambda cells: F.forall(cells, lambda c: (c["n"] == 0) & (c["key"] == 0) & (c["check"] == 0))
-    return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda s: F.when(is_empty(s["cells"]), s["found"]))
+
+def _with_sign(entries: Column, sign: Column) -> Column:
+    return F.transform(entries, lambda e: F.struct(e["cell"].alias("cell"), sign.cast("int").alias("n"), e["key"].alias("key"), e["check"].alias("check")))
+
+
+def subtracted(left: Column, right: Column) -> Column:
+    """The difference of two sketches of one size."""
+    negative = lambda cells: F.transform(cells, lambda c: F.struct(c["cell"].alias("cell"), (-c["n"]).alias("n"), c["key"].alias("key"), c["check"].alias("check")))
+    return F.zip_with(left, right, lambda a, b: _summed(F.concat(a, negative(b))))
 
 
-def first_parts(left: Column, right: Column) -> Column:
-    """Power of four of the parts to begin with: enough for the difference that the lowest digests suggest."""
-    lowest = lambda digests: F.slice(F.sort_array(digests), 1, SAMPLED)
-    shared = F.size(F.array_intersect(lowest(left), lowest(right)))
-    differing = (F.size(left) + F.size(right)) * (1 - shared / F.greatest(F.lit(1), F.least(F.lit(SAMPLED), F.size(left), F.size(right))))
-    return F.greatest(F.lit(0), F.ceil(F.log2(F.greatest(differing, F.lit(1)) / PART_DIGESTS) / 2)).cast("int")
+def sketched(digests: Column) -> Column:
+    """Digests with their sketch, in the size that they need."""
+    return let(digests, lambda d: F.struct(d.alias("digests"), level(d).alias("level"), sketch(d, level(d)).alias("sketch")))
 
 
 def difference(left: Column, right: Column) -> Column:
-    """Digests that only one of two arrays of distinct digests has, recovered from their sketches."""
+    """Digests that only one of two texts has, recovered from their sketches (see ``sketched``)."""
 
-    def attempt(found: Column, power: Column) -> Column:
-        parts = F.pow(F.lit(4), power).cast("int")
-        recovered = F.transform(subtracted(sketch(left, parts), sketch(right, parts)), peeled)
-        return F.coalesce(found, let(recovered, lambda r: F.when(F.forall(r, lambda p: p.isNotNull()), F.flatten(r))))
+    def recovered(a: Column, b: Column) -> Column:
+        return let(F.transform(subtracted(a, b), peeled), lambda r: F.when(F.forall(r, lambda p: p.isNotNull()), F.flatten(r)))
 
-    grown = lambda first: F.aggregate(F.sequence(first, first + RETRIES), F.lit(None).cast("array<bigint>"), attempt)
-    as_they_are = F.concat(F.array_except(left, right), F.array_except(right, left))
-    return F.coalesce(let(first_parts(left, right), grown), as_they_are)
+    at = lambda text, size: F.when(text["level"] == size, text["sketch"]).otherwise(sketch(text["digests"], size))
+    attempt = lambda found, size: F.coalesce(found, recovered(at(left, size), at(right, size)))
+    larger = F.greatest(left["level"], right["level"])
+    return F.aggregate(F.sequence(larger, larger + GROWTH), F.lit(None).cast(KEYS), attempt)
 
 
 def likeness(left: Column, right: Column) -> Column:
     """Share of two texts' paragraph digests that both have, from 0 to 1; 1 if neither has any."""
-    both = F.size(left) + F.size(right)
+    both = F.size(left["digests"]) + F.size(right["digests"])
     return let(F.size(difference(left, right)), lambda d: F.when(both == 0, 1.0).otherwise((both - d) / (both + d)))
 
 
-def fingerprint(digests: Column) -> Column:
-    """The smallest sketch as text: 28 hexadecimal digits per cell, packed in base 64."""
+def packed(text_sketch: Column) -> Column:
+    """A sketch as text: per part its number of cells, then the cells, all in base 64."""
     digits = lambda value, n: F.lpad(F.right(F.hex(value), F.lit(n)), n, "0")
-    cells = F.transform(F.flatten(sketch(digests, F.lit(1))), lambda c: F.concat(digits(c["n"], 4), digits(c["key"], 16), digits(c["check"], 8)))
-    return F.translate(F.base64(F.unhex(F.array_join(cells, ""))), "\r\n", "")
-
-
-def with_successor(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with ``next_text``, the text of the row with the next higher key (after the last: the first).
-
-    Rows are dealt to ranges of keys with about as many rows each. A range's first row also goes to the range
-    before it, so each range is ordered on its own and texts move once."""
-    ranges = 1 << RANGE_BITS
-    bounds = docs.agg(F.percentile_approx(key, [i / ranges for i in range(ranges)], 10 * ranges).alias("b")).first()["b"]
-    if not bounds:
-        return docs.withColumn("next_text", F.col(text))
-    table = F.split(F.lit(",".join(map(str, bounds))), ",").cast("array<bigint>")
-    # Binary search: the last bound that is not above the key.
-    narrowed = lambda low, bit: F.when(F.get(table, low + bit) <= F.col(key), low + bit).otherwise(low)
-    steps = F.array(*[F.lit(1 << b) for b in reversed(range(RANGE_BITS))])
-    placed = docs.withColumn("_range", F.aggregate(steps, F.lit(0), narrowed))
-    firsts = placed.groupBy("_range").agg(F.min(key).alias(key))  # at most 2**RANGE_BITS rows
-    in_order = Window.orderBy("_range")
-    before = F.coalesce(F.lag("_range").over(in_order), F.max("_range").over(Window.partitionBy()))
-    firsts = firsts.select(key, before.alias("_before"))
-    homes = F.array_compact(F.array(F.struct(F.lit(0).alias("guest"), F.col("_range").alias("range")), F.when(F.col("_before").isNotNull(), F.struct(F.lit(1).alias("guest"), F.col("_before").alias("range")))))
-    dealt = placed.join(F.broadcast(firsts), key, "left").withColumn("_home", F.explode(homes)).drop("_range", "_before")
-    following = F.lead(text).over(Window.partitionBy("_home.range").orderBy("_home.guest", key))
-    return dealt.withColumn("next_text", following).where("_home.guest = 0").drop("_home")
-
-
-def edited(text: Column, other: Column) -> Column:
-    """``text`` with its second half replaced by as many of the first characters of ``other``."""
-    half = F.floor(F.length(text) / 2).cast("int")
-    return F.concat(F.left(text, F.length(text) - half), F.left(other, half))
-
-
-def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's fingerprint, that of an edited version, and how alike the document is to
-    its edited version and to the next document."""
-    docs = read_documents(spark, tables_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_successor(docs).withColumn("edited", edited(F.col("text"), F.col("next_text")))
-    rows = rows.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), F.array(*[paragraph_digests(F.col(c)) for c in ("text", "edited", "next_text")]).alias("digests"))
-
-    def compared(d: Column) -> Column:
-        return F.struct(
-            fingerprint(d[0]).alias("fingerprint"), fingerprint(d[1]).alias("edited_fingerprint"), likeness(d[0], d[1]).alias("near_edited"), likeness(d[0], d[2]).alias("near_next")
-        )
-
-    return rows.select("doc_id", "n_chars", "edited_sha256", let(F.col("digests"), compared).alias("c")).select("doc_id", "n_chars", "edited_sha256", "c.*")
+    cell = lambda c: F.concat(digits(c["cell"], 2), digits(c["n"], 4), digits(c["key"], 16), digits(c["check"], 8))
+    parts = F.transform(text_sketch, lambda cells: F.concat(digits(F.size(cells), 2), F.array_join(F.transform(cells, cell), "")))
+    return F.translate(F.base64(F.unhex(F.array_join(parts, ""))), "\r\n", "")
+
+
+def compare(df: DataFrame, text: str, others: dict[str, str]) -> DataFrame:
+    """``df`` with the ``fingerprint`` of ``text`` and, for each column and name in ``others``, that column's
+    ``<name>_fingerprint`` and ``near_<name>``, how alike it is to ``text`` from 0 to 1.
+
+    Equal texts have equal fingerprints. NULL and empty texts have no paragraphs: they are wholly alike among
+    themselves and unlike all others. Every row is compared on its own; columns named like a result are replaced."""
+    columns = [text, *others]
+
+    def results(sketches: Column) -> Column:
+        own = [packed(sketches[0]["sketch"]).alias("fingerprint")]
+        for i, name in enumerate(others.values(), 1):
+            own += [packed(sketches[i]["sketch"]).alias(f"{name}_fingerprint"), likeness(sketches[0], sketches[i]).alias(f"near_{name}")]
+        return F.struct(*own)
+
+    # The digests are a column of their own, so that texts are split once.
+    digested = df.withColumn("_digests", F.array(*[paragraph_digests(F.col(c)) for c in columns]))
+    compared = digested.withColumn("_compared", let(F.transform("_digests", sketched), results))
+    names = ["fingerprint", *[n for name in others.values() for n in (f"{name}_fingerprint", f"near_{name}")]]
+    return with_results(compared, {n: F.col(f"_compared.{n}") for n in names}).drop("_digests", "_compared")

@@ -85,20 +85,24 @@ def test_fingerprints_recover_differences(spark):
     a, b = list(range(1, 200)), list(range(120, 400))
     mixed = lambda c: F.transform(c, lambda x: F.xxhash64(x))
     rows = spark.createDataFrame([(a, b), (a, a), ([], []), ([], b)], "a array<int>, b array<int>").select(mixed("a").alias("a"), mixed("b").alias("b"))
-    for r in rows.select("a", "b", fingerprints.difference(F.col("a"), F.col("b")).alias("d")).collect():
+    for r in rows.select("a", "b", fingerprints.difference(fingerprints.sketched(F.col("a")), fingerprints.sketched(F.col("b"))).alias("d")).collect():
         assert sorted(r["d"]) == sorted(set(r["a"]) ^ set(r["b"]))
 
 
 def test_an_edit_within_a_line_leaves_its_other_sentences_alike(spark):
     line = [f"This is sentence {i}." for i in range(20)]
     texts = spark.createDataFrame([(" ".join(line), " ".join(line[:10]) + " All else is new.")], "a string, b string")
-    alike = fingerprints.likeness(*[fingerprints.paragraph_digests(F.col(c)) for c in "ab"])
+    alike = fingerprints.likeness(*[fingerprints.sketched(fingerprints.paragraph_digests(F.col(c))) for c in "ab"])
     assert texts.select(alike.alias("l")).first()["l"] == pytest.approx(10 / 21)
 
 
-def test_successor_wraps_around(spark):
-    docs = spark.createDataFrame([(i * i, str(i)) for i in range(50)], "doc_id long, text string")
-    assert by_id(fingerprints.with_successor(docs), "next_text") == {i * i: str((i + 1) % 50) for i in range(50)}
+def test_fingerprints_of_odd_texts(spark, odd_docs, no_docs):
+    docs = odd_docs.withColumn("other", F.lit("One. Two.")).withColumn("Near_other", F.lit(5))
+    done = fingerprints.compare(docs.withColumn("same", F.col("text")), "text", {"same": "same", "other": "other"})
+    rows = done.collect()
+    assert len(rows) == odd_docs.count() and {r["near_same"] for r in rows} == {1.0} and {r["near_other"] for r in rows} == {0.0}
+    assert len({(r["text"] or "", r["fingerprint"]) for r in rows}) == len({r["fingerprint"] for r in rows}) == 7
+    assert fingerprints.compare(no_docs, "text", {"lang": "lang"}).count() == 0
 
 
 def test_mix(spark, odd_docs, no_docs):
