@@ -22,8 +22,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return neardup.without_near_duplicates(docs)
+    """One document of each group of near duplicates.
+
+    Rows are told apart by their place in the files that ``docs`` is read from, as keys can be NULL or repeat."""
+    placed = docs.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place"))
+    return neardup.without_near_duplicates(placed, key="_place").drop("_place")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
     Rows are told apart by their place in the files that ``docs`` is read from, as keys can be NULL or repeat."""
     docs, place = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")), ["_file", "_row"]
     taken = mixing.mix(docs.select("doc_id", "source", "text", *place)).where("taken > 0")
-    copies = taken.select(*place, F.round(F.col("taken") / F.col("size")).cast("int").alias("copies")).where("copies > 0")
-    return docs.join(copies, place).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop(*place, "copies", "copy")
+    copies = taken.select(*place, F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies")).where("_copies > 0")
+    return docs.join(copies, place).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop(*place, "_copies", "_copy")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
