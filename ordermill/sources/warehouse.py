@@ -38,7 +38,7 @@ from pyspark.sql import types as T
 from ordermill.operators.incremental import align_to_schema
 from ordermill.schema import FACT_SCHEMA, ORDER_SCHEMA
 
-APPEND_TABLES = ("raw_orders", "load_log", "quarantine", "file_report", "run_status", "enriched_lines", "enriched_loads")
+APPEND_TABLES = ("raw_orders", "load_log", "quarantine", "quarantined_files", "file_report", "run_status", "enriched_lines", "enriched_loads")
 
 # Folder-per-month layout of the daily fact.
 FACT_PARTITION = "sales_month"

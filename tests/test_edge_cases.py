@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.contract import unstorable
 from ordermill.operators.incremental import full_refresh, incremental_daily_sales
+from ordermill.plans.replay import replay_incremental_runs
 from ordermill.schema import FACT_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA
 from ordermill.sources.csv import read_csv, write_csv
 from ordermill.sources.feed import bad_number
@@ -56,3 +57,9 @@ def test_quotes_and_line_breaks_survive_csv(spark, scratch):
     rows = spark.createDataFrame([line(dt.datetime(2026, 3, 1), country='a "b"\nc')], ORDER_SCHEMA)
     write_csv(rows, f"{scratch}/csv")
     assert read_csv(spark, f"{scratch}/csv").collect() == rows.collect()
+
+
+def test_a_replay_over_an_empty_fact_counts_every_line(spark):
+    old, new = [spark.createDataFrame([line(dt.datetime(y, 1, 1))], ORDER_SCHEMA) for y in (1899, 2024)]
+    fact = replay_incremental_runs(old, spark.createDataFrame([], FACT_SCHEMA), new.withColumn("batch_id", F.lit(1).cast("long")), [1])
+    assert sorted(r["sales_date"].year for r in fact.collect()) == [1899, 2024]
