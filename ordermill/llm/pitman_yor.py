@@ -1,235 +1,291 @@
 """Language-model scores: a hierarchical Pitman-Yor model of words after words.
 
-There is a restaurant for each class of preceding word (its last two bytes). All of them share
-one parent, which knows words whatever precedes them, and the parent falls back on equal
-chances. Gibbs sampling seats a word's occurrences at tables in every restaurant; a table
-counts as one customer of the parent. A word's seats depend on other words only through totals
-per restaurant, so each sweep samples all words side by side and passes the totals on. Scores
+Every word has a restaurant of its own for the words that follow it. All of them share one
+parent, which knows words whatever precedes them, and the parent falls back on equal chances.
+Gibbs sampling seats a word's occurrences at tables in every restaurant; a table counts as one
+customer of the parent. A seat depends on other words only through totals per restaurant and per
+dish, so each sweep seats all pairs of words side by side and then renews those totals. Scores
 use the mean of the predictive probabilities over the last sweeps.
 
-Words travel as 64-bit hashes. The most frequent ones are broadcast with all they need; the
-others meet their counts in a join.
+Pairs, words and their totals are tables that grow with the corpus, and texts meet them in joins.
+Copies of the most frequent words and pairs, limited in number, are broadcast to spare most
+tokens the joins. Words travel as 64-bit hashes.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from ordermill.llm.hashing import TEXT_AT_ONCE, hashed_words, joined_bytes
+from ordermill.llm.hashing import TEXT_AT_ONCE, hashed_words, joined_bytes, mixed
 from ordermill.llm.language import held_out
-from ordermill.llm.text import read_documents, slices
+from ordermill.llm.text import read_documents, slices, with_results
+from ordermill.sources.warehouse import ensure_checkpoint_dir
 
-RESTAURANTS = 64
 DISCOUNT = 0.75
 STRENGTH = 1.0
 
-# Sweeps over all words before, and during, which predictive probabilities are averaged; rounds of seating in each.
-BURN_IN = 2
-SAMPLES = 3
-ROUNDS = 2
+# Sweeps over all pairs before, and during, which predictive probabilities are averaged.
+BURN_IN = 1
+SAMPLES = 2
 
-# Words whose probabilities are broadcast, 260 bytes each.
-FREQUENT_WORDS = 50_000
+# Most words and pairs that are broadcast, about 50 and 12 bytes each.
+FREQUENT_WORDS = 500_000
+FREQUENT_PAIRS = 1_000_000
 
 # Stands for the end of a text, and for what precedes its first word.
 END = np.uint64(1)
 
 
 def tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and restaurant of every token, and their text's index: lower-cased words, then one end per text."""
-    data, offsets = joined_bytes(texts, lower=True)
-    hashes, starts, bounds = hashed_words(data, offsets)
-    white = (data == 32) | ((data >= 9) & (data <= 13))
-    ends = np.flatnonzero(white & ~np.concatenate([[True], white[:-1]]))
-    last = data[ends - 1].astype(np.int64) * 31 + np.where(ends - starts > 1, data[np.maximum(ends - 2, 0)], 0)
-    at_end = bounds[1:]
-    hashes = np.insert(hashes, at_end, END)
-    classes = np.insert(last % (RESTAURANTS - 1) + 1, at_end, 0)
-    return hashes, np.concatenate([[0], classes[:-1]]), np.repeat(np.arange(len(texts)), np.diff(bounds) + 1)
-
-
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for texts in slices(batch.column(0), 4 * TEXT_AT_ONCE):
-            hashes, places, _ = tokens(texts)
-            order = np.lexsort((places, hashes))
-            hashes, places = hashes[order], places[order]
-            first = np.flatnonzero(np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (places[1:] != places[:-1])]))
-            n = np.diff(np.append(first, len(hashes)))
-            yield pa.RecordBatch.from_pydict({"word": pa.array(hashes[first].view(np.int64)), "place": pa.array(places[first], pa.int32()), "n": pa.array(n, pa.int64())})
+    """Hash of every token, hash of the one before it, and their text's index: lower-cased words, then one end per text."""
+    hashes, _, bounds = hashed_words(*joined_bytes(texts, lower=True))
+    hashes = np.insert(hashes, bounds[1:], END)
+    return hashes, np.concatenate([[END], hashes[:-1]]), np.repeat(np.arange(len(texts)), np.diff(bounds) + 1)
 
 
-@dataclass(frozen=True)
-class Totals:
-    """Customers and tables of every restaurant, the parent last."""
+def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mixed(before + np.uint64(7)) ^ word
 
-    customers: np.ndarray
-    tables: np.ndarray
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for texts in slices(batch.column(0), 4 * TEXT_AT_ONCE):
+            word, before, _ = tokens(texts)
+            _, first, n = np.unique(_pair(before, word), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_pydict({"before": pa.array(before[first].view(np.int64)), "word": pa.array(word[first].view(np.int64)), "n": pa.array(n, pa.int64())})
 
 
-def seated(customers: np.ndarray, pull: np.ndarray, draw: np.random.Generator) -> np.ndarray:
+def seated(customers: np.ndarray, pull: np.ndarray, seed: np.ndarray) -> np.ndarray:
     """Tables after seating customers of one dish in turn: a new table has weight ``pull``, those taken
-    have one less ``DISCOUNT`` per customer and table. Later customers come in groups of an eighth of those there."""
+    have one less ``DISCOUNT`` per customer and table. Later customers come in groups of an eighth of
+    those there. Draws follow from ``seed``, so that a repeated task seats alike."""
     tables, there = np.minimum(customers, 1), np.minimum(customers, 1)
     active = np.flatnonzero(customers > 1)
+    turn = 0
     while len(active):
         here, now = there[active], tables[active]
         come = np.minimum(np.maximum(1, here // 8), customers[active] - here)
         chance = pull[active] / (here - DISCOUNT * now + pull[active])
-        tables[active] += draw.binomial(come, chance)
+        turn += 1
+        drawn = (mixed(seed[active] + np.uint64(turn)) >> np.uint64(11)) / float(1 << 53)
+        tables[active] += np.floor(come * chance + drawn).astype(np.int64)
         there[active] += come
         active = active[there[active] < customers[active]]
     return tables
 
 
-def _sweep(word: np.ndarray, place: np.ndarray, n: np.ndarray, totals: Totals, vocabulary: int, draw: np.random.Generator) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Seat the occurrences of some words, numbered from 0: tables per word and place, then the words'
-    customers and tables at the parent and their probability there."""
-    open_new = (STRENGTH + DISCOUNT * totals.tables) / (STRENGTH + totals.customers)
-    size = word.max(initial=-1) + 1
-    chance = np.bincount(word, n, size) / max(n.sum(), 1)
-    for _ in range(ROUNDS):
-        tables = seated(n, (STRENGTH + DISCOUNT * totals.tables[place]) * chance[word], draw)
-        above = np.bincount(word, tables, size).astype(np.int64)
-        parents = seated(above, np.full(size, (STRENGTH + DISCOUNT * totals.tables[-1]) / (vocabulary + 1)), draw)
-        chance = (above - DISCOUNT * parents) / (STRENGTH + totals.customers[-1]) + open_new[-1] / (vocabulary + 1)
-    return tables, above, parents, chance
+def _with_tables(rows: DataFrame, customers: str, sweep: int, *keys: str) -> DataFrame:
+    """``rows`` with the number of ``tables`` at which their customers sit, given the column ``pull``."""
 
+    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seed = np.full(batch.num_rows, sweep + 1, dtype=np.uint64)
+            for key in keys:
+                seed = mixed(seed * np.uint64(31) + batch.column(key).to_numpy().view(np.uint64))
+            tables = seated(batch.column(customers).to_numpy(), batch.column("pull").to_numpy(), seed)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(tables, pa.int64())], [*batch.schema.names, "tables"])
 
-def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    lengths = batch.column("places").value_lengths().to_numpy()
-    return np.repeat(np.arange(len(lengths)), lengths), batch.column("places").flatten().to_numpy().astype(np.int64), batch.column("counts").flatten().to_numpy()
+    return rows.mapInArrow(seat, StructType([*rows.schema.fields, StructField("tables", LongType())]))
 
 
-def _drawn(batch: pa.RecordBatch, sweep: int) -> np.random.Generator:
-    return np.random.default_rng([sweep, int(batch.column("word")[0].as_py()) % (1 << 63)])
+def _kept(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read again."""
+    path = f"{ensure_checkpoint_dir(df.sparkSession, None)}/words-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @dataclass(frozen=True)
 class WordModel:
-    """``words`` has per word its ``count``, its chance at the parent and, per place where it was seen, what that adds."""
+    """``words`` has per word its ``count`` and, per sample, its ``chances`` at the parent and the share
+    (``opens``) that its own restaurant leaves to the parent. ``pairs`` has, per pair of words seen in
+    sequence, its customers less the discount of their tables (``weight``)."""
 
     words: DataFrame
+    pairs: DataFrame
     tokens: int
     vocabulary: int
-    fall_back: np.ndarray  # share that each restaurant leaves to the parent
-    unseen: float  # chance at the parent of a word never seen
+    unseen: list[float]  # per sample, the chance at the parent of a word never seen
+
+
+def _at_parent(words: DataFrame, vocabulary: int, tables: int, sweep: int) -> tuple[DataFrame, int, float]:
+    """Words seated at the parent, with their ``chance`` there; the parent's tables; the chance of an unseen word."""
+    pull = F.lit((STRENGTH + DISCOUNT * tables) / (vocabulary + 1))
+    placed = _kept(_with_tables(words.withColumn("pull", pull), "customers", sweep, "word"))
+    sums = placed.agg(F.coalesce(F.sum("customers"), F.lit(0)).alias("customers"), F.coalesce(F.sum("tables"), F.lit(0)).alias("tables")).first()
+    unseen = (STRENGTH + DISCOUNT * sums["tables"]) / (STRENGTH + sums["customers"]) / (vocabulary + 1)
+    chance = (F.col("customers") - DISCOUNT * F.col("tables")) / (STRENGTH + sums["customers"]) + unseen
+    return placed.withColumn("chance", chance).drop("pull", "tables"), sums["tables"], unseen
 
 
 def train(texts: DataFrame, text: str = "text") -> WordModel:
     """Learn from every row of ``texts``; NULL counts as an empty text, which has an end only."""
-    counted = texts.select(text).mapInArrow(_count_tokens, "word long, place int, n long").groupBy("word", "place").agg(F.sum("n").alias("n"))
-    seen = F.sort_array(F.collect_list(F.struct("place", "n")))  # at most one entry per restaurant
-    words = counted.groupBy("word").agg(F.sum("n").alias("count"), seen.alias("s")).select("word", "count", F.col("s.place").alias("places"), F.col("s.n").alias("counts")).checkpoint()
+    counted = texts.select(text).mapInArrow(_count_pairs, "before long, word long, n long")
+    pairs = _kept(counted.groupBy("before", "word").agg(F.sum("n").alias("n")))
+    # A pair seen once has one table in every sweep; only the others are seated anew.
+    once = F.count_if(F.col("n") == 1)
+    dishes = pairs.groupBy("word").agg(F.sum("n").alias("count"), F.count("*").alias("customers"), once.alias("once_after"))
+    rooms = pairs.groupBy(F.col("before").alias("word")).agg(F.count("*").alias("own_tables"), once.alias("once_before"))
+    words = _kept(dishes.join(rooms, "word"))  # every token precedes one and follows one
     size = words.agg(F.count("*").alias("v"), F.coalesce(F.sum("count"), F.lit(0)).alias("n")).first()
-    customers = np.zeros(RESTAURANTS + 1)
-    for row in words.select(F.explode(F.arrays_zip("places", "counts")).alias("s")).groupBy("s.places").agg(F.sum("s.counts").alias("n")).collect():
-        customers[row["places"]] = row["n"]
-    customers[-1] = size["v"]
-    totals, history = Totals(customers, customers * 0.5), []
-    for sweep in range(BURN_IN + SAMPLES - 1):
-        if sweep >= BURN_IN:
-            history.append(totals)
-        totals = _next_totals(words, totals, size["v"], sweep)
-    history.append(totals)
-    left = [(STRENGTH + DISCOUNT * t.tables) / (STRENGTH + t.customers) for t in history]
-    fall_back = np.mean(left, axis=0)
-    return WordModel(_predictive(words, history, size["v"]), size["n"], size["v"], fall_back[:-1], fall_back[-1] / (size["v"] + 1))
-
-
-def _next_totals(words: DataFrame, totals: Totals, vocabulary: int, sweep: int) -> Totals:
-    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables, above_all = np.zeros(RESTAURANTS + 1), 0
-        for batch in batches:
-            if batch.num_rows:
-                word, place, n = _flat(batch)
-                own, above, parents, _ = _sweep(word, place, n, totals, vocabulary, _drawn(batch, sweep))
-                tables += np.append(np.bincount(place, own, RESTAURANTS), parents.sum())
-                above_all += above.sum()
-        yield pa.RecordBatch.from_pydict({"place": pa.array(range(RESTAURANTS + 2), pa.int32()), "n": pa.array([*tables, above_all], pa.float64())})
+    empty = F.array().cast("array<double>")
+    state, parent_tables, _ = _at_parent(words.withColumns({"chances": empty, "opens": empty}), size["v"], size["v"], 0)
+    seats = pairs.where("n > 1").withColumn("sampled", F.lit(0).cast("long"))
+    unseen = []
+    for sweep in range(1, BURN_IN + SAMPLES + 1):
+        sampling = sweep > BURN_IN
+        rooms = state.select(F.col("word").alias("before"), (STRENGTH + DISCOUNT * F.col("own_tables")).alias("open"))
+        met = seats.join(state.select("word", "chance"), "word").join(rooms, "before").select("before", "word", "n", "sampled", (F.col("open") * F.col("chance")).alias("pull"))
+        placed = _kept(_with_tables(met, "n", sweep, "before", "word").drop("pull"))
+        customers = placed.groupBy("word").agg(F.sum("tables").alias("more"))
+        own = placed.groupBy(F.col("before").alias("word")).agg(F.sum("tables").alias("more_own"))
+        renewed = state.drop("customers", "own_tables", "chance").join(customers, "word", "left").join(own, "word", "left")
+        total = lambda once, more: F.col(once) + F.coalesce(F.col(more), F.lit(0))
+        renewed = renewed.withColumns({"customers": total("once_after", "more"), "own_tables": total("once_before", "more_own")}).drop("more", "more_own")
+        state, parent_tables, never = _at_parent(renewed, size["v"], parent_tables, sweep)
+        if sampling:
+            unseen.append(never)
+            opened = (STRENGTH + DISCOUNT * F.col("own_tables")) / (STRENGTH + F.col("count"))
+            state = state.withColumns({"chances": F.array_append("chances", F.col("chance")), "opens": F.array_append("opens", opened)})
+            placed = placed.withColumn("sampled", F.col("sampled") + F.col("tables"))
+        seats = placed.drop("tables")
+    weights = seats.select("before", "word", "n", (F.col("n") - DISCOUNT / SAMPLES * F.col("sampled")).alias("weight"))
+    singles = pairs.where("n = 1").select("before", "word", "n", F.lit(1 - DISCOUNT).alias("weight"))
+    return WordModel(_kept(state.select("word", "count", "chances", "opens")), singles.unionAll(weights), size["n"], size["v"], unseen)
+
+
+def _most_frequent(df: DataFrame, count: str, limit: int) -> DataFrame:
+    """The rows with the greatest ``count``, ties together, ``limit`` at most."""
+    size = F.floor(F.log2(count) * 8)
+    least, found = None, 0
+    for row in sorted(df.groupBy(size.alias("size")).agg(F.count("*").alias("n")).collect(), reverse=True):
+        found += row["n"]
+        if found > limit:
+            break
+        least = row["size"]
+    return df.where(F.lit(False) if least is None else size >= least)
 
-    sums = {r["place"]: r["n"] for r in words.mapInArrow(seat, "place int, n double").groupBy("place").agg(F.sum("n").alias("n")).collect()}
-    found = np.array([sums.get(i, 0.0) for i in range(RESTAURANTS + 2)])
-    return Totals(np.append(totals.customers[:-1], found[-1]), found[:-1])
 
+@dataclass(frozen=True)
+class _Frequent:
+    """What is broadcast: sorted hashes of words and pairs, with their figures in the same order."""
 
-def _predictive(words: DataFrame, history: list[Totals], vocabulary: int) -> DataFrame:
-    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                word, place, n = _flat(batch)
-                chances, added = np.zeros(batch.num_rows), np.zeros(len(n))
-                for sweep, totals in enumerate(history):
-                    tables, _, _, chance = _sweep(word, place, n, totals, vocabulary, _drawn(batch, BURN_IN + sweep))
-                    chances += chance / len(history)
-                    added += (n - DISCOUNT * tables) / (STRENGTH + totals.customers[place]) / len(history)
-                lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.bincount(word, minlength=batch.num_rows))), pa.int32()), pa.array(added.astype(np.float32)))
-                yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("count"), pa.array(chances), batch.column("places"), lists], ["word", "count", "chance", "places", "added"])
-
-    return words.mapInArrow(average, "word long, count long, chance double, places array<int>, added array<float>").checkpoint()
-
-
-def _frequent(model: WordModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted hashes of the most frequent words, their counts, and their probability in every restaurant."""
-    top = model.words.orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).toArrow().combine_chunks()
-    column = lambda name: top.column(name).combine_chunks() if top.num_rows else pa.array([])
-    if not top.num_rows:
-        return np.zeros(0, np.uint64), np.zeros(0), np.zeros((0, RESTAURANTS), np.float32)
-    chances = (column("chance").to_numpy()[:, None] * model.fall_back).astype(np.float32)
-    lengths = column("places").value_lengths().to_numpy()
-    chances[np.repeat(np.arange(top.num_rows), lengths), column("places").flatten().to_numpy()] += column("added").flatten().to_numpy()
-    hashes = column("word").to_numpy().view(np.uint64)
+    words: np.ndarray
+    counts: np.ndarray
+    chances: np.ndarray
+    opens: np.ndarray
+    pairs: np.ndarray
+    weights: np.ndarray
+
+
+def _frequent(model: WordModel) -> _Frequent:
+    words = _most_frequent(model.words, "count", FREQUENT_WORDS).toArrow()
+    pairs = _most_frequent(model.pairs, "n", FREQUENT_PAIRS).select("before", "word", "weight").toArrow()
+    hashes = words["word"].to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    return hashes[order], column("count").to_numpy()[order], chances[order]
+    sampled = lambda name: words[name].combine_chunks().flatten().to_numpy().reshape(-1, SAMPLES)[order]
+    keys = _pair(pairs["before"].to_numpy().view(np.uint64), pairs["word"].to_numpy().view(np.uint64))
+    by_key = np.argsort(keys)
+    return _Frequent(hashes[order], words["count"].to_numpy()[order], sampled("chances"), sampled("opens"), keys[by_key], pairs["weight"].to_numpy()[by_key])
+
 
+def _found(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    at = np.searchsorted(known, wanted)
+    return at, np.append(known, np.uint64(0))[at] == wanted
 
-def score(docs: DataFrame, model: WordModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per key: ``n_tokens``, ``n_known`` (tokens that training has), ``base_score`` (log10 probability
+
+_PARTS = "a long, b long, before long, word long, share double, rest double, tokens long, known long, base double, own double"
+
+
+def score(docs: DataFrame, model: WordModel, text: str = "text") -> DataFrame:
+    """``docs`` with ``n_tokens``, ``n_known`` (tokens that training has), ``base_score`` (log10 probability
     under add-one unigrams), ``score`` (under the model) and ``perplexity``.
 
-    NULL and empty texts have one token, their end. Rows with equal keys, NULL too, count as one document."""
-    shared = docs.sparkSession.sparkContext.broadcast((_frequent(model), model.fall_back, model.tokens + model.vocabulary + 1))
+    Every row has a result of its own, whatever its keys. NULL and empty texts have one token, their end.
+    Equal texts are told by two hashes and score alike."""
+    whole = F.coalesce(F.col(text), F.lit(""))
+    a, b = F.xxhash64(whole), F.crc32(whole.cast("binary"))
+    shared = docs.sparkSession.sparkContext.broadcast(_frequent(model))
+    total = model.tokens + model.vocabulary + 1
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (known, counts, chances), _, total = shared.value
-        for batch in batches:
-            done = 0
-            for texts in slices(batch.column(1), TEXT_AT_ONCE):
-                keys = batch.column(0).slice(done, len(texts))
-                done += len(texts)
-                hashes, places, text_of = tokens(texts)
-                at = np.searchsorted(known, hashes)
-                found = np.append(known, np.uint64(0))[at] == hashes
-                sums = lambda values: np.bincount(text_of[found], values, len(texts))
-                base = sums(np.log10((counts[at[found]] + 1) / total)) if found.any() else np.zeros(len(texts))
-                own = sums(np.log10(chances[at[found], places[found]].astype(np.float64))) if found.any() else np.zeros(len(texts))
-                number = np.bincount(text_of[found], minlength=len(texts))
-                rare = ~found
-                rows = [pa.concat_arrays([keys, keys.take(pa.array(text_of[rare]))])]
-                rows += [pa.concat_arrays([pa.nulls(len(texts), kind), pa.array(values, kind)]) for kind, values in ((pa.int64(), hashes[rare].view(np.int64)), (pa.int32(), places[rare]))]
-                rows += [pa.concat_arrays([pa.array(values, pa.float64()), pa.nulls(int(rare.sum()), pa.float64())]) for values in (number, base, own)]
-                yield pa.RecordBatch.from_arrays(rows, ["id", "word", "place", "n", "base", "own"])
-
-    kind = docs.schema[key].dataType.simpleString()
-    parts = docs.select(key, text).mapInArrow(look_up, f"id {kind}, word long, place int, n double, base double, own double")
-    # The broadcast words and the sums over them have no word here, and match none.
-    joined = parts.join(model.words, "word", "left")
-    fall_back = F.get(F.array(*[F.lit(float(f)) for f in model.fall_back]), F.col("place"))
-    seen = F.coalesce(F.get("added", F.array_position("places", F.col("place")).cast("int") - 1), F.lit(0.0))
-    is_word = F.col("word").isNotNull()
-    summed = joined.groupBy(F.col("id").alias(key)).agg(
-        F.sum(F.when(is_word, 1).otherwise(F.col("n"))).cast("long").alias("n_tokens"),
-        F.sum(F.when(is_word, F.when(F.col("count") > 0, 1).otherwise(0)).otherwise(F.col("n"))).cast("long").alias("n_known"),
-        F.sum(F.when(is_word, F.log10((F.coalesce("count", F.lit(0)) + 1) / (model.tokens + model.vocabulary + 1))).otherwise(F.col("base"))).alias("base_score"),
-        F.sum(F.when(is_word, F.log10(seen + fall_back * F.coalesce("chance", F.lit(model.unseen)))).otherwise(F.col("own"))).alias("score"),
-    )
-    return summed.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
+        """Sums over pairs that are broadcast, one row per text, and a row for every other pair of two broadcast words."""
+        top = shared.value
+        for batch, texts, word, before, text_of in _token_batches(batches):
+            at, known = _found(top.words, word)
+            at_before, known_before = _found(top.words, before)
+            both = known & known_before
+            at, at_before, text_of, word, before = at[both], at_before[both], text_of[both], word[both], before[both]
+            share = 1 / (STRENGTH + top.counts[at_before])
+            rest = (top.opens[at_before] * top.chances[at]).mean(axis=1)
+            at_pair, done = _found(top.pairs, _pair(before, word))
+            left = ~done
+            sums = lambda of, values: np.bincount(of, values, len(texts)).astype(np.float64)
+            own = sums(text_of[done], np.log10(top.weights[at_pair[done]] * share[done] + rest[done]))
+            number = np.bincount(text_of, minlength=len(texts))
+            base = sums(text_of, np.log10((top.counts[at] + 1) / total))
+            ids = [batch.column(i).to_numpy() for i in (0, 1)]
+            n = int(left.sum())
+            # A text's own row has a key that no pair has, and that spreads these rows evenly.
+            columns = [np.append(i, i[text_of[left]]) for i in ids]
+            columns += [np.append(ids[0], before[left].view(np.int64)), np.append(np.zeros(len(texts), np.int64), word[left].view(np.int64))]
+            columns += [np.append(np.zeros(len(texts)), values[left]) for values in (share, rest)]
+            columns += [np.append(values, np.zeros(n, values.dtype)) for values in (number, number, base)]
+            owned = pa.concat_arrays([pa.array(own, pa.float64()), pa.nulls(n, pa.float64())])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), owned], _PARTS.replace(" long", "").replace(" double", "").split(", "))
+
+    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for every pair with a word that is not broadcast."""
+        top = shared.value
+        for batch, _, word, before, text_of in _token_batches(batches):
+            rare = ~(_found(top.words, word)[1] & _found(top.words, before)[1])
+            ids = [batch.column(i).to_numpy()[text_of[rare]] for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, ids), pa.array(before[rare].view(np.int64)), pa.array(word[rare].view(np.int64))], ["a", "b", "before", "word"])
+
+    texts = docs.select(a.alias("a"), b.alias("b"), F.col(text).alias("text"))
+    rooms = model.words.select(F.col("word").alias("before"), F.col("count").alias("customers"), "opens")
+    rare = texts.mapInArrow(others, "a long, b long, before long, word long").join(model.words.drop("opens"), "word", "left").join(rooms, "before", "left")
+    rare = rare.select("a", "b", "before", "word", *_rare_figures(model, total), F.lit(None).cast("double").alias("own"))
+    joined = texts.mapInArrow(look_up, _PARTS).unionByName(rare).join(model.pairs.drop("n"), ["before", "word"], "left")
+    chance = F.coalesce("weight", F.lit(0.0)) * F.col("share") + F.col("rest")
+    sums = joined.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("tokens", "known", "base")], F.sum(F.coalesce("own", F.log10(chance))).alias("own"))
+    copies = texts.groupBy("a", "b").agg(F.count("*").alias("copies"))
+    each = sums.join(copies, ["a", "b"]).select(F.col("a").alias("_a"), F.col("b").alias("_b"), *[(F.col(c) / F.col("copies")).alias(f"_{c}") for c in ("tokens", "known", "base", "own")])
+    results = {"n_tokens": F.col("_tokens").cast("long"), "n_known": F.col("_known").cast("long"), "base_score": F.col("_base"), "score": F.col("_own")}
+    results["perplexity"] = F.pow(F.lit(10.0), -F.col("_own") / F.col("_tokens"))
+    return with_results(docs.withColumns({"_a": a, "_b": b}).join(each, ["_a", "_b"]), results).drop("_a", "_b", "_tokens", "_known", "_base", "_own")
+
+
+def _token_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Batches cut to the texts laid out at once, with these texts and their tokens."""
+    for batch in batches:
+        done = 0
+        for texts in slices(batch.column(2), TEXT_AT_ONCE):
+            yield (batch.slice(done, len(texts)), texts, *tokens(texts))
+            done += len(texts)
+
+
+def _rare_figures(model: WordModel, total: int) -> list[Column]:
+    """Of a token joined with its word and the word before it: what ``_PARTS`` has after the keys, but for ``own``."""
+    count = F.coalesce("count", F.lit(0))
+    chances = F.coalesce("chances", F.array(*map(F.lit, model.unseen)))
+    opens = F.coalesce("opens", F.array_repeat(F.lit(1.0), SAMPLES))
+    rest = sum((chances[i] * opens[i] for i in range(SAMPLES)), F.lit(0.0)) / SAMPLES
+    return [
+        (1 / (STRENGTH + F.coalesce("customers", F.lit(0)))).alias("share"),
+        rest.alias("rest"),
+        F.lit(1).cast("long").alias("tokens"),
+        (count > 0).cast("long").alias("known"),
+        F.log10((count + 1) / total).alias("base"),
+    ]
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

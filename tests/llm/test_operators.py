@@ -1,5 +1,6 @@
 """Each operator against plain Python or an exact round trip, on small texts made up for the tests."""
 
+import math
 import os
 import re
 from collections import Counter
@@ -13,6 +14,7 @@ from ordermill.llm import bpe, fingerprints, language, mixing, neardup, pitman_y
 from ordermill.llm.columns import running_total
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
+LOWER = {c: c + 32 for c in range(65, 91)}
 
 
 def by_id(df, *columns):
@@ -133,15 +135,42 @@ def test_highest_quotients(spark):
     assert {r["place"]: r["quota"] for r in found} == {p: quotas[p] for p, _ in claims}
 
 
-def test_language_model(spark, odd_docs, no_docs):
+def test_word_scores(odd_docs, no_docs):
     model = pitman_yor.train(odd_docs)
-    scores = by_id(pitman_yor.score(odd_docs.dropDuplicates(["doc_id"]), model), "n_tokens", "n_known", "score")
-    assert scores[0][:2] == scores[1][:2] == (1, 1) and scores[3][0] == 11
-    assert all(s[2] < 0 for s in scores.values())
-    # Probabilities of all words after a given one, and of an unseen one, add up to one.
-    words = model.words.select("chance").collect()
-    assert 0.9 < sum(r["chance"] for r in words) + model.unseen < 1.1
-    assert pitman_yor.score(odd_docs.limit(1), pitman_yor.train(no_docs)).first()["n_known"] == 0
+    scored = pitman_yor.score(odd_docs, model)
+    rows = scored.collect()
+    assert scored.columns == [c for c in odd_docs.columns if c != "score"] + ["n_tokens", "n_known", "base_score", "score", "perplexity"]
+    assert len(rows) == odd_docs.count()  # a repeated row has a result of its own
+    texts = [[w.translate(LOWER) for w in WORD.findall(r["text"] or "")] + [None] for r in rows]
+    counts = Counter(w for text in texts for w in text)
+    size = sum(counts.values()) + len(counts) + 1
+    for row, text in zip(rows, texts):
+        assert row["n_tokens"] == row["n_known"] == len(text)
+        assert math.isclose(row["base_score"], sum(math.log10((counts[w] + 1) / size) for w in text), rel_tol=1e-9)
+        assert row["score"] < 0
+    unknown = pitman_yor.score(odd_docs, pitman_yor.train(no_docs)).collect()
+    assert {r["n_known"] for r in unknown} == {0} and all(abs(r["score"]) < 1e-9 for r in unknown)  # one chance for all
+    assert pitman_yor.score(no_docs, model).count() == 0
+
+
+def test_words_are_scored_by_the_word_before(spark, monkeypatch):
+    lines = ["red apple green pear"] * 20 + ["green apple"] * 2 + ["blue sky"]
+    model = pitman_yor.train(spark.createDataFrame([(t,) for t in lines], "text string"))
+    assert model.pairs.count() == 11 and model.words.count() == 7
+    tests = spark.createDataFrame([(None, "red apple"), (None, "apple red"), (1, "red unseen"), (1, "new new")], "doc_id long, text string")
+    scores = {r["text"]: r["score"] for r in pitman_yor.score(tests, model).collect()}
+    assert scores["red apple"] > scores["apple red"] and scores["red apple"] > scores["red unseen"]
+    # Scores are the same when nothing is broadcast and every pair meets the model in joins.
+    monkeypatch.setattr(pitman_yor, "FREQUENT_WORDS", 0)
+    monkeypatch.setattr(pitman_yor, "FREQUENT_PAIRS", 0)
+    joined = {r["text"]: r["score"] for r in pitman_yor.score(tests, model).collect()}
+    assert all(math.isclose(joined[t], s, rel_tol=1e-9) for t, s in scores.items())
+    # The chances of all words after a given one, and that of an unseen one, add up to one.
+    words, pairs = {r["word"]: r for r in model.words.collect()}, model.pairs.collect()
+    for before, room in words.items():
+        seen = sum(p["weight"] for p in pairs if p["before"] == before) / (pitman_yor.STRENGTH + room["count"])
+        parent = [sum(w["chances"][s] for w in words.values()) + model.unseen[s] for s in range(pitman_yor.SAMPLES)]
+        assert math.isclose(seen + np.mean([o * p for o, p in zip(room["opens"], parent)]), 1, rel_tol=1e-9)
 
 
 def test_near_duplicates(spark, odd_docs, no_docs):
