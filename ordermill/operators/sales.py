@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.operators.models import sales_day
@@ -79,3 +81,71 @@ def customer_retention(lines: DataFrame) -> DataFrame:
     active = weeks.join(cohorts, "customer_id").groupBy("cohort_week", later).agg(F.count("*").cast("bigint").alias("customers"))
     sizes = cohorts.groupBy("cohort_week").agg(F.count("*").cast("bigint").alias("cohort_size"))
     return active.join(sizes, "cohort_week").select("cohort_week", "weeks_later", "customers", "cohort_size")
+
+
+def _fifth(customers: DataFrame, value: str, unit: float) -> Column:
+    """1 to 5 by the share of customers whose ``value`` is smaller: 1 below a fifth, 5 from four fifths.
+
+    Customers are counted per distinct value and these are put in order within ranges of ``unit``, so that
+    no task sorts them all. The lowest values of the upper four classes are all that is brought back."""
+    counted = customers.groupBy(F.col(value).alias("value")).agg(F.count("*").alias("n"))
+    amount = F.unix_date("value") if dict(customers.dtypes)[value] == "date" else F.col("value")
+    ranged = counted.withColumn("range", F.floor(amount / unit))
+    before = lambda window: F.coalesce(F.sum("n").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    ranges = ranged.groupBy("range").agg(F.sum("n").alias("n")).select("range", before(Window.orderBy("range")).alias("lower"), F.sum("n").over(Window.partitionBy()).alias("all"))
+    placed = ranged.withColumn("within", before(Window.partitionBy("range").orderBy("value"))).join(ranges, "range")
+    smaller = F.col("lower") + F.col("within")
+    starts = placed.agg(*[F.min(F.when(smaller * 5 >= F.col("all") * k, F.col("value"))) for k in range(1, 5)]).first()
+    return 1 + sum((F.when(F.col(value) >= F.lit(start), 1).otherwise(0) for start in starts if start is not None), F.lit(0))
+
+
+def customer_value(lines: DataFrame, rates: DataFrame, as_of: dt.date) -> DataFrame:
+    """How recently, how often and for how much each customer bought by the day ``as_of``, with a score
+    from 1 to 5 for each. Equal values score alike; lines without an exchange rate add no revenue."""
+    bought = with_usd_amount(lines.where(F.col("customer_id").isNotNull() & (sales_day() <= F.lit(as_of))), rates)
+    # Read once for each score and once for the result.
+    customers = bought.groupBy("customer_id").agg(F.max("day").alias("last_order"), _distinct_orders(), usd_total()).checkpoint()
+    scores = {"recency_score": _fifth(customers, "last_order", 1000), "frequency_score": _fifth(customers, "orders", 10_000), "value_score": _fifth(customers, "usd_revenue", 1000)}
+    return customers.select("*", *[score.cast("int").alias(name) for name, score in scores.items()])
+
+
+def products_bought_together(lines: DataFrame) -> DataFrame:
+    """Every pair of products that an order holds, in how many orders they meet, and how much more often
+    than if products were dealt to orders by chance (``lift``). A product counts once per order."""
+    held = lines.where("order_id IS NOT NULL AND product_id IS NOT NULL").select("order_id", "product_id").distinct()
+    single = held.groupBy("product_id").agg(F.count("*").alias("orders"))
+    all_orders = held.agg(F.count_distinct("order_id")).first()[0]
+    first, second = held.withColumnRenamed("product_id", "product_a"), held.withColumnRenamed("product_id", "product_b")
+    pairs = first.join(second, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))
+    with_a = pairs.join(single.toDF("product_a", "orders_a"), "product_a")
+    met = with_a.join(single.toDF("product_b", "orders_b"), "product_b")
+    lift = F.col("orders_together").cast("double") * all_orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return met.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
+FORECAST_DAYS = 14
+_WEEKS = 4
+
+
+def orders_forecast(lines: DataFrame, as_of: dt.date) -> DataFrame:
+    """Daily orders per country: the two weeks up to ``as_of`` forecast from the days before them, beside
+    what came, then the two weeks after it. The last known week's orders are dealt to the weekdays as in
+    the last four weeks: the level follows recent changes, while a weekday's share rests on more days."""
+    day = sales_day()
+    orders = lines.where(day <= F.lit(as_of)).groupBy("country", day.alias("day")).agg(_distinct_orders())
+    # One row per country: orders by days before the last one that each forecast knows.
+    recent = lambda last: F.map_from_entries(F.collect_list(F.when(F.datediff(F.lit(last), "day").between(0, 7 * _WEEKS - 1), F.struct(F.datediff(F.lit(last), "day"), "orders"))))
+    known = orders.groupBy("country").agg(recent(as_of - dt.timedelta(FORECAST_DAYS)).alias("before_test"), recent(as_of).alias("before_next"))
+    rows = known.select("*", F.explode(F.sequence(F.lit(1 - FORECAST_DAYS), F.lit(FORECAST_DAYS))).alias("ahead")).withColumn("is_test", F.col("ahead") <= 0)
+    dated = rows.withColumn("past", F.when(F.col("is_test"), F.col("before_test")).otherwise(F.col("before_next")))
+    on = lambda days, back: F.coalesce(F.try_element_at(days, back), F.lit(0))
+    total = lambda backs: sum((on("past", back) for back in backs), F.lit(0))
+    weekday = F.pmod(-F.col("ahead"), F.lit(7))  # both forecasts start a whole number of weeks apart
+    share = total(weekday + 7 * week for week in range(_WEEKS)) / F.nullif(total(map(F.lit, range(7 * _WEEKS))), F.lit(0))
+    return dated.select(
+        "country",
+        F.date_add(F.lit(as_of), F.col("ahead")).alias("sales_date"),
+        "is_test",
+        F.when(F.col("is_test"), on("before_next", -F.col("ahead"))).cast("bigint").alias("actual"),
+        F.coalesce(share * total(map(F.lit, range(7))), F.lit(0.0)).alias("forecast"),
+    )

@@ -8,7 +8,7 @@ from ordermill.operators import sales
 from ordermill.operators.dedupe import dedupe_keep_latest
 from ordermill.operators.incremental import align_to_schema
 from ordermill.operators.models import filter_completed, orders_enriched, src_orders
-from ordermill.plans.tables import read_table
+from ordermill.plans.tables import read_table, run_date
 from ordermill.schema import FACT_SCHEMA
 
 
@@ -41,3 +41,18 @@ def product_months(spark: SparkSession, tables_dir: str) -> DataFrame:
 def returning_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many of each week's new customers buy again in later weeks."""
     return sales.customer_retention(_sold(spark, tables_dir))
+
+
+def scored_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's latest order, orders and revenue, scored, on the day the latest file landed."""
+    return sales.customer_value(_sold(spark, tables_dir), read_table(spark, tables_dir, "exchange_rates"), run_date(spark, tables_dir))
+
+
+def product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which products are bought in the same order, and how much more often than by chance."""
+    return sales.products_bought_together(_sold(spark, tables_dir))
+
+
+def forecast_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each country's daily orders around the day the latest file landed: a test on two known weeks, then two new ones."""
+    return sales.orders_forecast(read_table(spark, tables_dir, "raw_orders"), run_date(spark, tables_dir))

@@ -1,5 +1,7 @@
 import datetime as dt
 import decimal
+import random
+from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -18,6 +20,7 @@ from ordermill.operators.incremental import (
 )
 from ordermill.operators.models import daily_sales, orders_enriched, src_orders
 from ordermill.operators.reports import fact_drift, latest_days, reconcile_revenue
+from ordermill.operators.sales import orders_forecast
 from ordermill.plans.replay import replay_incremental_runs
 from ordermill.schema import FACT_SCHEMA, ORDER_COLUMNS
 from ordermill.sources.feed import parse_feed
@@ -175,3 +178,22 @@ def test_replay_equals_loop_on_random_files(spark, files, stored_days):
     got = replay_incremental_runs(stored_lines, stored_fact, appended, order)
     want = _brute_force_replay(spark, stored_lines, stored_fact, [appended.where(F.col("batch_id") == b).drop("batch_id") for b in order])
     assert _facts(got) == _facts(want)
+
+
+def test_forecast_beats_repeating_the_last_week(spark):
+    # Made-up orders: more on two days of each week, with noise, for a country with gaps and one without a name.
+    draw, start, number, rows = random.Random(3), dt.datetime(2026, 1, 1), 0, []
+    for day in range(70):
+        for country in ("NL", None):
+            for _ in range((60 if day % 7 > 4 else 20) + draw.randint(-12, 12) if country or day % 3 else 0):
+                number += 1
+                rows.append((number, start + dt.timedelta(day), country))
+    as_of = dt.date(2026, 3, 11)
+    found = orders_forecast(spark.createDataFrame(rows, "order_id long, order_ts timestamp_ntz, country string"), as_of).collect()
+    assert len(found) == 56 and all(r["forecast"] >= 0 and (r["actual"] is None) == (not r["is_test"]) for r in found)
+    counts = Counter((c, t.date()) for _, t, c in rows)
+    tested = [r for r in found if r["is_test"]]
+    assert all(r["actual"] == counts[r["country"], r["sales_date"]] for r in tested)
+    first = min(r["sales_date"] for r in tested)
+    repeated = lambda r: counts[r["country"], first - dt.timedelta(7 - (r["sales_date"] - first).days % 7)]
+    assert sum(abs(r["forecast"] - r["actual"]) for r in tested) < sum(abs(repeated(r) - r["actual"]) for r in tested)

@@ -84,6 +84,9 @@ PAIRS = [
     (sales.revenue_by_currency, sales_sql.REVENUE_BY_CURRENCY),
     (sales.product_months, sales_sql.PRODUCT_MONTHS),
     (sales.returning_customers, sales_sql.RETURNING_CUSTOMERS),
+    (sales.scored_customers, sales_sql.SCORED_CUSTOMERS),
+    (sales.product_pairs, sales_sql.PRODUCT_PAIRS),
+    (sales.forecast_orders, sales_sql.ORDER_FORECAST),
 ]
 
 
