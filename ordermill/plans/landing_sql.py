@@ -24,7 +24,7 @@ parsed AS (
 
 # Cleaning step by step: status, amounts, exact copies (lowest line_no
 # kept), unparsed times, then the latest version per line key.
-CLEANED = PARSED_FEED + r""",
+CLEANING = r"""
 kept AS (
   SELECT * FROM parsed
   WHERE status IN ('completed', 'cancelled', 'pending')
@@ -48,6 +48,8 @@ cleaned AS (
     FROM timed) WHERE version_rank = 1
 )"""
 
+CLEANED = PARSED_FEED + "," + CLEANING
+
 CLEANED_FEED = "WITH " + CLEANED + "\nSELECT * FROM cleaned"
 
 FILES_MISSING_COLUMNS = r"""
@@ -246,3 +248,16 @@ SELECT CAST(order_ts AS DATE) AS sales_date, CAST(count(DISTINCT order_id) AS BI
        CAST(sum(quantity) AS BIGINT) AS units_sold, CAST(sum(quantity * unit_price) AS DECIMAL(38, 2)) AS gross_revenue
 FROM counted GROUP BY 1"""
 )
+
+# Rows of rejected files without a fault of their own, cleaned after the faulty ones left.
+RECOVERED_ROWS = "WITH " + OUTCOMES + """,
+sound AS (
+  SELECT p.* FROM parsed p JOIN outcomes o USING (batch_id)
+  WHERE o.outcome <> 'loaded' AND p.batch_id NOT IN (SELECT batch_id FROM missing)
+    AND COLUMNS(p.*) IS NOT NULL AND quantity = floor(quantity) AND quantity <= 2147483647
+    AND unit_price < 9999999999.995 AND length(currency) <= 3 AND length(country) <= 64 AND length(status) <= 16
+),
+recovered AS (WITH """ + CLEANING.replace("FROM parsed", "FROM sound") + """ SELECT * FROM cleaned)
+SELECT batch_id, line_no, order_id, order_line_id, order_ts, customer_id, product_id, CAST(quantity AS INTEGER) AS quantity,
+       CAST(round(CAST(unit_price AS DECIMAL(38, 12)), 2) AS DECIMAL(12, 2)) AS unit_price, currency, country, status, updated_at
+FROM recovered"""

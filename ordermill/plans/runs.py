@@ -19,6 +19,7 @@ from ordermill.plans import ingest as ingest_job
 from ordermill.plans import marts
 from ordermill.plans.enriched import append_enriched
 from ordermill.operators.sequential import history_file_by_file
+from ordermill.plans.recovery import recover_rejected
 from ordermill.plans.replay import replay_incremental_runs
 from ordermill.plans.tables import read_table, run_date, seeded_warehouse
 from ordermill.sources.feed import join_per_file
@@ -50,6 +51,12 @@ def quarantined_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.read("quarantine")
 
 
+def recovered_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads the sound rows of every landed file that ingest rejects, and returns them."""
+    feed, batches = _feed(spark, tables_dir)
+    return recover_rejected(spark, feed, batches, seeded_warehouse(spark, tables_dir))
+
+
 def marts_report(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """The nightly transform over the stored tables; returns the quality report."""
     as_of = as_of or run_date(spark, tables_dir)

@@ -38,14 +38,14 @@ from pyspark.sql import types as T
 from ordermill.operators.incremental import align_to_schema
 from ordermill.schema import FACT_SCHEMA, ORDER_SCHEMA
 
-APPEND_TABLES = ("raw_orders", "load_log", "quarantine", "quarantined_files", "file_report", "run_status", "enriched_lines", "enriched_loads")
+APPEND_TABLES = ("raw_orders", "load_log", "quarantine", "quarantined_files", "file_report", "run_status", "enriched_lines", "enriched_loads", "faulty_rows", "recovered_files")
 
 # Folder-per-month layout of the daily fact.
 FACT_PARTITION = "sales_month"
 
 # Folder-per-load layout of the order lines.
 LOAD_FOLDER = "load_batch"
-FOLDER_TABLES = ("raw_orders", "enriched_lines")
+FOLDER_TABLES = ("raw_orders", "enriched_lines", "faulty_rows")
 
 LOAD_LOG_SCHEMA = T.StructType(
     [

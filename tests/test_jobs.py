@@ -7,6 +7,7 @@ from batches import DIRTY, HEADER, LATE, feed_frame
 from ordermill.operators.quality import QualityCheckFailed
 from ordermill.plans.ingest import ingest
 from ordermill.plans.marts import build_marts, nightly_run
+from ordermill.plans.recovery import recover_rejected
 from ordermill.sources.warehouse import LOAD_LOG_SCHEMA, Warehouse
 
 T = dt.datetime
@@ -99,3 +100,27 @@ def test_fact_rewrite_leaves_untouched_months_alone(spark, scratch):
     assert sorted((r.sales_date, r.orders) for r in after.collect()) == [
         (dt.date(2024, 1, 1), 1), (dt.date(2024, 1, 15), 1), (dt.date(2024, 2, 1), 9), (dt.date(2024, 2, 15), 9)
     ]
+
+
+# Made-up file with a fault in some rows: a newer version without country, a fractional quantity and a long currency.
+FAULTY = """\
+31,1,2024-03-05 08:00:00,14,104,1,1.00,USD,US,completed,2024-03-05 09:00:00
+31,1,2024-03-05 08:00:00,14,104,2,1.00,USD,,completed,2024-03-05 10:00:00
+32,1,2024-03-05 08:00:00,14,104,1.5,1.00,USD,US,completed,2024-03-05 09:00:00
+33,1,2024-03-05 08:00:00,14,104,1,1.00,DOLLAR,US,completed,2024-03-05 09:00:00
+34,1,2024-03-05 08:00:00,14,104,3,2.005,USD,US,pending,2024-03-05 09:00:00
+34,1,2024-03-05 08:00:00,14,104,3,2.005,USD,US,pending,2024-03-05 09:00:00
+35,1,2024-03-05 08:00:00,14,104,x,2.00,USD,US,pending,2024-03-05 09:00:00
+"""
+
+
+def test_sound_rows_of_rejected_files_are_recovered_once(spark, scratch):
+    feed, manifest = feed_frame(spark, [*FILES[1:], (4, FAULTY, T(2024, 3, 8, 1))])
+    wh = Warehouse(spark, f"{scratch}/wh")
+    found = recover_rejected(spark, feed, manifest, wh)
+    assert sorted((r.batch_id, r.line_no, r.order_id, r.quantity) for r in found.collect()) == [(4, 2, 31, 1), (4, 6, 34, 3)]
+    faults = {(r.line_no, r.fault) for r in wh.read("faulty_rows").where("batch_id = 4").collect()}
+    assert faults == {(3, "country_missing"), (4, "quantity_not_whole"), (5, "currency_too_long"), (8, "quantity_missing")}
+    assert {r.fault for r in wh.read("faulty_rows").where("batch_id = 3").collect()} == {"currency_missing"}
+    assert sorted(r.batch_id for r in wh.read("recovered_files").collect()) == [3, 4]
+    assert recover_rejected(spark, feed, manifest, wh).count() == 0 and wh.read("raw_orders").count() == 2

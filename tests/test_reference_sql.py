@@ -34,6 +34,7 @@ PAIRS = [
     (runs.quarantined_rows, landing_sql.HELD_BACK_ROWS),
     (runs.ingest_feed, landing_sql.INGESTED_ROWS),
     (runs.ingest_restart, landing_sql.RESTART_INGESTED_ROWS),
+    (runs.recovered_rows, landing_sql.RECOVERED_ROWS),
     (runs.marts_report, runs_sql.MARTS_REPORT),
     (runs.nightly_latest_days, runs_sql.NIGHTLY_LATEST_DAYS),
     (runs.late_landed_lines, runs_sql.LATE_LANDED_LINES),
