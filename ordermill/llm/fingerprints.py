@@ -2,8 +2,9 @@
 
 Each paragraph's digest is added to three cells of a sketch. Where one version's sketch is
 subtracted from another's, what they share cancels out, and peeling recovers the digests
-that differ. A sketch has as many parts as its text needs. If two of different size are compared, or
-peeling gets stuck, both are made anew in a larger size. All of it is SQL functions over a row's own values.
+that differ. A sketch has as many parts as its text needs. If two of different size are compared, the
+smaller is made anew in the larger size. Parts in which peeling gets stuck are split until it does not; the
+others stay as they are. All of it is SQL functions over a row's own values.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ _BITS = WIDTH.bit_length() - 1
 SPLIT = 4
 _SPLIT_BITS = SPLIT.bit_length() - 1
 
-# Levels by which sketches grow until they can be peeled. With so many parts, no two digests share one.
+# Levels by which a part is split until it can be peeled. With so many parts, no two digests share one.
 GROWTH = 18
 ROUNDS = 8
 
@@ -67,35 +68,39 @@ def level(digests: Column) -> Column:
     return F.greatest(F.lit(0), F.ceil(F.log2(F.greatest(F.size(digests), F.lit(1)) / PART_DIGESTS) / _SPLIT_BITS)).cast("int")
 
 
-def sketch(digests: Column, size: Column) -> Column:
-    """An array of parts, each with its cells. Digests are dealt to the parts by their lowest bits, two at a time."""
+def _split(keys: Column, step: Column) -> Column:
+    """Digests dealt to SPLIT groups by the bits of one level."""
+    own = lambda i: F.filter(keys, lambda k: F.call_function("shiftright", k, step * _SPLIT_BITS).bitwiseAND(F.lit(SPLIT - 1).cast("bigint")) == i)
+    return F.array(*[own(i) for i in range(SPLIT)])
 
-    def split(groups: Column, step: Column) -> Column:
-        own = lambda keys, i: F.filter(keys, lambda k: F.call_function("shiftright", k, step * _SPLIT_BITS).bitwiseAND(F.lit(SPLIT - 1).cast("bigint")) == i)
-        return F.flatten(F.transform(groups, lambda keys: F.array(*[own(keys, i) for i in range(SPLIT)])))
 
+def _groups(digests: Column, size: Column) -> Column:
+    """Digests dealt to the parts of a sketch by their lowest bits, two at a time."""
     steps = F.when(size > 0, F.sequence(F.lit(0), size - 1)).otherwise(F.array().cast("array<int>"))
-    return F.transform(F.aggregate(steps, F.array(digests), split), lambda keys: _summed(_entries(keys)))
+    return F.aggregate(steps, F.array(digests), lambda groups, step: F.flatten(F.transform(groups, lambda keys: _split(keys, step))))
+
+
+def sketch(digests: Column, size: Column) -> Column:
+    """An array of parts, each with its cells."""
+    return F.transform(_groups(digests, size), lambda keys: _summed(_entries(keys)))
 
 
 def peeled(part: Column) -> Column:
     """The digests in which a part of a difference consists, or NULL if they can't be told."""
 
+    def keys(cells: Column, sign: int) -> Column:
+        return F.array_distinct(F.transform(F.filter(cells, lambda c: (c["n"] == sign) & (F.hash(c["key"]) == c["check"])), lambda c: c["key"]))
+
     def step(state: Column, _: Column) -> Column:
-        pure = F.filter(state["cells"], lambda c: (F.abs(c["n"]) == 1) & (F.hash(c["key"]) == c["check"]))
-        known = F.array_distinct(F.transform(pure, lambda c: F.struct(c["key"].alias("key"), c["n"].alias("n"))))
-        opposite = lambda found: F.flatten(F.transform(found, lambda f: _with_sign(_entries(F.array(f["key"])), -f["n"])))
-        taken = lambda found: F.struct(_summed(F.concat(state["cells"], opposite(found))).alias("cells"), F.concat(state["found"], F.transform(found, lambda f: f["key"])).alias("found"))
-        return let(known, lambda found: F.when(F.size(found) > 0, taken(found)).otherwise(state))
+        taken = lambda f: F.struct(_summed(F.concat(state["cells"], _entries(f["left"], -1), _entries(f["right"]))).alias("cells"), F.concat(state["found"], f["left"], f["right"]).alias("found"))
+        known = F.struct(keys(state["cells"], 1).alias("left"), keys(state["cells"], -1).alias("right"))
+        further = let(known, lambda f: F.when(F.size(f["left"]) + F.size(f["right"]) > 0, taken(f)).otherwise(state))
+        return F.when(F.size(state["cells"]) == 0, state).otherwise(further)
 
     start = F.struct(part.alias("cells"), F.array().cast(KEYS).alias("found"))
     return F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), start, step, lambda s: F.when(F.size(s["cells"]) == 0, s["found"]))
 
 
-def _with_sign(entries: Column, sign: Column) -> Column:
-    return F.transform(entries, lambda e: F.struct(e["cell"].alias("cell"), sign.cast("int").alias("n"), e["key"].alias("key"), e["check"].alias("check")))
-
-
 def subtracted(left: Column, right: Column) -> Column:
     """The difference of two sketches of one size."""
     negative = lambda cells: F.transform(cells, lambda c: F.struct(c["cell"].alias("cell"), (-c["n"]).alias("n"), c["key"].alias("key"), c["check"].alias("check")))
@@ -109,14 +114,30 @@ def sketched(digests: Column) -> Column:
 
 def difference(left: Column, right: Column) -> Column:
     """Digests that only one of two texts has, recovered from their sketches (see ``sketched``)."""
+    return let(F.struct(left.alias("left"), right.alias("right")), lambda texts: _difference(texts["left"], texts["right"]))
 
-    def recovered(a: Column, b: Column) -> Column:
-        return let(F.transform(subtracted(a, b), peeled), lambda r: F.when(F.forall(r, lambda p: p.isNotNull()), F.flatten(r)))
 
+def _difference(left: Column, right: Column) -> Column:
     at = lambda text, size: F.when(text["level"] == size, text["sketch"]).otherwise(sketch(text["digests"], size))
-    attempt = lambda found, size: F.coalesce(found, recovered(at(left, size), at(right, size)))
+    pair = lambda a, b: F.struct(a.alias("left"), b.alias("right"))
     larger = F.greatest(left["level"], right["level"])
-    return F.aggregate(F.sequence(larger, larger + GROWTH), F.lit(None).cast(KEYS), attempt)
+
+    def smaller_parts(state: Column, step: Column) -> Column:
+        pairs = F.flatten(F.transform(state["stuck"], lambda p: F.zip_with(_split(p["left"], step), _split(p["right"], step), pair)))
+        tried = F.transform(pairs, lambda p: F.struct(p.alias("pair"), peeled(_summed(F.concat(_entries(p["left"]), _entries(p["right"], -1)))).alias("found")))
+        return F.when(F.size(state["stuck"]) == 0, state).otherwise(let(tried, lambda t: sorted_out(state["found"], t)))
+
+    def sorted_out(found: Column, tried: Column) -> Column:
+        new = F.flatten(F.transform(F.filter(tried, lambda t: t["found"].isNotNull()), lambda t: t["found"]))
+        return F.struct(F.concat(found, new).alias("found"), F.transform(F.filter(tried, lambda t: t["found"].isNull()), lambda t: t["pair"]).alias("stuck"))
+
+    def unstuck(parts: Column) -> Column:
+        pairs = F.zip_with(_groups(left["digests"], larger), _groups(right["digests"], larger), pair)
+        start = sorted_out(F.array().cast(KEYS), F.zip_with(pairs, parts, lambda p, found: F.struct(p.alias("pair"), found.alias("found"))))
+        return F.aggregate(F.sequence(larger, larger + GROWTH - 1), start, smaller_parts, lambda s: F.when(F.size(s["stuck"]) == 0, s["found"]))
+
+    parts = F.transform(subtracted(at(left, larger), at(right, larger)), peeled)
+    return let(parts, lambda p: F.when(F.forall(p, lambda found: found.isNotNull()), F.flatten(p)).otherwise(unstuck(p)))
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -127,8 +148,9 @@ def likeness(left: Column, right: Column) -> Column:
 
 def packed(text_sketch: Column) -> Column:
     """A sketch as text: per part its number of cells, then the cells, all in base 64."""
-    digits = lambda value, n: F.lpad(F.right(F.hex(value), F.lit(n)), n, "0")
-    cell = lambda c: F.concat(digits(c["cell"], 2), digits(c["n"], 4), digits(c["key"], 16), digits(c["check"], 8))
+    digits = lambda value, n: F.lpad(F.hex(value), n, "0")
+    place = lambda c: F.shiftleft(c["cell"], 16).bitwiseOR(c["n"].bitwiseAND(F.lit(0xFFFF)))
+    cell = lambda c: F.concat(digits(place(c), 6), digits(c["key"], 16), digits(c["check"].cast("bigint").bitwiseAND(F.lit(0xFFFFFFFF)), 8))
     parts = F.transform(text_sketch, lambda cells: F.concat(digits(F.size(cells), 2), F.array_join(F.transform(cells, cell), "")))
     return F.translate(F.base64(F.unhex(F.array_join(parts, ""))), "\r\n", "")
 

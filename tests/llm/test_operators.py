@@ -91,6 +91,14 @@ def test_fingerprints_recover_differences(spark):
         assert sorted(r["d"]) == sorted(set(r["a"]) ^ set(r["b"]))
 
 
+def test_only_parts_that_get_stuck_are_split(spark):
+    # Both share all cells and their 24 lowest bits: whole sketches would need 4**13 parts to tell them apart.
+    alike = [5 << 40, (5 << 40) + (1 << 25)]
+    rows = spark.createDataFrame([(alike, [7])], "a array<bigint>, b array<bigint>")
+    found = rows.select(fingerprints.difference(fingerprints.sketched(F.col("a")), fingerprints.sketched(F.col("b"))).alias("d")).first()["d"]
+    assert sorted(found) == sorted([*alike, 7])
+
+
 def test_an_edit_within_a_line_leaves_its_other_sentences_alike(spark):
     line = [f"This is sentence {i}." for i in range(20)]
     texts = spark.createDataFrame([(" ".join(line), " ".join(line[:10]) + " All else is new.")], "a string, b string")
