@@ -33,10 +33,14 @@ CSV_OPTIONS = {
 }
 
 
+# Rows of a written file at most. A file whose text may hold line breaks is read by one task.
+FILE_ROWS = 500_000
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """A folder of headered CSV files: NULL as an empty field, empty text as
     ``""``, times with microseconds, decimals with their scale."""
-    df.write.options(**CSV_OPTIONS).mode(mode).csv(path)
+    df.write.options(**CSV_OPTIONS).option("maxRecordsPerFile", FILE_ROWS).mode(mode).csv(path)
 
 
 # Stands for a quoted empty field while reading, so that empty text is not
