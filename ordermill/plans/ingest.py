@@ -1,9 +1,10 @@
 """Ingest: check, clean and type landed files, then append accepted files.
 
 All files of a run are checked and cleaned in one distributed pass keyed by
-batch_id, and the accepted rows are staged once, in a folder per file. Files
-are then committed one at a time in arrival order: each commit writes the
-file's staged rows to its own folder of ``raw_orders`` in one write job and
+batch_id, and the accepted rows are staged once, in a folder per file. The
+folders that accepted files get in ``raw_orders`` are written in one job too,
+outside the table. Files are then committed one at a time in arrival order: each
+commit moves the file's folder into the table by one rename and
 records the file in ``load_log`` before the next file starts, so a run that
 stops part way can be resumed without loading a file twice. A file written
 but not yet recorded is written again to the same folder on restart,
@@ -22,12 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ordermill.functions.times import ntz
 from ordermill.operators.cleaning import clean_orders, removal_reasons
 from ordermill.operators.contract import file_outcomes, to_stored_types
 from ordermill.schema import ORDER_COLUMNS, ORDER_SCHEMA, PARSED_SCHEMA
 from ordermill.sources.fallback import landed_or_generated
 from ordermill.sources.feed import join_per_file, missing_columns, parse_feed
-from ordermill.sources.warehouse import LOAD_LOG_SCHEMA, Warehouse
+from ordermill.sources.warehouse import LOAD_FOLDER, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -127,7 +129,8 @@ def ingest(
     todo = feed.where(F.col("batch_id").isin(pending_ids))
     staging = f"{warehouse.root}/{STAGING}/run_id={run_id}"
     # One pass over the new files: parse, clean and stage each file's rows.
-    clean_orders(parse_feed(todo)).write.partitionBy("batch_id").mode("overwrite").parquet(staging)
+    # Rows are brought together by file first, or every task would write a piece of every file.
+    clean_orders(parse_feed(todo)).hint("rebalance", "batch_id").write.partitionBy("batch_id").mode("overwrite").parquet(staging)
     clean = spark.read.schema(STAGED_SCHEMA).parquet(staging)
     report = join_per_file(file_outcomes(todo, files, clean), files.select("batch_id", "landed_at"), "inner", len(pending_ids)).collect()
     report = sorted(report, key=lambda r: (r["landed_at"], r["batch_id"]))
@@ -146,15 +149,19 @@ def ingest(
     for r in missing_columns(files).collect():
         absent.setdefault(r["batch_id"], []).append(r["missing_column"])
     warehouse.create_if_absent("raw_orders", ORDER_SCHEMA)
+    # A folder for each recorded load of a file, replaced if a lost commit
+    # record makes a restart load the file again.
+    loaded_ids = [r.batch_id for r in results if r.outcome == "loaded"]
+    labels = {b: f"{b}-{loads[b]}" if loads.get(b) else str(b) for b in loaded_ids}
+    appended = to_stored_types(clean.where(F.col("batch_id").isin(loaded_ids)))
+    if loaded_ids:
+        named = spark.createDataFrame(list(labels.items()), f"batch_id bigint, {LOAD_FOLDER} string")
+        prepared = warehouse.prepare_loads("raw_orders", join_per_file(appended, named, "inner", len(labels)).select(*ORDER_COLUMNS, LOAD_FOLDER))
     for res in results:
         if res.outcome == "loaded":
-            rows = to_stored_types(clean.where(F.col("batch_id") == res.batch_id)).select(*ORDER_COLUMNS)
-            # A folder for each recorded load of the file, replaced if a lost
-            # commit record makes a restart load the file again.
-            before = loads.get(res.batch_id, 0)
-            warehouse.write_load("raw_orders", f"{res.batch_id}-{before}" if before else str(res.batch_id), rows)
-            record = spark.createDataFrame([(res.batch_id, run_id, dt.datetime.now())], LOAD_LOG_SCHEMA)
-            warehouse.append("load_log", record)
+            rows = appended.where(F.col("batch_id") == res.batch_id).select(*ORDER_COLUMNS)
+            warehouse.commit_load("raw_orders", labels[res.batch_id], prepared, rows)
+            warehouse.append("load_log", _load_record(spark, res.batch_id, run_id))
         log.info(
             "file %s: source %s, validated %s, loaded %s, %s%s",
             res.batch_id, res.source_rows, res.validated_rows, res.loaded_rows, res.outcome,
@@ -162,8 +169,12 @@ def ingest(
         )
     if results:
         warehouse.append("file_report", outcomes.withColumn("run_id", F.lit(run_id)))
-    loaded_ids = [r.batch_id for r in results if r.outcome == "loaded"]
-    return to_stored_types(clean.where(F.col("batch_id").isin(loaded_ids))).select("batch_id", *ORDER_COLUMNS)
+    return appended.select("batch_id", *ORDER_COLUMNS)
+
+
+def _load_record(spark: SparkSession, batch_id: int, run_id: str) -> DataFrame:
+    """The ``load_log`` row of a file committed now, in one partition, so that it makes one file."""
+    return spark.range(0, 1, 1, 1).select(F.lit(batch_id).alias("batch_id"), F.lit(run_id).alias("run_id"), ntz(dt.datetime.now()).alias("committed_at"))
 
 
 def appended_rows(warehouse: Warehouse) -> DataFrame:

@@ -55,6 +55,9 @@ LOAD_LOG_SCHEMA = T.StructType(
     ]
 )
 
+# Loads that are written but no part of their table yet.
+INCOMING = "_incoming"
+
 # One record per state: the folders of each replaced table, below the root.
 STATES = "_states"
 STATES_SCHEMA = "number bigint, tables map<string, array<string>>"
@@ -170,6 +173,27 @@ class Warehouse:
         replacing that folder if it was written before; other loads stay."""
         self._typed(name, df).write.mode("overwrite").parquet(f"{self.path(name)}/{LOAD_FOLDER}={label}")
 
+    def prepare_loads(self, name: str, df: DataFrame) -> str:
+        """Write the rows of many loads, told by their ``load_batch``, in one job and
+        return the folder that holds them. They are no part of the table yet."""
+        folder = f"{self.root}/{INCOMING}/{name}-{uuid.uuid4().hex}"
+        # All rows of a load close together, so that it has few files; large ones are split.
+        df.hint("rebalance", LOAD_FOLDER).write.partitionBy(LOAD_FOLDER).parquet(folder)
+        return folder
+
+    def commit_load(self, name: str, label: str, prepared: str, rows: DataFrame) -> None:
+        """Make one load of a prepared folder part of the table, by one rename. If the
+        table has a folder of that load already, or the load has no rows, ``rows``, which are
+        those of the load, are written instead."""
+        source, target = (self.spark._jvm.org.apache.hadoop.fs.Path(f"{p}/{LOAD_FOLDER}={label}") for p in (prepared, self.path(name)))
+        files = target.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if files.exists(target) or not files.exists(source):
+            self.write_load(name, label, rows)
+            return
+        files.mkdirs(target.getParent())
+        if not files.rename(source, target):
+            raise RuntimeError(f"{source} could not be moved to {target}")
+
     def append(self, name: str, df: DataFrame) -> None:
         """Append ``df`` in one write job; existing rows are never touched.
         Rows of a table with a declared schema are cast to it; others take
