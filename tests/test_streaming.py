@@ -73,3 +73,13 @@ def test_file_by_file_history_equals_repeated_merges(spark):
         source = customer_attributes(src_orders(later.where(F.col("batch_id") == b).select(*ORDER_COLUMNS)))
         want = spark.createDataFrame(scd2_merge(want, source).collect(), HISTORY_SCHEMA)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_later_files_leave_the_stored_latest_versions_in_place(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    stored = []
+    for landed in ([1, 2], [4]):
+        manifest, _ = _land(spark, scratch, landed)
+        jobs.streaming_keep_latest(spark, f"{scratch}/landing", manifest, wh, f"{scratch}/ckpt")
+        stored.append(set(spark.read.parquet(wh.path(jobs.LATEST_TABLE)).inputFiles()))
+    assert stored[0] < stored[1]
