@@ -143,3 +143,12 @@ def test_source_falls_back_to_generated_batch(spark, scratch):
     except MissingColumns as e:
         raised = str(e)
     assert raised == "missing expected columns: currency, status"
+
+
+def test_written_csv_files_have_a_bounded_size(spark, scratch, monkeypatch):
+    from ordermill.sources import csv
+
+    monkeypatch.setattr(csv, "FILE_ROWS", 10)
+    csv.write_csv(spark.range(0, 35, 1, 1), f"{scratch}/csv")
+    back = spark.read.option("header", "true").csv(f"{scratch}/csv")
+    assert len(back.inputFiles()) == 4 and sorted(int(r.id) for r in back.collect()) == list(range(35))
