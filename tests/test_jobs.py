@@ -124,3 +124,14 @@ def test_sound_rows_of_rejected_files_are_recovered_once(spark, scratch):
     assert {r.fault for r in wh.read("faulty_rows").where("batch_id = 3").collect()} == {"currency_missing"}
     assert sorted(r.batch_id for r in wh.read("recovered_files").collect()) == [3, 4]
     assert recover_rejected(spark, feed, manifest, wh).count() == 0 and wh.read("raw_orders").count() == 2
+
+
+def test_files_are_committed_without_a_write_job_each(spark, scratch, monkeypatch):
+    feed, manifest = feed_frame(spark, FILES)
+    wh = Warehouse(spark, f"{scratch}/wh")
+    written = []
+    write_load = Warehouse.write_load
+    monkeypatch.setattr(Warehouse, "write_load", lambda self, name, label, df: (written.append(label), write_load(self, name, label, df)))
+    rows = ingest(spark, feed, manifest, wh)
+    assert written == ["created"] and wh.read("raw_orders").count() == rows.count() > 0
+    assert {r[0] for r in wh.loads("raw_orders").select("load_batch").distinct().collect()} == {"1", "2"}
