@@ -3,10 +3,11 @@
 All files of a run are checked and cleaned in one distributed pass keyed by
 batch_id, and the accepted rows are staged once, in a folder per file. The
 folders that accepted files get in ``raw_orders`` are written in one job too,
-outside the table. Files are then committed one at a time in arrival order: each
-commit moves the file's folder into the table by one rename and
-records the file in ``load_log`` before the next file starts, so a run that
-stops part way can be resumed without loading a file twice. A file written
+outside the table, and so are their ``load_log`` records. Files are then committed
+one at a time in arrival order: each commit moves the file's folder into the
+table by one rename and its record into ``load_log`` by another before the next
+file starts, so a run that stops part way can be resumed without loading a file
+twice, and a commit takes no job. A file written
 but not yet recorded is written again to the same folder on restart,
 replacing its earlier copy. Only the manifest (one row per file)
 reaches the driver.
@@ -17,19 +18,20 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ordermill.functions.times import ntz
 from ordermill.operators.cleaning import clean_orders, removal_reasons
 from ordermill.operators.contract import file_outcomes, to_stored_types
 from ordermill.schema import ORDER_COLUMNS, ORDER_SCHEMA, PARSED_SCHEMA
 from ordermill.sources.fallback import landed_or_generated
 from ordermill.sources.feed import join_per_file, missing_columns, parse_feed
-from ordermill.sources.warehouse import LOAD_FOLDER, Warehouse
+from ordermill.sources.warehouse import LOAD_FOLDER, LOAD_LOG_SCHEMA, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -105,6 +107,7 @@ def ingest(
     run_id: str | None = None,
     resume: bool = False,
     quarantine: bool = False,
+    committed: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Load landed files into ``raw_orders`` and return the appended rows
     (batch_id and the eleven typed columns).
@@ -113,18 +116,16 @@ def ingest(
     their counts are not logged again; rejected files are never recorded, so
     they are tried again on every run. With ``quarantine``, the rows of each
     rejected file are written with the file's reason to ``quarantined_files``,
-    one folder per file, replaced when the file is rejected again."""
+    one folder per file, replaced when the file is rejected again.
+    ``committed`` has the number of recorded loads per file, for callers that
+    know it; otherwise it is read from ``load_log``."""
     run_id = run_id or f"run-{uuid.uuid4().hex[:12]}"
-    pending = batches
-    committed = warehouse.read("load_log")
-    loads: dict[int, int] = {}
-    if committed is not None:
-        if not resume:
-            loads = {r["batch_id"]: r["count"] for r in committed.groupBy("batch_id").count().collect()}
-        else:
-            pending = batches.join(committed.select("batch_id").distinct(), "batch_id", "left_anti")
-    files = pending.select("batch_id", "landed_at", "header")
+    loads = committed_loads(warehouse) if committed is None else committed
+    files = batches.select("batch_id", "landed_at", "header")
     pending_ids = [r["batch_id"] for r in files.select("batch_id").collect()]
+    if resume and loads:
+        pending_ids = [b for b in pending_ids if b not in loads]
+        files = files.where(F.col("batch_id").isin(pending_ids))
     # One id per pending file; the filter also prunes row groups by batch_id.
     todo = feed.where(F.col("batch_id").isin(pending_ids))
     staging = f"{warehouse.root}/{STAGING}/run_id={run_id}"
@@ -138,7 +139,7 @@ def ingest(
     outcomes = spark.createDataFrame(
         [(r.batch_id, r.source_rows, r.validated_rows, r.loaded_rows, r.outcome) for r in results], OUTCOME_DDL
     )
-    if quarantine:
+    if quarantine and any(r.outcome != "loaded" for r in results):
         reasons = F.create_map(*[x for k, v in REJECTION_REASONS.items() for x in (F.lit(k), F.lit(v))])
         rejected = outcomes.where(F.col("outcome") != "loaded").select("batch_id", reasons[F.col("outcome")].alias("reason"))
         held = join_per_file(todo, rejected, "inner", len(results))
@@ -146,8 +147,9 @@ def ingest(
             warehouse.path("quarantined_files")
         )
     absent: dict[int, list[str]] = {}
-    for r in missing_columns(files).collect():
-        absent.setdefault(r["batch_id"], []).append(r["missing_column"])
+    if any(r.outcome == "missing_columns" for r in results):
+        for r in missing_columns(files).collect():
+            absent.setdefault(r["batch_id"], []).append(r["missing_column"])
     warehouse.create_if_absent("raw_orders", ORDER_SCHEMA)
     # A folder for each recorded load of a file, replaced if a lost commit
     # record makes a restart load the file again.
@@ -157,24 +159,37 @@ def ingest(
     if loaded_ids:
         named = spark.createDataFrame(list(labels.items()), f"batch_id bigint, {LOAD_FOLDER} string")
         prepared = warehouse.prepare_loads("raw_orders", join_per_file(appended, named, "inner", len(labels)).select(*ORDER_COLUMNS, LOAD_FOLDER))
+        records = warehouse.prepare_records("load_log", _load_records(spark, labels, run_id))
     for res in results:
         if res.outcome == "loaded":
-            rows = appended.where(F.col("batch_id") == res.batch_id).select(*ORDER_COLUMNS)
+            rows = partial(_rows_of, appended, res.batch_id)
             warehouse.commit_load("raw_orders", labels[res.batch_id], prepared, rows)
-            warehouse.append("load_log", _load_record(spark, res.batch_id, run_id))
+            warehouse.commit_record("load_log", labels[res.batch_id], records)
         log.info(
             "file %s: source %s, validated %s, loaded %s, %s%s",
             res.batch_id, res.source_rows, res.validated_rows, res.loaded_rows, res.outcome,
             f" ({', '.join(absent.get(res.batch_id, []))})" if res.outcome == "missing_columns" else "",
         )
     if results:
-        warehouse.append("file_report", outcomes.withColumn("run_id", F.lit(run_id)))
+        warehouse.append("file_report", outcomes.withColumn("run_id", F.lit(run_id)).coalesce(1))
     return appended.select("batch_id", *ORDER_COLUMNS)
 
 
-def _load_record(spark: SparkSession, batch_id: int, run_id: str) -> DataFrame:
-    """The ``load_log`` row of a file committed now, in one partition, so that it makes one file."""
-    return spark.range(0, 1, 1, 1).select(F.lit(batch_id).alias("batch_id"), F.lit(run_id).alias("run_id"), ntz(dt.datetime.now()).alias("committed_at"))
+def committed_loads(warehouse: Warehouse) -> dict[int, int]:
+    """How many loads of each file ``load_log`` records."""
+    log_rows = warehouse.read("load_log")
+    return {} if log_rows is None else {r["batch_id"]: r["count"] for r in log_rows.groupBy("batch_id").count().collect()}
+
+
+def _rows_of(appended: DataFrame, batch_id: int) -> DataFrame:
+    return appended.where(F.col("batch_id") == batch_id).select(*ORDER_COLUMNS)
+
+
+def _load_records(spark: SparkSession, labels: Mapping[int, str], run_id: str) -> DataFrame:
+    """The ``load_log`` rows of files about to be committed, with their load's label."""
+    now = dt.datetime.now()
+    schema = T.StructType([*LOAD_LOG_SCHEMA.fields, T.StructField(LOAD_FOLDER, T.StringType(), True)])
+    return spark.createDataFrame([(b, run_id, now, label) for b, label in labels.items()], schema)
 
 
 def appended_rows(warehouse: Warehouse) -> DataFrame:

@@ -28,7 +28,8 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,6 +56,17 @@ LOAD_LOG_SCHEMA = T.StructType(
     ]
 )
 
+FILE_REPORT_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_id", T.LongType(), True),
+        T.StructField("source_rows", T.LongType(), True),
+        T.StructField("validated_rows", T.LongType(), True),
+        T.StructField("loaded_rows", T.LongType(), True),
+        T.StructField("outcome", T.StringType(), True),
+        T.StructField("run_id", T.StringType(), True),
+    ]
+)
+
 # Loads that are written but no part of their table yet.
 INCOMING = "_incoming"
 
@@ -65,7 +77,7 @@ STATES_SCHEMA = "number bigint, tables map<string, array<string>>"
 # Replaced tables in folders per month, which may hold no file at all.
 PARTITIONED_SCHEMAS = {"fct_daily_sales": FACT_SCHEMA}
 
-DECLARED_SCHEMAS = {"raw_orders": ORDER_SCHEMA, "load_log": LOAD_LOG_SCHEMA}
+DECLARED_SCHEMAS = {"raw_orders": ORDER_SCHEMA, "load_log": LOAD_LOG_SCHEMA, "file_report": FILE_REPORT_SCHEMA}
 
 
 def read_parquet_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
@@ -108,8 +120,13 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.seeds = dict(seeds or {})
         self._published: set[str] = set()
+        self._created: set[str] = set()
         ensure_checkpoint_dir(spark, f"{self.root}/_checkpoints")
 
+    @cached_property
+    def _hadoop_path(self):
+        return self.spark._jvm.org.apache.hadoop.fs.Path
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
@@ -154,13 +171,18 @@ class Warehouse:
         return own if own is not None else self._seed(name)
 
     def create_if_absent(self, name: str, schema: T.StructType) -> None:
-        """Create an empty table of ``schema`` when neither it nor a seed exists."""
+        """Create an empty table of ``schema`` when neither it nor a seed exists.
+        Append tables stay once they exist, so each is looked for once."""
+        if name in self._created:
+            return
         if self.read(name) is None:
             empty = self.spark.createDataFrame([], schema)
             if name in FOLDER_TABLES:
                 self.write_load(name, "created", empty)
             else:
                 empty.write.mode("append").parquet(self.path(name))
+        if name in APPEND_TABLES:
+            self._created.add(name)
 
     def _typed(self, name: str, df: DataFrame) -> DataFrame:
         if name in DECLARED_SCHEMAS:
@@ -181,19 +203,37 @@ class Warehouse:
         df.hint("rebalance", LOAD_FOLDER).write.partitionBy(LOAD_FOLDER).parquet(folder)
         return folder
 
-    def commit_load(self, name: str, label: str, prepared: str, rows: DataFrame) -> None:
+    def commit_load(self, name: str, label: str, prepared: str, rows: Callable[[], DataFrame]) -> None:
         """Make one load of a prepared folder part of the table, by one rename. If the
-        table has a folder of that load already, or the load has no rows, ``rows``, which are
-        those of the load, are written instead."""
-        source, target = (self.spark._jvm.org.apache.hadoop.fs.Path(f"{p}/{LOAD_FOLDER}={label}") for p in (prepared, self.path(name)))
+        table has a folder of that load already, or the load has no rows, ``rows()``, which
+        are those of the load, are written instead."""
+        source, target = (self._hadoop_path(f"{p}/{LOAD_FOLDER}={label}") for p in (prepared, self.path(name)))
         files = target.getFileSystem(self.spark._jsc.hadoopConfiguration())
         if files.exists(target) or not files.exists(source):
-            self.write_load(name, label, rows)
+            self.write_load(name, label, rows())
             return
         files.mkdirs(target.getParent())
         if not files.rename(source, target):
             raise RuntimeError(f"{source} could not be moved to {target}")
 
+    def prepare_records(self, name: str, records: DataFrame) -> str:
+        """Write single rows, each with a ``load_batch`` of its own, in one job and return
+        the folder that holds them. They are no part of the table yet."""
+        folder = f"{self.root}/{INCOMING}/{name}-{uuid.uuid4().hex}"
+        records.write.partitionBy(LOAD_FOLDER).parquet(folder)
+        return folder
+
+    def commit_record(self, name: str, label: str, prepared: str) -> None:
+        """Make one row of a prepared folder part of the table, by one rename."""
+        source, table = self._hadoop_path(f"{prepared}/{LOAD_FOLDER}={label}"), self._hadoop_path(self.path(name))
+        files = table.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        files.mkdirs(table)
+        written = files.listStatus(source)[0].getPath()
+        # Files of one job share their names, so the label tells them apart.
+        target = self._hadoop_path(f"{self.path(name)}/{label}-{written.getName()}")
+        if not files.rename(written, target):
+            raise RuntimeError(f"{written} could not be moved to {target}")
+
     def append(self, name: str, df: DataFrame) -> None:
         """Append ``df`` in one write job; existing rows are never touched.
         Rows of a table with a declared schema are cast to it; others take

@@ -135,3 +135,17 @@ def test_files_are_committed_without_a_write_job_each(spark, scratch, monkeypatc
     rows = ingest(spark, feed, manifest, wh)
     assert written == ["created"] and wh.read("raw_orders").count() == rows.count() > 0
     assert {r[0] for r in wh.loads("raw_orders").select("load_batch").distinct().collect()} == {"1", "2"}
+
+
+def test_a_commit_record_takes_no_write_job(spark, scratch, monkeypatch):
+    feed, manifest = feed_frame(spark, FILES)
+    wh = Warehouse(spark, f"{scratch}/wh")
+    appended = []
+    append = Warehouse.append
+    monkeypatch.setattr(Warehouse, "append", lambda self, name, df: (appended.append(name), append(self, name, df)))
+    ingest(spark, feed, manifest, wh, run_id="first")
+    ingest(spark, feed, manifest, wh, run_id="second")
+    assert "load_log" not in appended
+    logged = sorted((r.run_id, r.batch_id) for r in wh.read("load_log").collect())
+    assert logged == [("first", 1), ("first", 2), ("second", 1), ("second", 2)]
+    assert {r[0] for r in wh.loads("raw_orders").select("load_batch").distinct().collect()} == {"1", "2", "1-1", "2-1"}
