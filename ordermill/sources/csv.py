@@ -61,9 +61,11 @@ def read_csv(spark: SparkSession, path: str, schema=ORDER_SCHEMA) -> DataFrame:
     return df.select(*cols)
 
 
-def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+def numbered_lines(spark: SparkSession, path: str, files: int | None = None) -> DataFrame:
     """Lines of text files with ``file`` and ``line_no`` (1-based, in file
-    order). Partition folders under ``path`` become columns, as usual."""
+    order). Partition folders under ``path`` become columns, as usual. The lines
+    stay where they are read; only counts per file split are sent to them.
+    ``files`` is the number of files when the caller knows it."""
     lines = spark.read.text(path).select(
         "*",
         F.col("_metadata.file_path").alias("file"),
@@ -74,7 +76,7 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     w = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0)))
     return (
-        lines.join(blocks, ["file", "block"])
+        join_per_file(lines, blocks, "inner", files, on=["file", "block"])
         .withColumn("line_no", (F.col("_before") + F.col("_seq") - F.col("_first") + 1).cast("int"))
         .drop("block", "_seq", "_first", "_n", "_before")
     )
@@ -86,18 +88,22 @@ def read_order_csv(spark: SparkSession, path: str, batch_col: str = "batch_id")
     whole numbers and amounts as numbers (NaN allowed), otherwise NULL; times
     and text are kept as written. ``batch_col`` is a partition folder
     (``batch_id=<id>``) naming each file's batch."""
-    lines = numbered_lines(spark, path)
-    headers = lines.where(F.col("line_no") == 1).select("file", F.split("value", ",", -1).alias("_names"))
-    shape = headers.agg(F.max(F.size("_names")).alias("width"), F.count("*").alias("files")).first()
+    first = F.when(F.col("_metadata.file_block_start") == 0, F.struct(F.monotonically_increasing_id().alias("nth"), "value"))
+    headers = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), first.alias("line")).groupBy("file").agg(F.min("line")["value"].alias("header"))
+    names = F.split("header", ",", -1)
+    # Where each column stands in a file; 0 if its header lacks it. One row per file.
+    places = [F.array_position(names, F.lit(c)).cast("int") for c in ORDER_COLUMNS]
+    headers = headers.select("file", F.size(names).alias("_width"), F.array(*places).alias("_places"))
+    shape = headers.agg(F.max("_width").alias("width"), F.count("*").alias("files")).first()
     width = shape["width"] or len(ORDER_COLUMNS)
     generic = ", ".join(f"c{i} string" for i in range(width))
     fields = F.from_csv(F.col("value"), generic, {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'})
-    data = join_per_file(lines.where(F.col("line_no") > 1), headers, "inner", shape["files"], on="file").withColumn("_f", fields)
-    as_array = F.array(*[F.col(f"_f.c{i}") for i in range(width)])
+    lines = numbered_lines(spark, path, shape["files"]).where(F.col("line_no") > 1)
+    data = join_per_file(lines, headers, "inner", shape["files"], on="file").withColumn("_f", fields)
+    data = data.withColumn("_values", F.array(*[F.col(f"_f.c{i}") for i in range(width)]))
     cols = []
-    for c in ORDER_COLUMNS:
-        pos = F.array_position(F.col("_names"), F.lit(c))
-        raw = F.when(pos > 0, F.element_at(as_array, pos.cast("int")))
+    for i, c in enumerate(ORDER_COLUMNS):
+        raw = F.get("_values", F.col("_places")[i] - 1)
         if c in ID_COLUMNS:
             raw = parse_whole_number(raw)
         elif c in ("quantity", "unit_price"):

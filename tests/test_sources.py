@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from ordermill.schema import ORDER_SCHEMA
+from ordermill.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from ordermill.sources.csv import read_csv, read_order_csv, write_csv
 from ordermill.sources.layout import clustered_write, read_clustered
 from ordermill.sources.synthetic import file_positions, inject_duplicates, synthetic_orders
@@ -152,3 +152,16 @@ def test_written_csv_files_have_a_bounded_size(spark, scratch, monkeypatch):
     csv.write_csv(spark.range(0, 35, 1, 1), f"{scratch}/csv")
     back = spark.read.option("header", "true").csv(f"{scratch}/csv")
     assert len(back.inputFiles()) == 4 and sorted(int(r.id) for r in back.collect()) == list(range(35))
+
+
+def test_read_order_csv_leaves_lines_where_they_are_read(spark, scratch):
+    os.makedirs(f"{scratch}/in/batch_id=1")
+    with open(f"{scratch}/in/batch_id=1/orders.csv", "w", encoding="utf-8") as f:
+        f.write(",".join(ORDER_COLUMNS) + "\n1,1,,,,,,,,,\n")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = read_order_csv(spark, f"{scratch}/in")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
