@@ -11,6 +11,8 @@ comes out.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,24 +100,18 @@ def file_outcomes(feed: DataFrame, batches: DataFrame, clean: DataFrame, sample_
     validated_rows is NULL when cleaning cannot run (missing columns or a bad
     number); otherwise the count of cleaned rows, even if the file is
     rejected later."""
-    # Row counts and non-numeric amounts come from one scan of the feed.
-    source = feed.groupBy("batch_id").agg(
-        F.count("*").alias("source_rows"),
-        F.max(bad_number()).alias("_bad"),
-    )
-    missing = missing_columns(batches).select("batch_id").distinct().withColumn("_missing", F.lit(True))
-    checked = clean.groupBy("batch_id").agg(
-        F.count("*").alias("_clean_rows"),
-        F.max(unstorable()).alias("_unstorable"),
-    )
-    broken = row_contract(oldest_rows(clean, sample_rows)).select("batch_id").distinct().withColumn("_broken", F.lit(True))
-    joined = (
-        batches.select("batch_id")
-        .join(source, "batch_id", "left")
-        .join(missing, "batch_id", "left")
-        .join(checked, "batch_id", "left")
-        .join(broken, "batch_id", "left")
+    # What each row tells of its file, summed up in a single aggregate.
+    told = [
+        feed.select("batch_id", F.lit(1).alias("_source"), bad_number().alias("_bad")),
+        missing_columns(batches).select("batch_id", F.lit(True).alias("_missing")),
+        clean.select("batch_id", F.lit(1).alias("_clean"), unstorable().alias("_unstorable")),
+        row_contract(oldest_rows(clean, sample_rows)).select("batch_id", F.lit(True).alias("_broken")),
+    ]
+    flags = ("_bad", "_missing", "_unstorable", "_broken")
+    per_file = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), told).groupBy("batch_id").agg(
+        F.count("_source").alias("source_rows"), F.count("_clean").alias("_clean_rows"), *[F.max(c).alias(c) for c in flags]
     )
+    joined = batches.select("batch_id").join(per_file, "batch_id", "left")
     outcome = (
         F.when(F.col("_missing"), F.lit("missing_columns"))
         .when(F.col("_bad"), F.lit("bad_number"))

@@ -106,3 +106,23 @@ def test_daily_sales_keep_their_cutoff_over_a_restart(spark, scratch):
     days = {r.sales_date for r in daily.collect()}
     # Line 41 lands after the restart, more than two days behind 2024-03-06.
     assert dt.date(2024, 3, 10) in days and dt.date(2024, 3, 2) not in days
+
+
+def test_a_micro_batch_takes_few_jobs(spark, scratch, monkeypatch):
+    manifest, _ = _land(spark, scratch, [1, 2, 3, 4])
+    manifest.write.parquet(f"{scratch}/manifest")
+    taken = []
+
+    def run_one(stream, handle, checkpoint):
+        batch = spark.read.schema(stream.schema).parquet(f"{scratch}/landing")
+        spark.sparkContext.setJobGroup(checkpoint, "one micro-batch")
+        handle(batch, 0)
+        taken.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(checkpoint)))
+        spark.sparkContext.setJobGroup("after", "")
+
+    monkeypatch.setattr(jobs, "run_until_done", run_one)
+    for job in (jobs.streaming_customer_history,):
+        wh = Warehouse(spark, f"{scratch}/{job.__name__}", {"customer_snapshot": f"{scratch}/history"})
+        spark.createDataFrame([], HISTORY_SCHEMA).write.mode("overwrite").parquet(f"{scratch}/history")
+        job(spark, f"{scratch}/landing", spark.read.parquet(f"{scratch}/manifest"), wh, f"{scratch}/{job.__name__}-ckpt")
+    assert taken[0] <= 12
