@@ -46,4 +46,6 @@ def parse_number(col: Column | str) -> Column:
 def parse_whole_number(col: Column | str) -> Column:
     """Text -> bigint for whole numbers; anything else, or overflow, gives NULL."""
     t = _trimmed(col)
-    return F.when(t.rlike(WHOLE_PATTERN), t.try_cast("bigint"))
+    number = t.try_cast("bigint")
+    # Most texts are just how the number is written; only others need the costlier match.
+    return F.when((number.cast("string") == t) | t.rlike(WHOLE_PATTERN), number)

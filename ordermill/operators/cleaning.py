@@ -59,9 +59,13 @@ def clean_orders(parsed: DataFrame, group: Sequence[str] = ("batch_id",)) -> Dat
     order (NULL lowest), and among exact copies the lowest line_no.
     One shuffle, combined map-side.
     """
-    kept = parsed.where(allowed_status() & positive() & times_present())
+    # A filter right on the parsed columns would parse their texts once more for every use of
+    # them. Unpacked from an array, a row is parsed before it is judged, and only once.
+    rows = parsed.where(allowed_status()).select(F.inline(F.array(F.struct(*group, "line_no", *ORDER_COLUMNS))))
+    kept = rows.where(positive() & times_present())
     order = ["updated_at", *TIE_BREAK_COLUMNS, (-F.col("line_no"))]
-    best = keep_greatest(kept, [*group, *LINE_KEY], order, carry=["line_no"])
+    # The key that tells most rows apart comes first, which makes sorting by the keys cheap.
+    best = keep_greatest(kept, [*LINE_KEY, *group], order, carry=["line_no"])
     return best.select(*group, "line_no", *ORDER_COLUMNS)
 
 

@@ -153,3 +153,15 @@ def test_rejected_file_rows_carry_file_reason(spark):
     assert held.where("batch_id = 1").count() == 13
     assert held.where("batch_id = 2").count() == 8
     assert held.groupBy("batch_id", "line_no").count().where(F.col("count") > 1).count() == 0
+
+
+def test_each_amount_and_time_is_parsed_once(spark):
+    feed, _ = feed_frame(spark, [(1, DIRTY, LANDED)])
+    plan = clean_orders(parse_feed(feed))._jdf.queryExecution().optimizedPlan().toString()
+    assert [plan.count(f" as {kind})") for kind in ("double", "timestamp_ntz")] == [2, 2]
+
+
+def test_whole_numbers_in_any_accepted_form(spark):
+    forms = {"7": 7, "-7": -7, "+7": 7, "007": 7, "-0": 0, " 7 ": 7, "\t7": None, "7.0": None, "7L": None, "": None, "-": None, "9223372036854775808": None}
+    rows = spark.createDataFrame([(t,) for t in [*forms, None]], "text string")
+    assert {r.text: r.n for r in rows.select("text", parse_whole_number("text").alias("n")).collect()} == {**forms, None: None}
