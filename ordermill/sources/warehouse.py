@@ -197,10 +197,10 @@ class Warehouse:
 
     def prepare_loads(self, name: str, df: DataFrame) -> str:
         """Write the rows of many loads, told by their ``load_batch``, in one job and
-        return the folder that holds them. They are no part of the table yet."""
+        return the folder that holds them. They are no part of the table yet. Every task
+        writes a file for each load it meets, so rows of a load should lie together."""
         folder = f"{self.root}/{INCOMING}/{name}-{uuid.uuid4().hex}"
-        # All rows of a load close together, so that it has few files; large ones are split.
-        df.hint("rebalance", LOAD_FOLDER).write.partitionBy(LOAD_FOLDER).parquet(folder)
+        df.write.partitionBy(LOAD_FOLDER).parquet(folder)
         return folder
 
     def commit_load(self, name: str, label: str, prepared: str, rows: Callable[[], DataFrame]) -> None:

@@ -149,3 +149,10 @@ def test_a_commit_record_takes_no_write_job(spark, scratch, monkeypatch):
     logged = sorted((r.run_id, r.batch_id) for r in wh.read("load_log").collect())
     assert logged == [("first", 1), ("first", 2), ("second", 1), ("second", 2)]
     assert {r[0] for r in wh.loads("raw_orders").select("load_batch").distinct().collect()} == {"1", "2", "1-1", "2-1"}
+
+
+def test_loads_are_written_where_their_rows_lie(spark, scratch):
+    wh = Warehouse(spark, f"{scratch}/wh")
+    rows = spark.range(0, 8, 1, 2).selectExpr("id AS order_id", "'7' AS load_batch")
+    written = spark.read.parquet(wh.prepare_loads("raw_orders", rows))
+    assert written.count() == 8 and len(written.inputFiles()) == 2
