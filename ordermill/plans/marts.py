@@ -73,9 +73,10 @@ def record_status(warehouse: Warehouse, job: str, as_of: dt.date, report: DataFr
     return status
 
 
-def next_marts(spark: SparkSession, warehouse: Warehouse, late_arriving_days: int = 2, full_refresh: bool = False) -> dict[str, list[str]]:
+def next_marts(spark: SparkSession, warehouse: Warehouse, late_arriving_days: int = 2, full_refresh: bool = False, completed: DataFrame | None = None) -> dict[str, list[str]]:
     """Write the next customer history, its dimension and the next daily fact,
-    without publishing them. Returns their versions."""
+    without publishing them. Returns their versions. A fact that is rebuilt whole is
+    built from ``completed``, the enriched completed lines, if they are written already."""
     staged = src_orders(warehouse.read("raw_orders"))
     history = warehouse.read("customer_snapshot")
     source = customer_attributes(staged)
@@ -86,7 +87,7 @@ def next_marts(spark: SparkSession, warehouse: Warehouse, late_arriving_days: in
     enriched = orders_enriched(staged)
     stored = warehouse.read("fct_daily_sales")
     if full_refresh or stored is None:
-        versions["fct_daily_sales"] = warehouse.write_version("fct_daily_sales", full_refresh_fact(enriched))
+        versions["fct_daily_sales"] = warehouse.write_version("fct_daily_sales", full_refresh_fact(enriched if completed is None else completed))
     else:
         stored = align_to_schema(stored, FACT_SCHEMA)
         changed = F.col("sales_date") >= F.lit(cutoff_date(stored, late_arriving_days).replace(day=1).isoformat()).cast("date")
@@ -136,8 +137,9 @@ def build_marts(
     changes = warehouse.sync_columns("fct_daily_sales", FACT_SCHEMA)
     if changes:
         log.info("columns of the stored fact: %s", ", ".join(changes))
-    versions = next_marts(spark, warehouse, late_arriving_days, full_refresh)
-    versions["orders_enriched"] = warehouse.write_version("orders_enriched", orders_enriched(src_orders(warehouse.read("raw_orders"))))
+    lines = warehouse.write_version("orders_enriched", orders_enriched(src_orders(warehouse.read("raw_orders"))))
+    versions = next_marts(spark, warehouse, late_arriving_days, full_refresh, warehouse.read_version("orders_enriched", lines))
+    versions["orders_enriched"] = lines
     fact = warehouse.read_version("fct_daily_sales", versions["fct_daily_sales"])
     versions["quality_report"] = warehouse.write_version("quality_report", quality_report(fact, as_of, spark))
     warehouse.publish(versions)

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from batches import DIRTY, HEADER, LATE, feed_frame
+from ordermill.operators.models import orders_enriched, src_orders
 from ordermill.operators.quality import QualityCheckFailed
 from ordermill.plans.ingest import ingest
-from ordermill.plans.marts import build_marts, nightly_run
+from ordermill.plans.marts import build_marts, next_marts, nightly_run
 from ordermill.plans.recovery import recover_rejected
 from ordermill.sources.warehouse import LOAD_LOG_SCHEMA, Warehouse
 
@@ -156,3 +157,13 @@ def test_loads_are_written_where_their_rows_lie(spark, scratch):
     rows = spark.range(0, 8, 1, 2).selectExpr("id AS order_id", "'7' AS load_batch")
     written = spark.read.parquet(wh.prepare_loads("raw_orders", rows))
     assert written.count() == 8 and len(written.inputFiles()) == 2
+
+
+def test_a_full_refresh_reads_the_written_completed_lines(spark, scratch):
+    feed, manifest = feed_frame(spark, FILES)
+    wh = Warehouse(spark, f"{scratch}/wh")
+    ingest(spark, feed, manifest, wh)
+    completed = orders_enriched(src_orders(wh.read("raw_orders"))).where("order_id = 3")
+    versions = next_marts(spark, wh, full_refresh=True, completed=completed)
+    fact = wh.read_version("fct_daily_sales", versions["fct_daily_sales"]).collect()
+    assert [(r.sales_date, r.orders) for r in fact] == [(dt.date(2024, 3, 5), 1)]
